@@ -87,17 +87,18 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     optimizer, so callers pay only for what they select.
     """
     value = F.col(value_col)
-    v = wrapped_variant(value)
-    staged = df.withColumn("_v", v)
+    # Exploding a one-element array is a barrier the optimizer does not push
+    # filters through, so each line is parsed once, not once per use of a field.
+    staged = df.select("*", F.explode(F.array(wrapped_variant(value))).alias("_v"))
     v = F.col("_v")
-    is_object = is_single_object(value, v)
     point = resolve_point(
         is_present(v, ".coordinates"),
         field(v, ".coordinates.coordinates", "array<double>"),
         field(v, ".place.bounding_box.coordinates[0]", "array<array<double>>"),
     )
+    staged = staged.select("*", F.explode(F.array(point)).alias("_point"))
     out = (staged
-           .withColumn("is_object", is_object)
+           .withColumn("is_object", is_single_object(value, v))
            .withColumn("msg_keys", F.when(F.col("is_object"), message_keys(v)))
            .withColumn("is_post", F.col("is_object") & has_post_keys(v))
            .withColumn("id", field(v, ".id", "bigint"))
@@ -110,7 +111,6 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
            .withColumn("place_id", field(v, ".place.id", "string"))
            .withColumn("place_full_name", field(v, ".place.full_name", "string"))
            .withColumn("retweet_count", integer_field(v, ".retweet_count"))
-           .withColumn("_point", point)
            .withColumn("point_source", F.col("_point.source"))
            .withColumn("lon", F.col("_point.lon"))
            .withColumn("lat", F.col("_point.lat"))

@@ -29,11 +29,14 @@ def html_unescape(col: Column) -> Column:
 
     Texts with only the five routine references stay on the JVM; the rare text
     carrying any other reference goes through Python's decoder in Arrow batches.
+    Spark evaluates a Python function for every row of its input whatever the
+    surrounding condition, so other rows hand it a null instead of their text.
     """
     simple = col
     for entity, char in SIMPLE_ENTITIES:
         simple = F.replace(simple, F.lit(entity), F.lit(char))
-    return F.when(col.rlike(OTHER_REFERENCE), _html_unescape_full(col)).otherwise(simple)
+    needs_full = F.coalesce(col.rlike(OTHER_REFERENCE), F.lit(False))
+    return F.when(needs_full, _html_unescape_full(F.when(needs_full, col))).otherwise(simple)
 
 
 def flatten_newlines(col: Column) -> Column:

@@ -172,3 +172,14 @@ def tune_smoothing(spark: SparkSession, base: str, candidates=(0.01, 0.1, 0.5, 1
     table = table.withColumn("accuracy", F.col("correct") / F.col("held_out"))
     best = Window.orderBy(F.col("accuracy").desc(), F.col("smoothing").asc())
     return table.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+def stream_category_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Live counts of detected events per category and hour, from the captured lines as a stream."""
+    model = trained_model(spark, base)
+    folder = run_folder(spark, "category_counts")
+    out = f"{folder}/counts"
+    lines = tables.stream_table(spark, base, "post_lines", schemas.FILE_LINES)
+    events = classifier.detect_events(model, post_csv.posts_from_lines(lines))
+    await_done(jobs.category_counts_hourly(events, out, f"{folder}/checkpoint"))
+    return jobs.latest_snapshot(spark, out)
