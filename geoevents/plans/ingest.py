@@ -24,8 +24,7 @@ def collect_posts(spark: SparkSession, base: str) -> DataFrame:
     out = f"{folder}/tweets"
     query = jobs.collect_posts(tables.raw_line_stream(spark, base), out, f"{folder}/checkpoint")
     await_done(query)
-    return (spark.read.schema(schemas.POST)
-            .options(**post_csv.CSV_OPTIONS, timestampFormat=schemas.CSV_TIME_FORMAT).csv(out))
+    return post_csv.read_posts_csv(spark, out)
 
 
 def stream_located_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,11 @@ from geoevents import schemas
 
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# Reading files this package wrote: an empty unquoted field is null and a
+# quoted "" is the empty string, so both survive a round trip.
+ROUND_TRIP_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "",
+                      "timestampFormat": schemas.CSV_TIME_FORMAT}
+
 
 def is_data_file(file_name: Column) -> Column:
     """Files whose base name starts with '.' or '_' are hidden or bookkeeping."""
@@ -88,6 +93,11 @@ def stream_csv_source(spark: SparkSession, folder: str, max_files_per_trigger: i
     return reader.csv(folder)
 
 
+def read_posts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back post CSV files written by :func:`geoevents.sources.sinks.posts_csv_sink`."""
+    return spark.read.schema(schemas.POST).options(**ROUND_TRIP_OPTIONS).csv(folder)
+
+
 def labelled_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of headerless ``label;text`` training files."""
     return spark.read.schema(schemas.LABELLED).options(**CSV_OPTIONS).csv(path)
