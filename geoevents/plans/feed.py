@@ -184,3 +184,99 @@ def event_bursts(spark: SparkSession, base: str, min_events: int = 5, factor: fl
             .select("cell_x", "cell_y", "prediction",
                     F.timestamp_seconds(F.col("slot") * WINDOW_SECONDS).alias("window_start"),
                     "events", "baseline"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Decoded event lines of data files, with their file position.
+EVENT_ROWS_SQL = r"""
+SELECT file_name, line_no,
+       TRY_CAST(json_extract_string(o, '$.id') AS BIGINT) AS id,
+       try_strptime(json_extract_string(o, '$.time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS time,
+       TRY_CAST(json_extract(o, '$.latitude') AS FLOAT) AS latitude,
+       TRY_CAST(json_extract(o, '$.longitude') AS FLOAT) AS longitude,
+       json_extract_string(o, '$.text') AS text,
+       TRY_CAST(json_extract(o, '$.prediction') AS DOUBLE) AS prediction
+FROM (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+                 THEN j END AS o
+  FROM (SELECT file_name, line_no, CASE WHEN json_valid(line) THEN line END AS j FROM event_lines
+        WHERE starts_with(file_name, 'classified_data/') AND file_name NOT LIKE 'classified_data/%/%'
+          AND ends_with(file_name, '.json') AND NOT starts_with(file_name, 'classified_data/.')))
+WHERE o IS NOT NULL
+"""
+
+UNIQUE_EVENTS_SQL = f"""
+SELECT id, arg_min(time, (file_name, line_no)) AS time, arg_min(latitude, (file_name, line_no)) AS latitude,
+       arg_min(longitude, (file_name, line_no)) AS longitude, arg_min(text, (file_name, line_no)) AS text,
+       arg_min(prediction, (file_name, line_no)) AS prediction, count(*) AS copies
+FROM ({EVENT_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""
+
+DECORATE_EVENTS_SQL = f"""
+SELECT id, prediction,
+  CASE prediction WHEN 1 THEN 'Entertainment' WHEN 2 THEN 'Politics' WHEN 3 THEN 'Technology' WHEN 4 THEN 'Traffic'
+       WHEN 5 THEN 'Work' WHEN 6 THEN 'Crime or Terrorism' WHEN 7 THEN 'Weather or Disaster' ELSE 'Unknown' END,
+  CASE prediction WHEN 1 THEN 'theatre' WHEN 2 THEN 'town-hall' WHEN 3 THEN 'telephone' WHEN 4 THEN 'car'
+       WHEN 5 THEN 'suitcase' WHEN 6 THEN 'fire-station' WHEN 7 THEN 'wetland' ELSE 'rocket' END,
+  CASE prediction WHEN 1 THEN '#00f' WHEN 2 THEN '#f0f' WHEN 3 THEN '#ff0' WHEN 4 THEN '#0ff'
+       WHEN 5 THEN '#aa6' WHEN 6 THEN '#f00' WHEN 7 THEN '#b22' ELSE '#b0b' END,
+  'm'
+FROM ({EVENT_ROWS_SQL})
+"""
+
+DEDUPE_EVENT_STORE_SQL = UNIQUE_EVENTS_SQL
+
+EVENT_FILE_AUDIT_SQL = r"""
+SELECT file_name,
+       CASE WHEN regexp_matches(file_name, '(^|/)\.[^/]*$') THEN 'hidden'
+            WHEN starts_with(file_name, 'classified_data/') AND file_name LIKE 'classified_data/%/%' THEN 'subfolder'
+            WHEN starts_with(file_name, 'classified_data/') AND ends_with(file_name, '.json') THEN 'data'
+            ELSE 'other' END AS kind,
+       count(*) AS lines, count(*) FILTER (WHERE ok) AS valid, count(*) FILTER (WHERE NOT ok) AS invalid
+FROM (SELECT file_name,
+             coalesce(json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+                      AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT'), false) AS ok
+      FROM (SELECT file_name, CASE WHEN json_valid(line) THEN line END AS j FROM event_lines))
+GROUP BY file_name
+"""
+
+EVENT_GRID_HEATMAP_SQL = f"""
+SELECT CAST(floor(CAST(longitude AS DOUBLE) * 10) AS INTEGER) AS cell_x,
+       CAST(floor(CAST(latitude AS DOUBLE) * 10) AS INTEGER) AS cell_y, prediction, count(DISTINCT id) AS events
+FROM ({EVENT_ROWS_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY ALL
+"""
+
+FEED_AGE_COUNTS_SQL = f"""
+WITH e AS (SELECT id, epoch(TIMESTAMP '{END_OF_WEEK}') - epoch(time) AS age FROM ({EVENT_ROWS_SQL})),
+presets(age_name, secs) AS (VALUES ('1_min', 60), ('10_min', 600), ('30_min', 1800), ('1_hour', 3600),
+                                   ('all', NULL))
+SELECT age_name AS age, count(e.age) FILTER (WHERE secs IS NULL OR e.age <= secs) +
+       count(*) FILTER (WHERE secs IS NULL AND e.age IS NULL) AS features,
+       count(DISTINCT id) FILTER (WHERE secs IS NULL OR e.age <= secs) AS distinct_events
+FROM presets, e GROUP BY age_name
+"""
+
+LATEST_EVENTS_PER_CATEGORY_SQL = f"""
+SELECT prediction, CAST(rank AS INTEGER) AS rank, id, time, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY prediction ORDER BY time DESC, id DESC) AS rank
+  FROM ({UNIQUE_EVENTS_SQL}) WHERE time IS NOT NULL)
+WHERE rank <= 10
+"""
+
+FEED_SNAPSHOT_CHANGES_SQL = f"""
+SELECT id, CASE WHEN in_1 THEN 'left' ELSE 'entered' END AS change FROM (
+  SELECT id, bool_or(epoch(TIMESTAMP '2024-03-10 23:00:00') - epoch(time) <= 3600) AS in_1,
+         bool_or(epoch(TIMESTAMP '{END_OF_WEEK}') - epoch(time) <= 3600) AS in_2
+  FROM ({EVENT_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id)
+WHERE coalesce(in_1, false) <> coalesce(in_2, false)
+"""
+
+DAILY_EVENT_SUMMARY_SQL = f"""
+SELECT CAST(time AS DATE) AS day, r.name AS region, prediction, count(*) AS events,
+       min(time) AS first_time, max(time) AS last_time
+FROM ({UNIQUE_EVENTS_SQL}) e JOIN regions r
+  ON CAST(e.longitude AS DOUBLE) BETWEEN r.west AND r.east AND CAST(e.latitude AS DOUBLE) BETWEEN r.south AND r.north
+WHERE time IS NOT NULL GROUP BY ALL
+"""

@@ -154,3 +154,158 @@ def missed_message_estimate(spark: SparkSession, base: str) -> DataFrame:
     notices = limit_track(tables.raw_lines(spark, base))
     return (notices.groupBy(F.date_trunc("hour", "received_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("notices"), F.max("track").alias("max_track")))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Each
+# constant states what the job above it returns, as an independent check.
+
+# Every raw line with its decoded fields: is_object, is_post, id, time, text,
+# lang, user and place fields, and the resolved point (source, lon, lat).
+FEED_LINES_SQL = r"""
+SELECT seq, received_at, value, is_object,
+       is_object AND list_has_all(keys, ['id', 'created_at', 'text', 'coordinates', 'place']) AS is_post,
+       keys, o,
+       TRY_CAST(json_extract_string(o, '$.id') AS BIGINT) AS id,
+       try_strptime(json_extract_string(o, '$.created_at'), '%a %b %d %H:%M:%S +0000 %Y') AS time,
+       regexp_replace(
+           replace(replace(replace(replace(replace(json_extract_string(o, '$.text'),
+               '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&'),
+           '[\r\n]', ' ', 'g') AS text,
+       json_extract_string(o, '$.lang') AS lang,
+       TRY_CAST(json_extract_string(o, '$.user.id') AS BIGINT) AS user_id,
+       json_extract_string(o, '$.user.screen_name') AS screen_name,
+       json_extract_string(o, '$.place.id') AS place_id,
+       json_extract_string(o, '$.place.full_name') AS place_full_name,
+       CASE WHEN has_point THEN 'point' WHEN has_centroid THEN 'place' ELSE 'none' END AS point_source,
+       CASE WHEN has_point THEN px WHEN has_centroid THEN cx ELSE 0.0 END AS lon,
+       CASE WHEN has_point THEN py WHEN has_centroid THEN cy ELSE 0.0 END AS lat
+FROM (
+  SELECT *,
+         coalesce(json_type(o, '$.coordinates') <> 'NULL', false) AS has_point,
+         TRY_CAST(json_extract(o, '$.coordinates.coordinates[0]') AS DOUBLE) AS px,
+         TRY_CAST(json_extract(o, '$.coordinates.coordinates[1]') AS DOUBLE) AS py,
+         coalesce(cx IS NOT NULL AND cy IS NOT NULL, false) AS has_centroid
+  FROM (
+    SELECT *,
+           CASE WHEN ring_len >= 4 THEN (((TRY_CAST(json_extract(ring, '$[0][0]') AS DOUBLE)
+                + TRY_CAST(json_extract(ring, '$[1][0]') AS DOUBLE)) + TRY_CAST(json_extract(ring, '$[2][0]') AS DOUBLE))
+                + TRY_CAST(json_extract(ring, '$[3][0]') AS DOUBLE)) / 4 END AS cx,
+           CASE WHEN ring_len >= 4 THEN (((TRY_CAST(json_extract(ring, '$[0][1]') AS DOUBLE)
+                + TRY_CAST(json_extract(ring, '$[1][1]') AS DOUBLE)) + TRY_CAST(json_extract(ring, '$[2][1]') AS DOUBLE))
+                + TRY_CAST(json_extract(ring, '$[3][1]') AS DOUBLE)) / 4 END AS cy
+    FROM (
+      SELECT *,
+             json_extract(o, '$.place.bounding_box.coordinates[0]') AS ring,
+             CASE WHEN json_type(o, '$.place.bounding_box.coordinates[0]') = 'ARRAY'
+                  THEN json_array_length(o, '$.place.bounding_box.coordinates[0]') END AS ring_len
+      FROM (
+        SELECT *, CASE WHEN is_object THEN j END AS o
+        FROM (
+          SELECT *, coalesce(json_type(j) = 'OBJECT'
+                             AND len(json_keys(j)) = len(list_distinct(json_keys(j))), false) AS is_object,
+                 json_keys(j) AS keys
+          FROM (SELECT seq, received_at, value, CASE WHEN json_valid(value) THEN value END AS j
+                FROM raw_posts))))))
+"""
+
+FEED_POSTS_SQL = f"SELECT * FROM ({FEED_LINES_SQL}) WHERE is_post"
+
+INGEST_QUALITY_REPORT_SQL = f"""
+SELECT reason, count(*) AS messages FROM (
+  SELECT CASE WHEN NOT is_object THEN 'malformed'
+              WHEN NOT is_post THEN 'not_post'
+              WHEN lang IS DISTINCT FROM 'en' THEN 'not_english'
+              WHEN lon = 0 AND lat = 0 THEN 'unlocated'
+              WHEN NOT ((lon BETWEEN -74.44 AND -73.44 AND lat BETWEEN 40.23 AND 41.23)
+                     OR (lon BETWEEN -10.85 AND 2.02 AND lat BETWEEN 49.82 AND 59.48)) THEN 'outside_regions'
+              ELSE 'kept' END AS reason
+  FROM ({FEED_LINES_SQL}))
+GROUP BY reason
+"""
+
+COORDINATE_SOURCE_MIX_SQL = f"""
+SELECT CAST(time AS DATE) AS day, point_source AS source, count(*) AS posts
+FROM ({FEED_POSTS_SQL}) GROUP BY ALL
+"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT date_trunc('hour', time) AS hour, count(*) AS posts,
+       count(*) FILTER (WHERE delay > 600) AS late_posts, count(*) FILTER (WHERE delay < 0) AS early_posts,
+       max(delay) AS max_delay_seconds
+FROM (SELECT time, epoch(CAST(received_at AS TIMESTAMP)) - epoch(time) AS delay
+      FROM ({FEED_POSTS_SQL}) WHERE time IS NOT NULL)
+GROUP BY ALL
+"""
+
+MISSED_MESSAGE_ESTIMATE_SQL = f"""
+SELECT date_trunc('hour', CAST(received_at AS TIMESTAMP)) AS hour, count(*) AS notices,
+       max(CASE WHEN json_type(o, '$.limit.track') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(o, '$.limit.track') AS BIGINT) END) AS max_track
+FROM ({FEED_LINES_SQL})
+WHERE json_type(o, '$.limit') = 'OBJECT'
+GROUP BY ALL
+"""
+
+TOP_POSTERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INTEGER) AS rank, user_id, screen_name, posts
+FROM (SELECT user_id, arg_max(screen_name, seq) AS screen_name, count(DISTINCT id) AS posts
+      FROM ({FEED_POSTS_SQL}) WHERE user_id IS NOT NULL AND id IS NOT NULL GROUP BY user_id)
+ORDER BY posts DESC, user_id LIMIT 20
+"""
+
+PLACE_SUMMARY_SQL = f"""
+SELECT place_id, arg_max(place_full_name, seq) AS full_name, count(*) AS messages, count(DISTINCT id) AS posts,
+       count(DISTINCT user_id) AS users, min(time) AS first_time, max(time) AS last_time
+FROM ({FEED_POSTS_SQL}) WHERE place_id IS NOT NULL GROUP BY place_id
+"""
+
+DEDUPE_RAW_POSTS_SQL = f"""
+SELECT id, arg_max(seq, seq) AS seq, arg_max(CAST(received_at AS TIMESTAMP), seq) AS received_at,
+       arg_max(time, seq) AS time, arg_max(CAST(lat AS FLOAT), seq) AS latitude,
+       arg_max(CAST(lon AS FLOAT), seq) AS longitude, arg_max(text, seq) AS text, arg_max(lang, seq) AS lang,
+       arg_max(CASE WHEN json_type(o, '$.retweet_count') IN ('BIGINT', 'UBIGINT')
+                    THEN TRY_CAST(json_extract_string(o, '$.retweet_count') AS BIGINT) END, seq) AS retweet_count,
+       count(*) AS copies
+FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL GROUP BY id
+"""
+
+STREAM_LOCATED_POSTS_SQL = f"""
+SELECT id, time, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude, text
+FROM ({FEED_POSTS_SQL}) WHERE NOT (lon = 0 AND lat = 0)
+"""
+
+COLLECT_POSTS_SQL = f"""
+SELECT id, time, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude, text
+FROM ({FEED_POSTS_SQL})
+WHERE lang = 'en' AND ((lon BETWEEN -74.44 AND -73.44 AND lat BETWEEN 40.23 AND 41.23)
+                    OR (lon BETWEEN -10.85 AND 2.02 AND lat BETWEEN 49.82 AND 59.48))
+"""
+
+QUARANTINE_RAW_MESSAGES_SQL = f"""
+SELECT seq, CAST(received_at AS TIMESTAMP) AS received_at,
+       CASE WHEN NOT is_object THEN 'malformed' WHEN list_contains(keys, 'limit') THEN 'limit_notice'
+            WHEN list_contains(keys, 'delete') THEN 'delete_notice' ELSE 'missing_key' END AS reason, value
+FROM ({FEED_LINES_SQL}) WHERE NOT is_post
+"""
+
+UPSERT_POSTS_TABLE_SQL = f"""
+SELECT id, last_seq, time, latitude, longitude, text, lang FROM (
+  SELECT id, max(seq) AS last_seq, arg_max(kind, seq) AS kind, arg_max(time, seq) AS time,
+         arg_max(latitude, seq) AS latitude, arg_max(longitude, seq) AS longitude, arg_max(text, seq) AS text,
+         arg_max(lang, seq) AS lang
+  FROM (SELECT id, seq, 'post' AS kind, time, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude,
+               text, lang FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL
+        UNION ALL
+        SELECT TRY_CAST(json_extract_string(o, '$.delete.status.id') AS BIGINT), seq, 'delete', NULL, NULL, NULL,
+               NULL, NULL FROM ({FEED_LINES_SQL})
+        WHERE TRY_CAST(json_extract_string(o, '$.delete.status.id') AS BIGINT) IS NOT NULL)
+  GROUP BY id)
+WHERE kind = 'post'
+"""
+
+STREAM_DEDUP_POSTS_SQL = f"""
+SELECT id, min(seq) AS seq, arg_min(time, seq) AS time, arg_min(CAST(lat AS FLOAT), seq) AS latitude,
+       arg_min(CAST(lon AS FLOAT), seq) AS longitude, arg_min(text, seq) AS text
+FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL AND NOT (lon = 0 AND lat = 0) GROUP BY id
+"""

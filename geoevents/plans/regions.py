@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.operators import ingest
+from geoevents.plans.ingest import FEED_POSTS_SQL
 from geoevents.operators.regions import assign_regions as assign
 from geoevents.session import run_folder
 from geoevents.sources import tables
@@ -77,3 +78,31 @@ def stream_region_window_counts(spark: SparkSession, base: str, minutes: int = 1
     await_done(jobs.counts_by_batch(unique, counts_of, ["region", "window_start"], "posts", table,
                                     f"{folder}/checkpoint"))
     return jobs.current_version(spark, table)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+
+REGION_ROWS_SQL = f"""
+SELECT p.*, r.name AS region
+FROM ({FEED_POSTS_SQL}) p JOIN regions r
+  ON p.lon BETWEEN r.west AND r.east AND p.lat BETWEEN r.south AND r.north
+WHERE NOT (p.lon = 0 AND p.lat = 0)
+"""
+
+ASSIGN_REGIONS_SQL = f"SELECT seq, id, region FROM ({REGION_ROWS_SQL})"
+
+POSTS_PER_REGION_HOUR_SQL = f"""
+SELECT region, date_trunc('hour', time) AS hour, count(DISTINCT id) AS posts
+FROM ({REGION_ROWS_SQL}) WHERE time IS NOT NULL AND id IS NOT NULL GROUP BY ALL
+"""
+
+LANGUAGE_MIX_BY_REGION_SQL = f"""
+SELECT region, lang, count(DISTINCT id) AS posts,
+       count(DISTINCT id) / any_value(region_posts) AS share
+FROM (SELECT *, count(DISTINCT id) OVER (PARTITION BY region) AS region_posts
+      FROM ({REGION_ROWS_SQL}) WHERE id IS NOT NULL)
+GROUP BY region, lang
+"""

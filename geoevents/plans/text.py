@@ -13,6 +13,7 @@ from geoevents.functions import text as T
 from geoevents.operators import annotate as A
 from geoevents.operators import ingest
 from geoevents.operators.heavy_hitters import daily_heavy_hitters
+from geoevents.plans.ingest import FEED_POSTS_SQL
 from geoevents.session import run_folder
 from geoevents.sources import post_csv, tables
 from geoevents.streaming import jobs
@@ -221,3 +222,85 @@ def stream_annotations(spark: SparkSession, base: str) -> DataFrame:
                                  annotations, out, f"{folder}/checkpoint")
     await_done(query)
     return spark.read.parquet(out).drop("batch")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Hashtags: a '#' at the start or after a character that is not a letter,
+# digit, '_' or '&' (matched as a consumed prefix, since RE2 has no look-behind).
+HASHTAG_ROWS_SQL = rf"""
+SELECT seq, id, time, CAST(pos AS INTEGER) AS position, tags[pos] AS hashtag FROM (
+  SELECT seq, id, time, tags, generate_subscripts(tags, 1) AS pos FROM (
+    SELECT seq, id, time,
+           regexp_extract_all(text, '(^|[^\p{{L}}\p{{Nd}}_&])(#[\p{{L}}\p{{Nd}}_]+)', 2) AS tags
+    FROM ({FEED_POSTS_SQL})))
+"""
+
+EXTRACT_HASHTAGS_SQL = f"SELECT seq, position, id, hashtag FROM ({HASHTAG_ROWS_SQL})"
+
+HASHTAG_COUNTS_DAILY_SQL = f"""
+SELECT CAST(time AS DATE) AS day, lower(hashtag) AS tag, count(DISTINCT id) AS posts
+FROM ({HASHTAG_ROWS_SQL}) WHERE id IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH t AS (SELECT DISTINCT id, lower(hashtag) AS tag FROM ({HASHTAG_ROWS_SQL}) WHERE id IS NOT NULL)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL
+"""
+
+TRENDING_HASHTAGS_WINDOW_SQL = f"""
+WITH t AS (SELECT DISTINCT id, lower(hashtag) AS tag,
+                  to_timestamp(floor(epoch(time) / 600) * 600 - k * 600) AS window_start
+           FROM ({HASHTAG_ROWS_SQL}), range(0, 6) r(k)
+           WHERE id IS NOT NULL AND time IS NOT NULL)
+SELECT CAST(window_start AS TIMESTAMP) AS window_start, CAST(rank AS INTEGER) AS rank, tag, posts FROM (
+  SELECT window_start, tag, posts, row_number() OVER (PARTITION BY window_start ORDER BY posts DESC, tag) AS rank
+  FROM (SELECT window_start, tag, count(*) AS posts FROM t GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+# Whitespace as Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
+TOKEN_ROWS_SQL = rf"""
+SELECT seq, id, time, CAST(pos AS INTEGER) AS position, tokens[pos] AS token, tokens FROM (
+  SELECT seq, id, time, tokens, generate_subscripts(tokens, 1) AS pos FROM (
+    SELECT seq, id, time,
+           list_filter(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS tokens
+    FROM ({FEED_POSTS_SQL})))
+"""
+
+LEMMATIZE_TOKENS_SQL = f"""
+SELECT t.seq, t.position, t.token, coalesce(l.lemma, t.token) AS lemma
+FROM ({TOKEN_ROWS_SQL}) t LEFT JOIN (SELECT form, min(lemma) AS lemma FROM lemmas GROUP BY form) l
+  ON t.token = l.form
+"""
+
+ENTITY_ROWS_SQL = rf"""
+WITH phr AS (
+  SELECT DISTINCT array_to_string(words, ' ') AS key, len(words) AS n, tag FROM (
+    SELECT list_filter(regexp_split_to_array(phrase, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS words, tag
+    FROM gazetteer) WHERE len(words) > 0),
+grams AS (
+  SELECT t.seq, t.id, t.time, t.position AS start, p.n, p.tag, p.key
+  FROM ({TOKEN_ROWS_SQL}) t JOIN phr p
+    ON t.position + p.n - 1 <= len(t.tokens)
+   AND array_to_string(t.tokens[t.position : t.position + p.n - 1], ' ') = p.key),
+covered AS (
+  SELECT seq, id, time, start + k AS position, n, start, tag, string_split(key, ' ')[k + 1] AS token
+  FROM grams, range(0, 8) r(k) WHERE k < n)
+SELECT seq, id, time, CAST(position AS INTEGER) AS position,
+       arg_min(token, (-n, start, tag)) AS token, arg_min(tag, (-n, start, tag)) AS tag
+FROM covered GROUP BY seq, id, time, position
+"""
+
+EXTRACT_ENTITIES_SQL = f"SELECT seq, position, token, tag FROM ({ENTITY_ROWS_SQL})"
+
+ENTITY_MENTIONS_BY_DAY_SQL = f"""
+SELECT CAST(time AS DATE) AS day, mention, tag, count(DISTINCT id) AS posts FROM (
+  SELECT seq, id, time, tag, string_agg(token, ' ' ORDER BY position) AS mention FROM (
+    SELECT *, position - row_number() OVER (PARTITION BY seq, tag ORDER BY position) AS run
+    FROM ({ENTITY_ROWS_SQL}) WHERE id IS NOT NULL AND time IS NOT NULL)
+  GROUP BY seq, id, time, tag, run)
+GROUP BY ALL
+"""
