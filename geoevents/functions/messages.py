@@ -91,12 +91,15 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     # filters through, so each line is parsed once, not once per use of a field.
     staged = df.select("*", F.explode(F.array(wrapped_variant(value))).alias("_v"))
     v = F.col("_v")
-    point = resolve_point(
-        is_present(v, ".coordinates"),
-        field(v, ".coordinates.coordinates", "array<double>"),
-        field(v, ".place.bounding_box.coordinates[0]", "array<array<double>>"),
-    )
-    staged = staged.select("*", F.explode(F.array(point)).alias("_point"))
+    # The point's inputs are read from the variant once each; the point itself
+    # sits behind a second barrier so filters on it do not repeat the work.
+    staged = staged.select(
+        "*", is_present(v, ".coordinates").alias("_has_point"),
+        field(v, ".coordinates.coordinates", "array<double>").alias("_point_xy"),
+        field(v, ".place.bounding_box.coordinates[0]", "array<array<double>>").alias("_ring"))
+    point = resolve_point(F.col("_has_point"), F.col("_point_xy"), F.col("_ring"))
+    staged = (staged.select("*", F.explode(F.array(point)).alias("_point"))
+              .drop("_has_point", "_point_xy", "_ring"))
     out = (staged
            .withColumn("is_object", is_single_object(value, v))
            .withColumn("msg_keys", F.when(F.col("is_object"), message_keys(v)))

@@ -13,7 +13,7 @@ ARCHIVE_COLUMNS = ["tweet_id", "timestamp", "lat", "lon", "tweet"]
 
 def archive_csv_scan(spark: SparkSession, base: str) -> DataFrame:
     """The captured posts archive as typed columns."""
-    return post_csv.archive_from_lines(tables.read_table(spark, base, "post_lines"))
+    return post_csv.archive_from_lines(tables.read_lines_table(spark, base, "post_lines"))
 
 
 def sample_posts(spark: SparkSession, base: str, n: int = 30, seed: int = 0) -> DataFrame:

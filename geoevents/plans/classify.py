@@ -19,7 +19,7 @@ EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
 
 def training_table(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "training_posts").select("label", "text")
+    return tables.read_lines_table(spark, base, "training_posts").select("label", "text")
 
 
 def trained_model(spark: SparkSession, base: str, smoothing: float = 1.0,
@@ -38,7 +38,7 @@ def train_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_posts(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
     """Captured posts from the CSV lines table, typed as the detector reads them."""
-    return post_csv.posts_from_lines(tables.read_table(spark, base, "post_lines"), keep)
+    return post_csv.posts_from_lines(tables.read_lines_table(spark, base, "post_lines"), keep)
 
 
 def detect_events(spark: SparkSession, base: str) -> DataFrame:
@@ -52,7 +52,7 @@ def detect_events(spark: SparkSession, base: str) -> DataFrame:
     model = trained_model(spark, base)
     folder = run_folder(spark, "detect_events")
     out = f"{folder}/classified_data"
-    lines = tables.stream_table(spark, base, "post_lines", schemas.FILE_LINES)
+    lines = tables.lines_stream(spark, base, "post_lines")
     await_done(jobs.detect_events(post_csv.posts_from_lines(lines), model, out, f"{folder}/checkpoint"))
     return event_json.events_json_scan(spark, out)
 
@@ -179,7 +179,7 @@ def stream_category_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     model = trained_model(spark, base)
     folder = run_folder(spark, "category_counts")
     out = f"{folder}/counts"
-    lines = tables.stream_table(spark, base, "post_lines", schemas.FILE_LINES)
+    lines = tables.lines_stream(spark, base, "post_lines")
     events = classifier.detect_events(model, post_csv.posts_from_lines(lines))
     await_done(jobs.category_counts_hourly(events, out, f"{folder}/checkpoint"))
     return jobs.latest_snapshot(spark, out)

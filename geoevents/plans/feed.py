@@ -25,7 +25,7 @@ EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
 
 def event_lines(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "event_lines")
+    return tables.read_lines_table(spark, base, "event_lines")
 
 
 def events(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
@@ -39,13 +39,14 @@ def map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_W
         *EVENT_COLUMNS, "feature")
 
 
-def map_feed_document(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
-    """The whole window as one FeatureCollection document, sorted by id (one row)."""
-    features = map_feed(spark, base, age, as_of)
-    doc = feed.feature_collection(features)
-    return (doc.select("collection").unionByName(
-        spark.createDataFrame([(feed.empty_collection_text(),)], "collection string"))
-        .agg(F.max_by("collection", F.length("collection")).alias("collection")))
+def map_feed_collection(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
+    """The recency window as the one FeatureCollection document the map loads, sorted by id.
+
+    One row (``collection``, ``features``); an empty window gives ``features: []``.
+    The document is as large as the window, so serve it for recency presets and
+    publish the feature rows themselves for the unbounded 'all'.
+    """
+    return feed.feature_collection(map_feed(spark, base, age, as_of))
 
 
 def live_map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
@@ -57,7 +58,7 @@ def live_map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=END
     """
     folder = run_folder(spark, "live_map_feed")
     store = f"{folder}/store"
-    lines = tables.stream_table(spark, base, "event_lines", schemas.FILE_LINES)
+    lines = tables.lines_stream(spark, base, "event_lines")
     await_done(live_feed.store_events(lines, store, f"{folder}/store_checkpoint"))
     snapshots = f"{folder}/snapshots"
     live_feed.publish_snapshot(spark, store, snapshots, age, as_of, batch_id=0)
@@ -102,7 +103,7 @@ def unique_events(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_event_store(spark: SparkSession, base: str) -> DataFrame:
     """Merge the detector's files into an event table keyed by id, as a stream of upserts."""
     folder = run_folder(spark, "event_table")
-    lines = tables.stream_table(spark, base, "event_lines", schemas.FILE_LINES)
+    lines = tables.lines_stream(spark, base, "event_lines")
     await_done(live_feed.merge_event_table(lines, f"{folder}/table", f"{folder}/checkpoint"))
     return stream_jobs.current_version(spark, f"{folder}/table").select(*EVENT_COLUMNS, "copies")
 

@@ -88,7 +88,7 @@ def stream_dedup_posts(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "stream_dedup_posts")
     out = f"{folder}/posts"
     await_done(jobs.dedup_posts(tables.raw_line_stream(spark, base), out, f"{folder}/checkpoint"))
-    return spark.read.parquet(out).select("id", "seq", "time", "latitude", "longitude", "text")
+    return spark.read.parquet(out).select("id", "seq", "time", "latitude", "longitude", "text")  # drops batch
 
 
 def coordinate_source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -64,7 +64,7 @@ def stream_region_window_counts(spark: SparkSession, base: str, minutes: int = 1
 
     def counts_of(batch: DataFrame) -> DataFrame:
         # The first copy's resolved point, in double precision, is carried as _lon/_lat.
-        points = (batch.where(F.col("time").isNotNull())
+        points = (jobs.new_first_copies(batch).where(F.col("time").isNotNull())
                   .withColumn("lon", F.col("_lon")).withColumn("lat", F.col("_lat")))
         located = assign(points, regions)
         start = F.timestamp_seconds(F.floor(F.unix_timestamp("time") / seconds) * seconds)
@@ -73,10 +73,9 @@ def stream_region_window_counts(spark: SparkSession, base: str, minutes: int = 1
     stream = tables.raw_line_stream(spark, base)
     posts = ingest.drop_unlocated(ingest.accepted_posts(stream)).select(
         "id", "seq", "time", "latitude", "longitude", "text", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
-    unique = jobs.first_copy_per_id(posts)
     table = f"{folder}/counts"
-    await_done(jobs.counts_by_batch(unique, counts_of, ["region", "window_start"], "posts", table,
-                                    f"{folder}/checkpoint"))
+    await_done(jobs.counts_by_batch(jobs.first_copies(posts), counts_of, ["region", "window_start"], "posts",
+                                    table, f"{folder}/checkpoint", output_mode="update"))
     return jobs.current_version(spark, table)
 
 

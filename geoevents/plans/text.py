@@ -29,7 +29,7 @@ def feed_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def archive(spark: SparkSession, base: str) -> DataFrame:
     """The captured posts archive with its line key (file_name, line_no)."""
-    return post_csv.archive_from_lines(tables.read_table(spark, base, "post_lines"), keep=ARCHIVE_KEY)
+    return post_csv.archive_from_lines(tables.read_lines_table(spark, base, "post_lines"), keep=ARCHIVE_KEY)
 
 
 def side_table(spark: SparkSession, base: str, name: str) -> DataFrame:

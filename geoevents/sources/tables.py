@@ -21,6 +21,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a table that arrives in fewer splits than there are cores.
+
+    Parsing a line costs far more than moving it, so a small table stored as
+    one or two row groups is dealt out round-robin first.  A large table
+    already has more splits than cores and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_lines_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of raw text lines to be parsed, spread over the cores."""
+    return spread(read_table(spark, base, name))
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's files read as an unbounded stream with a fixed schema."""
@@ -32,11 +50,28 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
 
 def raw_lines(spark: SparkSession, base: str) -> DataFrame:
     """The raw feed table: seq, received_at, value."""
-    return read_table(spark, base, "raw_posts")
+    return read_lines_table(spark, base, "raw_posts")
+
+
+def spread_stream(spark: SparkSession, base: str, name: str, stream: DataFrame) -> DataFrame:
+    """Deal a stream's rows over the cores when its files split into fewer tasks than cores.
+
+    Decided from the table's current files; a large source has enough splits
+    per micro-batch and is left without a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if read_table(spark, base, name).rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
 
 
 def raw_line_stream(spark: SparkSession, base: str) -> DataFrame:
-    return stream_table(spark, base, "raw_posts", schemas.RAW_LINES)
+    return spread_stream(spark, base, "raw_posts", stream_table(spark, base, "raw_posts", schemas.RAW_LINES))
+
+
+def lines_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of captured file lines read as a stream (file_name, line_no, line)."""
+    return spread_stream(spark, base, name, stream_table(spark, base, name, schemas.FILE_LINES))
 
 
 def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,20 @@ def test_upserts_honour_deletes_and_replays(spark, tmp_dir):
     again = apply_post_upserts(table, upsert_events(df.where("seq >= 4")))
     assert {r["id"]: (r["last_seq"], r["text"]) for r in again.collect()} == got
     assert F is not None
+
+
+def test_late_copy_never_passes_again(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, d) for d in ("in", "out", "ck"))
+    schema = "seq long, value string"
+    spark.createDataFrame([(1, post(7, text="first")), (2, post(8))], schema).write.parquet(os.path.join(src, "b1"))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        await_done(jobs.dedup_posts(stream, out, ck))
+
+    run()
+    spark.createDataFrame([(3, post(7, text="late copy")), (4, post(9))], schema).write.parquet(os.path.join(src, "b2"))
+    run()
+    run()
+    got = sorted((r["id"], r["text"]) for r in spark.read.parquet(out).collect())
+    assert got == [(7, "first"), (8, "post 8"), (9, "post 9")]
