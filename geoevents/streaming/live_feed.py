@@ -24,9 +24,22 @@ from geoevents.streaming.jobs import DRAIN, latest_snapshot, version_before
 EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
 
-def store_events(lines_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append decoded events of data files to a Parquet store partitioned by day."""
-    ev = event_json.events_from_lines(lines_stream).withColumn("day", F.to_date("time"))
+def event_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """New ``*.json`` event files of the detector's folder, decoded with the event schema."""
+    return (spark.readStream.schema(event_json.schemas.EVENT).option("pathGlobFilter", "*.json")
+            .option("timestampFormat", event_json.EVENT_TIME_FORMAT).json(folder))
+
+
+def store_events(events_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append events to a Parquet store partitioned by day.
+
+    Takes decoded events, or captured lines (``file_name, line_no, line``) that
+    are decoded with the folder's file rules first.
+    """
+    ev = events_stream
+    if "line" in ev.columns:
+        ev = event_json.events_from_lines(ev)
+    ev = ev.select(*EVENT_COLUMNS).withColumn("day", F.to_date("time"))
     writer = (ev.writeStream.format("parquet").outputMode("append").partitionBy("day")
               .option("path", store).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or DRAIN)).start()
@@ -53,11 +66,11 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def start_live_map_feed(spark: SparkSession, lines_stream: DataFrame, store: str, snapshots: str,
+def start_live_map_feed(spark: SparkSession, events_stream: DataFrame, store: str, snapshots: str,
                         checkpoint: str, age: str = "all", refresh: str = "5 seconds",
                         clock: Callable[[], dt.datetime] = _utc_now) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the store writer and the refresh clock; both run until stopped."""
-    writer = store_events(lines_stream, store, f"{checkpoint}/store", {"processingTime": refresh})
+    writer = store_events(events_stream, store, f"{checkpoint}/store", {"processingTime": refresh})
 
     def refresh_batch(_: DataFrame, batch_id: int) -> None:
         try:
