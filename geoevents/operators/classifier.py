@@ -89,9 +89,14 @@ def predict(model: PipelineModel, posts: DataFrame, with_probability: bool = Fal
     Works on batch and streaming DataFrames.
     """
     scored = model.transform(posts)
+    result = [F.col("prediction")]
     if with_probability:
-        scored = scored.withColumn("probability", F.array_max(vector_to_array(F.col(PROBABILITY))))
-    return scored.drop(*WORK_COLUMNS)
+        result.append(F.array_max(vector_to_array(F.col(PROBABILITY))).alias("probability"))
+    keep = [c for c in posts.columns if c not in ("prediction", "probability")]
+    # The scores sit behind a one-element explode: a filter on the prediction
+    # cannot be pushed below it, so each post is scored once, not once for the
+    # filter and again for the output.
+    return scored.select(*keep, F.inline(F.array(F.struct(*result))))
 
 
 def detect_events(model: PipelineModel, posts: DataFrame) -> DataFrame:

@@ -22,13 +22,26 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_lines_table(spark, base, "training_posts").select("label", "text")
 
 
+# Models trained in this session, by application, training files and parameters:
+# jobs that score with the same model train and save it once.
+_MODELS: dict[tuple, PipelineModel] = {}
+
+
 def trained_model(spark: SparkSession, base: str, smoothing: float = 1.0,
                   num_features: int = NUM_FEATURES) -> PipelineModel:
-    """Train on the labelled posts, save the whole pipeline and load it back once."""
-    model = classifier.train_classifier(training_table(spark, base), num_features, smoothing)
-    path = f"{run_folder(spark, 'model')}/naive_bayes"
-    classifier.model_save(model, path)
-    return classifier.model_load(path)
+    """Train on the labelled posts, save the whole pipeline and load it back once.
+
+    A model already trained in this application on the same training files and
+    parameters is reused instead of being fitted again.
+    """
+    training = tables.read_table(spark, base, "training_posts")
+    key = (spark.sparkContext.applicationId, tuple(sorted(training.inputFiles())), float(smoothing), num_features)
+    if key not in _MODELS:
+        model = classifier.train_classifier(training_table(spark, base), num_features, smoothing)
+        path = f"{run_folder(spark, 'model')}/naive_bayes"
+        classifier.model_save(model, path)
+        _MODELS[key] = classifier.model_load(path)
+    return _MODELS[key]
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
