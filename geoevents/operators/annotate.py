@@ -63,19 +63,22 @@ def tag_entities(df: DataFrame, keys: list[str], tokens: Column, gazetteer: Data
     then the smallest tag.  Returns keys, ``position``, ``token``, ``tag``.
     """
     phrases = phrase_dictionary(gazetteer)
+    # Phrase lengths are as many as the longest phrase has words, a handful.
     lengths = sorted(r[0] for r in phrases.select("n").distinct().collect())
+    if not lengths:
+        return df.sparkSession.createDataFrame([], df.select(*keys).schema.add("position", "int")
+                                               .add("token", "string").add("tag", "string"))
     base = df.select(*keys, tokens.alias("_tokens"))
-    grams = None
-    for n in lengths:
+
+    def grams_of(n: int):
         starts = F.when(F.size("_tokens") >= n, F.sequence(F.lit(1), F.size("_tokens") - n + 1)) \
                   .otherwise(F.array().cast("array<int>"))
-        g = base.select(*keys, F.explode(F.transform(
-            starts, lambda i: F.struct(i.alias("start"), F.array_join(F.slice("_tokens", i, n), " ").alias("key"))
-        )).alias("_g")).select(*keys, "_g.start", "_g.key", F.lit(n).alias("n"))
-        grams = g if grams is None else grams.unionByName(g)
-    if grams is None:
-        return df.sparkSession.createDataFrame([], df.select(*keys).schema.add("position", "int")
-                                               .add("token", "string").add("tag", "string"))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("start"), F.array_join(F.slice("_tokens", i, n), " ").alias("key"), F.lit(n).alias("n")))
+
+    # All n-grams of a row come out of one generator, so the input is read once.
+    grams = base.select(*keys, F.explode(F.flatten(F.array(*[grams_of(n) for n in lengths]))).alias("_g")) \
+                .select(*keys, "_g.start", "_g.key", "_g.n")
     matches = grams.join(small(phrases), ["key", "n"], "inner")
     covered = matches.select(*keys, "start", "n", "tag", F.split("key", " ").alias("_words"),
                              F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_k"))
@@ -143,3 +146,95 @@ def pos_tag(tokens: DataFrame, lexicon: DataFrame, token_col: str = "token") ->
 def is_term_tag(tag: Column) -> Column:
     """Nouns, verbs and adjectives."""
     return tag.startswith("NN") | tag.startswith("VB") | tag.startswith("JJ")
+
+
+# ------------------------------------------------- per-row annotation path
+
+MAP_MAX_ENTRIES = 100_000
+
+
+def bounded_rows(pairs: DataFrame, max_entries: int = MAP_MAX_ENTRIES) -> list | None:
+    """The rows of a dictionary, or None when it has more than ``max_entries``.
+
+    At most ``max_entries + 1`` rows ever reach the driver.
+    """
+    rows = pairs.limit(max_entries + 1).collect()
+    return None if len(rows) > max_entries else rows
+
+
+def map_literal(rows: list) -> Column:
+    """(key, value) rows as a map literal carried inside the plan as two arrays."""
+    return F.map_from_arrays(F.lit([r[0] for r in rows]).cast("array<string>"),
+                             F.lit([r[1] for r in rows]).cast("array<string>"))
+
+
+class Dictionaries:
+    """Lexicon, lemma and gazetteer lookups prepared for per-row annotation.
+
+    Each dictionary is read only after its size is checked, like a broadcast;
+    ``usable`` is False when any of them is too large to inline.
+    """
+
+    def __init__(self, lexicon: DataFrame, lemmas: DataFrame, gazetteer: DataFrame,
+                 max_entries: int = MAP_MAX_ENTRIES):
+        phrases = (phrase_dictionary(gazetteer).groupBy("key")
+                   .agg(F.min("tag").alias("tag"), F.max("n").alias("n")))
+        lex = bounded_rows(lexicon_dictionary(lexicon), max_entries)
+        lem = bounded_rows(lemma_dictionary(lemmas), max_entries)
+        phr = bounded_rows(phrases.select("key", "tag", "n"), max_entries)
+        self.usable = lex is not None and lem is not None and phr is not None
+        self.lexicon = map_literal(lex) if lex is not None else None
+        self.lemmas = map_literal(lem) if lem is not None else None
+        self.phrases = map_literal(phr) if phr is not None else None
+        self.lengths = sorted({r[2] for r in phr}) if phr is not None else []
+
+
+def _lookup(m: Column, key: Column) -> Column:
+    return F.try_element_at(m, key)
+
+
+def annotate_tokens(tokens: Column, d: Dictionaries) -> Column:
+    """array<struct<position, token, tag, lemma, entity>> for a token array, in order.
+
+    ``tag`` is HT for hashtags, else the lexicon's tag, else one from the
+    token's shape; ``lemma`` is the listed base form or the token; ``entity``
+    is the tag of the longest, then leftmost, gazetteer phrase covering the
+    token (null when none).
+    """
+    size = F.size(tokens)
+
+    def phrase_tag(start: Column, n: int) -> Column:
+        fits = (start >= 1) & (start + n - 1 <= size)
+        return F.when(fits, _lookup(d.phrases, F.array_join(F.slice(tokens, start, n), " ")))
+
+    def entity_at(i: Column) -> Column:
+        if not d.lengths:
+            return F.lit(None).cast("string")
+        candidates = F.array(*[
+            F.struct(F.lit(-n).alias("neg_len"), (i - k).alias("start"), phrase_tag(i - k, n).alias("tag"))
+            for n in d.lengths for k in range(n)])
+        return F.array_min(F.filter(candidates, lambda c: c["tag"].isNotNull()))["tag"]
+
+    def one(i: Column) -> Column:
+        tok = F.get(tokens, i - 1)
+        tag = (F.when(tok.rlike(r"^#[\p{L}\p{Nd}_]+$"), F.lit("HT"))
+                .otherwise(F.coalesce(_lookup(d.lexicon, F.lower(tok)), shape_tag(tok))))
+        return F.struct(i.cast("int").alias("position"), tok.alias("token"), tag.alias("tag"),
+                        F.coalesce(_lookup(d.lemmas, tok), tok).alias("lemma"), entity_at(i).alias("entity"))
+
+    positions = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(positions, one)
+
+
+def pairs_of(annotated: Column, keep, token_field: str, tag_field: str) -> Column:
+    """Filter annotated tokens and shape them as array<struct<token, tag>>."""
+    return F.transform(F.filter(annotated, keep),
+                       lambda s: F.struct(s[token_field].alias("token"), s[tag_field].alias("tag")))
+
+
+def annotation_columns(annotated: Column) -> dict[str, Column]:
+    return {
+        "hashtags": pairs_of(annotated, lambda s: s["tag"] == "HT", "token", "tag"),
+        "terms": pairs_of(annotated, lambda s: is_term_tag(s["tag"]), "lemma", "tag"),
+        "entities": pairs_of(annotated, lambda s: s["entity"].isNotNull(), "token", "entity"),
+    }

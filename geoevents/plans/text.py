@@ -149,13 +149,30 @@ def extract_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def annotations(posts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame, lemmas: DataFrame,
-                gazetteer: DataFrame) -> DataFrame:
+                gazetteer: DataFrame, dictionaries: "A.Dictionaries | None" = None) -> DataFrame:
     """Add ``hashtags``, ``terms`` and ``entities`` (arrays of token/tag pairs) to each post.
 
-    Tokens are the social-media tokens of the cleaned text.  Tagged tokens are
-    regrouped per post key in token order; posts without any keep empty lists.
+    Tokens are the social-media tokens of the cleaned text.  When the three
+    dictionaries pass their size check, each post is annotated by one narrow
+    projection over its own tokens, with no shuffle.  Otherwise tokens are
+    exploded, joined with the dictionaries and regrouped per post key in
+    token order.  Posts without any annotation keep empty lists.
     """
     tokens_col = T.social_tokens(T.clean_social_text(F.col(text_col)))
+    d = dictionaries or A.Dictionaries(lexicon, lemmas, gazetteer)
+    if d.usable:
+        annotated = A.annotate_tokens(F.col("_tokens"), d)
+        # Behind a one-element explode, so filters on the annotations stay above
+        # it and each post is annotated once.
+        staged = posts.withColumn("_tokens", tokens_col).select("*", F.explode(F.array(annotated)).alias("_a"))
+        cols = A.annotation_columns(F.col("_a"))
+        return staged.select(*posts.columns, *[c.alias(n) for n, c in cols.items()])
+    return joined_annotations(posts, keys, tokens_col, lexicon, lemmas, gazetteer)
+
+
+def joined_annotations(posts: DataFrame, keys: list[str], tokens_col, lexicon: DataFrame, lemmas: DataFrame,
+                       gazetteer: DataFrame) -> DataFrame:
+    """The join-based annotation path for dictionaries too large to inline."""
     with_tokens = posts.withColumn("_tokens", tokens_col)
     tokens = A.explode_tokens(with_tokens, keys, F.col("_tokens"))
     terms = (A.lemmatize(A.pos_tag(tokens, lexicon).where(A.is_term_tag(F.col("tag"))), lemmas)
@@ -170,8 +187,9 @@ def annotations(posts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
                                       lambda s: F.struct(s["token"].alias("token"), s["tag"].alias("tag"))),
                           F.array().cast(schemas.TOKEN_TAG))
 
-    hashtags = F.transform(F.filter("_tokens", lambda t: t.rlike(r"^#[\p{L}\p{Nd}_]+$")),
-                           lambda t: F.struct(t.alias("token"), F.lit("HT").alias("tag")))
+    hashtags = F.coalesce(F.transform(F.filter("_tokens", lambda t: t.rlike(r"^#[\p{L}\p{Nd}_]+$")),
+                                      lambda t: F.struct(t.alias("token"), F.lit("HT").alias("tag"))),
+                          F.array().cast(schemas.TOKEN_TAG))
     return (with_tokens.join(grouped, keys, "left")
             .withColumn("hashtags", hashtags)
             .withColumn("terms", pick("term"))
@@ -205,6 +223,11 @@ def cluster_post_terms(spark: SparkSession, base: str, k: int = 8, seed: int = 1
     docs = annotated.select(*ARCHIVE_KEY, "tweet_id",
                             F.transform("terms", lambda t: F.lower(t["token"])).alias("_terms"))
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features).transform(docs)
+    # k-means passes over its input once per iteration: the term vectors are
+    # written once to the shared folder and the iterations read that table.
+    table = f"{run_folder(spark, 'cluster_terms')}/tf"
+    tf.write.parquet(table)
+    tf = spark.read.parquet(table)
     idf = IDF(inputCol="_tf", outputCol="_tfidf").fit(tf).transform(tf)
     unit = Normalizer(inputCol="_tfidf", outputCol="_features").transform(idf)
     model = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=10).fit(unit)
@@ -221,7 +244,8 @@ def stream_annotations(spark: SparkSession, base: str) -> DataFrame:
                                  side_table(spark, base, "lemmas"), side_table(spark, base, "gazetteer"),
                                  annotations, out, f"{folder}/checkpoint")
     await_done(query)
-    return spark.read.parquet(out).drop("batch")
+    return spark.read.parquet(out).drop("batch").select(
+        "seq", "id", "time", "latitude", "longitude", "text", "hashtags", "terms", "entities")
 
 
 # ----------------------------------------------------------------------------

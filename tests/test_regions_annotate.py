@@ -83,3 +83,15 @@ def test_heavy_hitters_within_bounds(spark):
     assert ("d1", "#b") in got
     assert not any(t.startswith("#t") for _, t in got)
     assert got[("d2", "#c")] == 50
+
+
+def test_inline_and_joined_annotation_agree(spark, sf0001):
+    from geoevents.functions import text as T
+    from geoevents.plans import text
+    posts = text.archive(spark, sf0001)
+    dicts = [text.side_table(spark, sf0001, n) for n in ("lexicon", "lemmas", "gazetteer")]
+    inline = text.annotations(posts, text.ARCHIVE_KEY, "tweet", *dicts)
+    joined = text.joined_annotations(posts, text.ARCHIVE_KEY, T.social_tokens(T.clean_social_text(F.col("tweet"))),
+                                     *dicts)
+    cols = text.ARCHIVE_KEY + ["hashtags", "terms", "entities"]
+    assert sorted(inline.select(*cols).collect()) == sorted(joined.select(*cols).collect())
