@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geoevents import schemas
-from geoevents.functions.terms import NUM_FEATURES, with_terms
+from geoevents.functions.terms import ENGLISH_STOP_WORDS, NUM_FEATURES, with_terms
 from geoevents.operators import classifier
 from geoevents.session import run_folder
 from geoevents.sources import event_json, post_csv, tables
@@ -196,3 +196,116 @@ def stream_category_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     events = classifier.detect_events(model, post_csv.posts_from_lines(lines))
     await_done(jobs.category_counts_hourly(events, out, f"{folder}/checkpoint"))
     return jobs.latest_snapshot(spark, out)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+def _mod32(x: str) -> str:
+    return f"(({x}) % 4294967296)"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) % 4294967296) | (({x}) >> {32 - r}))"
+
+
+def _mix32(k: str) -> str:
+    return _mod32(f"{_rotl32(_mod32(f'({k}) * 3432918353'), 15)} * 461845907")
+
+
+# Bucket of each distinct term of relation ``terms(term)``: MurmurHash3 x86
+# 32-bit of the UTF-8 bytes with seed 42, read as signed, modulo 5000.
+TERM_BUCKETS_SQL = f"""
+SELECT term, CAST(((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) % 5000 + 5000) % 5000 AS INTEGER)
+       AS bucket
+FROM (
+  SELECT term, xor(h, h >> 16) AS h FROM (
+    SELECT term, {_mod32('xor(h, h >> 13) * 3266489909')} AS h FROM (
+      SELECT term, {_mod32('xor(h, h >> 16) * 2246822507')} AS h FROM (
+        SELECT term, xor(CASE WHEN len(tail) = 0 THEN h1 ELSE xor(h1, {_mix32('list_sum(tail)')}) END, n) AS h
+        FROM (
+          SELECT term, n, tail,
+                 list_reduce(words, lambda acc, k: ({_mod32(_rotl32(f"xor(acc, {_mix32('k')})", 13) + ' * 5')}
+                                                   + 3864292196) % 4294967296, CAST(42 AS HUGEINT)) AS h1
+          FROM (
+            SELECT term, len(bytes) AS n,
+                   list_transform(range(len(bytes) // 4), lambda j: bytes[4 * j + 1] + bytes[4 * j + 2] * 256
+                                  + bytes[4 * j + 3] * 65536 + bytes[4 * j + 4] * 16777216) AS words,
+                   list_transform(range(len(bytes) % 4),
+                                  lambda j: bytes[(len(bytes) // 4) * 4 + j + 1] * (1 << (8 * j))) AS tail
+            FROM (
+              SELECT term, list_transform(range(len(hx) // 2),
+                                          lambda i: ('0x' || substr(hx, 2 * i + 1, 2))::HUGEINT) AS bytes
+              FROM (SELECT DISTINCT term, hex(encode(term)) AS hx FROM terms))))))))
+"""
+
+STOP_WORDS_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+# Terms of relation ``docs(row_id, label, text)`` as the classifier makes them:
+# lower case with Unicode special casing (capital I with dot above becomes i
+# and a combining dot), split at each whitespace character with trailing empty
+# tokens dropped ('' gives ['']), stop words removed.
+DOC_TERMS_SQL = rf"""
+SELECT row_id, label, unnest(terms) AS term FROM (
+  SELECT row_id, label,
+         list_filter(CASE WHEN t = '' THEN ['']
+                          WHEN regexp_full_match(t, '[ \t\n\x0B\f\r]+') THEN []
+                          ELSE string_split_regex(regexp_replace(t, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END,
+                     lambda x: NOT list_contains({STOP_WORDS_SQL}, x)) AS terms
+  FROM (SELECT row_id, label, lower(replace(coalesce(text, ''), chr(304), 'i' || chr(775))) AS t FROM docs))
+"""
+
+
+def naive_bayes_sql(labelled: str) -> str:
+    """Model parameters per (label, bucket) for a ``SELECT label, text`` relation."""
+    return f"""
+WITH docs AS (SELECT row_number() OVER () AS row_id, label, text FROM ({labelled}) WHERE label IS NOT NULL),
+doc_terms AS ({DOC_TERMS_SQL}),
+terms AS (SELECT DISTINCT term FROM doc_terms),
+buckets AS ({TERM_BUCKETS_SQL}),
+counts AS (SELECT label, bucket, count(*) AS n FROM doc_terms JOIN buckets USING (term) GROUP BY ALL),
+sums AS (SELECT label, sum(n) AS s FROM counts GROUP BY label),
+labels AS (SELECT label, count(*) AS n_c FROM docs GROUP BY label),
+totals AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM docs)
+SELECT l.label, CAST(g.bucket AS INTEGER) AS bucket, ln(l.n_c + 1) - ln(t.n + t.k) AS log_prior,
+       ln(coalesce(c.n, 0) + 1) - ln(coalesce(s.s, 0) + 5000) AS log_weight
+FROM labels l CROSS JOIN range(5000) g(bucket) CROSS JOIN totals t
+LEFT JOIN counts c ON c.label = l.label AND c.bucket = g.bucket
+LEFT JOIN sums s ON s.label = l.label
+"""
+
+
+def naive_bayes_scores_sql(model: str, posts: str) -> str:
+    """Prediction per post of ``posts(row_id, text, ...)`` under ``model`` (label, bucket, log_prior, log_weight)."""
+    return f"""
+WITH docs AS (SELECT row_id, NULL AS label, text FROM ({posts})),
+doc_terms AS ({DOC_TERMS_SQL}),
+terms AS (SELECT DISTINCT term FROM doc_terms),
+buckets AS ({TERM_BUCKETS_SQL}),
+m AS ({model}),
+counts AS (SELECT row_id, bucket, count(*) AS n FROM doc_terms JOIN buckets USING (term) GROUP BY ALL),
+scores AS (
+  SELECT d.row_id, p.label, p.log_prior + coalesce(sum(c.n * m.log_weight), 0) AS score
+  FROM docs d CROSS JOIN (SELECT DISTINCT label, log_prior FROM m) p
+  LEFT JOIN counts c ON c.row_id = d.row_id
+  LEFT JOIN m ON m.label = p.label AND m.bucket = c.bucket
+  GROUP BY d.row_id, p.label, p.log_prior)
+SELECT row_id, CAST(arg_max(label, (score, -label)) AS DOUBLE) AS prediction,
+       1.0 / sum(exp(score - max_score)) AS probability
+FROM (SELECT *, max(score) OVER (PARTITION BY row_id) AS max_score FROM scores)
+GROUP BY row_id
+"""
+
+
+TRAIN_CLASSIFIER_SQL = naive_bayes_sql("SELECT label, text FROM training_posts")
+
+TRAIN_TOXICITY_CLASSIFIER_SQL = naive_bayes_sql(
+    "SELECT CAST(l.toxic AS BIGINT) AS label, d.text FROM documents d JOIN labels l USING (doc_id) "
+    "WHERE l.toxic IS NOT NULL")
+
+TERM_COUNTS_BY_LABEL_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS row_id, label, text FROM training_posts WHERE label IS NOT NULL),
+doc_terms AS ({DOC_TERMS_SQL})
+SELECT label, term, count(*) AS occurrences, count(DISTINCT row_id) AS rows FROM doc_terms GROUP BY ALL
+"""
