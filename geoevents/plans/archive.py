@@ -24,3 +24,28 @@ def sample_posts(spark: SparkSession, base: str, n: int = 30, seed: int = 0) ->
 def preview_posts(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first n archived posts by id."""
     return preview(archive_csv_scan(spark, base), n, F.col("tweet_id").asc_nulls_last())
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+# Captured CSV lines of data files split into five text fields: a field is a
+# quoted run (doubled quotes inside) or a run without ';'.  A quoted run with
+# anything after it before the next ';' is read raw up to that ';', as Spark's
+# parser does with a quote it cannot close.  Empty text is null.
+ARCHIVE_FIELDS_SQL = r"""
+SELECT file_name, line_no, line,
+       list_transform(regexp_extract_all(line, '(?:^|;)((?:"(?:[^"]|"")*")?[^;]*)', 1),
+                      lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"')
+                                     THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END) AS f
+FROM post_lines
+WHERE line IS NOT NULL AND line <> ''
+  AND NOT starts_with(regexp_extract(file_name, '[^/]*$'), '.')
+  AND NOT starts_with(regexp_extract(file_name, '[^/]*$'), '_')
+"""
+
+ARCHIVE_CSV_SCAN_SQL = f"""
+SELECT TRY_CAST(f[1] AS BIGINT) AS tweet_id, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS timestamp,
+       TRY_CAST(f[3] AS DOUBLE) AS lat, TRY_CAST(f[4] AS DOUBLE) AS lon, nullif(f[5], '') AS tweet
+FROM ({ARCHIVE_FIELDS_SQL})
+"""

@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 from geoevents import schemas
 from geoevents.functions.terms import ENGLISH_STOP_WORDS, NUM_FEATURES, with_terms
 from geoevents.operators import classifier
+from geoevents.plans.archive import ARCHIVE_FIELDS_SQL
+from geoevents.plans.ingest import COLLECT_POSTS_SQL
 from geoevents.session import run_folder
 from geoevents.sources import event_json, post_csv, tables
 from geoevents.streaming import jobs
@@ -309,3 +311,63 @@ WITH docs AS (SELECT row_number() OVER () AS row_id, label, text FROM training_p
 doc_terms AS ({DOC_TERMS_SQL})
 SELECT label, term, count(*) AS occurrences, count(DISTINCT row_id) AS rows FROM doc_terms GROUP BY ALL
 """
+
+
+
+
+# Captured posts typed as the detector reads them, with a row key.
+DETECTOR_POSTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id,
+       TRY_CAST(f[1] AS BIGINT) AS id, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS time,
+       TRY_CAST(f[3] AS FLOAT) AS latitude, TRY_CAST(f[4] AS FLOAT) AS longitude, nullif(f[5], '') AS text
+FROM ({ARCHIVE_FIELDS_SQL})
+"""
+
+SCORED_ARCHIVE_SQL = f"""
+SELECT p.*, s.prediction, s.probability FROM ({DETECTOR_POSTS_SQL}) p JOIN (
+  {naive_bayes_scores_sql(TRAIN_CLASSIFIER_SQL, f"SELECT row_id, text FROM ({DETECTOR_POSTS_SQL})")}
+) s USING (row_id)
+"""
+
+SCORE_ARCHIVE_SQL = f"SELECT id, time, prediction, probability FROM ({SCORED_ARCHIVE_SQL})"
+
+DETECT_EVENTS_SQL = f"""
+SELECT id, time, latitude, longitude, text, prediction FROM ({SCORED_ARCHIVE_SQL}) WHERE prediction <> 0
+"""
+
+BACKFILL_EVENTS_BY_DAY_SQL = f"""
+SELECT id, time, latitude, longitude, text, prediction, CAST(time AS DATE) AS day
+FROM ({SCORED_ARCHIVE_SQL}) WHERE prediction <> 0
+"""
+
+STREAM_CATEGORY_COUNTS_HOURLY_SQL = f"""
+SELECT prediction, date_trunc('hour', time) AS window_start, count(*) AS events
+FROM ({SCORED_ARCHIVE_SQL}) WHERE prediction <> 0 AND time IS NOT NULL GROUP BY ALL
+"""
+
+TOP_TERMS_PER_CATEGORY_SQL = f"""
+WITH docs AS (SELECT row_id, prediction AS label, text FROM ({SCORED_ARCHIVE_SQL}) WHERE prediction <> 0),
+doc_terms AS ({DOC_TERMS_SQL})
+SELECT prediction, CAST(rank AS INTEGER) AS rank, term, occurrences FROM (
+  SELECT label AS prediction, term, count(*) AS occurrences,
+         row_number() OVER (PARTITION BY label ORDER BY count(*) DESC, term) AS rank
+  FROM doc_terms GROUP BY label, term)
+WHERE rank <= 20
+"""
+
+PREDICTION_MIX_DAILY_SQL = f"""
+WITH s AS (SELECT CAST(time AS DATE) AS day, prediction FROM ({SCORED_ARCHIVE_SQL})),
+priors AS (SELECT CAST(label AS DOUBLE) AS label, count(*) / sum(count(*)) OVER () AS prior_share
+           FROM training_posts WHERE label IS NOT NULL GROUP BY label)
+SELECT day, prediction, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share,
+       any_value(p.prior_share) AS prior_share
+FROM s LEFT JOIN priors p ON p.label = s.prediction GROUP BY day, prediction
+"""
+
+DETECT_EVENTS_FROM_FEED_SQL = f"""
+WITH posts AS (SELECT row_number() OVER (ORDER BY id, time, text, latitude, longitude) AS row_id, *
+               FROM ({COLLECT_POSTS_SQL}))
+SELECT p.id, p.time, p.latitude, p.longitude, p.text, s.prediction FROM posts p JOIN (
+  {naive_bayes_scores_sql(TRAIN_CLASSIFIER_SQL, "SELECT row_id, text FROM posts")}
+) s USING (row_id) WHERE s.prediction <> 0
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from geoevents.plans import classify, feed, ingest, regions, text
+from geoevents.plans import archive, classify, feed, ingest, regions, text
 
 CASES = [
     (ingest, ["ingest_quality_report", "coordinate_source_mix", "late_arrivals_report", "missed_message_estimate",
@@ -18,7 +18,10 @@ CASES = [
     (feed, ["decorate_events", "dedupe_event_store", "event_file_audit", "event_grid_heatmap", "feed_age_counts",
             "latest_events_per_category", "feed_snapshot_changes", "daily_event_summary"]),
     (regions, ["assign_regions", "posts_per_region_hour", "language_mix_by_region"]),
-    (classify, ["train_classifier", "train_toxicity_classifier", "term_counts_by_label"]),
+    (classify, ["train_classifier", "train_toxicity_classifier", "term_counts_by_label", "score_archive",
+                "detect_events", "backfill_events_by_day", "stream_category_counts_hourly", "top_terms_per_category",
+                "prediction_mix_daily", "detect_events_from_feed"]),
+    (archive, ["archive_csv_scan"]),
     (text, ["extract_hashtags", "hashtag_counts_daily", "hashtag_cooccurrence", "trending_hashtags_window",
             "lemmatize_tokens", "extract_entities", "entity_mentions_by_day"]),
 ]
