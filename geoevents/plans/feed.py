@@ -281,3 +281,19 @@ FROM ({UNIQUE_EVENTS_SQL}) e JOIN regions r
   ON CAST(e.longitude AS DOUBLE) BETWEEN r.west AND r.east AND CAST(e.latitude AS DOUBLE) BETWEEN r.south AND r.north
 WHERE time IS NOT NULL GROUP BY ALL
 """
+
+EVENT_BURSTS_SQL = f"""
+WITH counts AS (
+  SELECT CAST(floor(CAST(longitude AS DOUBLE) * 10) AS INTEGER) AS cell_x,
+         CAST(floor(CAST(latitude AS DOUBLE) * 10) AS INTEGER) AS cell_y, prediction,
+         CAST(floor(epoch(time) / 600) AS BIGINT) AS slot, count(DISTINCT id) AS events
+  FROM ({EVENT_ROWS_SQL})
+  WHERE time IS NOT NULL AND prediction IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+  GROUP BY ALL),
+based AS (
+  SELECT *, coalesce(sum(events) OVER (PARTITION BY cell_x, cell_y, prediction ORDER BY slot
+                                        RANGE BETWEEN 144 PRECEDING AND 1 PRECEDING), 0) / 144.0 AS baseline
+  FROM counts)
+SELECT cell_x, cell_y, prediction, CAST(to_timestamp(slot * 600) AS TIMESTAMP) AS window_start, events, baseline
+FROM based WHERE events >= 5 AND events >= 3 * baseline
+"""

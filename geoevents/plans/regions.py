@@ -105,3 +105,13 @@ FROM (SELECT *, count(DISTINCT id) OVER (PARTITION BY region) AS region_posts
       FROM ({REGION_ROWS_SQL}) WHERE id IS NOT NULL)
 GROUP BY region, lang
 """
+
+STREAM_REGION_WINDOW_COUNTS_SQL = f"""
+WITH first AS (
+  SELECT id, arg_min(time, seq) AS time, arg_min(lon, seq) AS lon, arg_min(lat, seq) AS lat
+  FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL AND NOT (lon = 0 AND lat = 0) GROUP BY id)
+SELECT r.name AS region, CAST(to_timestamp(floor(epoch(f.time) / 600) * 600) AS TIMESTAMP) AS window_start,
+       count(*) AS posts
+FROM first f JOIN regions r ON f.lon BETWEEN r.west AND r.east AND f.lat BETWEEN r.south AND r.north
+WHERE f.time IS NOT NULL GROUP BY ALL
+"""

@@ -16,8 +16,8 @@ CASES = [
               "top_posters", "place_summary", "dedupe_raw_posts", "stream_located_posts", "collect_posts",
               "quarantine_raw_messages", "upsert_posts_table", "stream_dedup_posts"]),
     (feed, ["decorate_events", "dedupe_event_store", "event_file_audit", "event_grid_heatmap", "feed_age_counts",
-            "latest_events_per_category", "feed_snapshot_changes", "daily_event_summary"]),
-    (regions, ["assign_regions", "posts_per_region_hour", "language_mix_by_region"]),
+            "latest_events_per_category", "feed_snapshot_changes", "daily_event_summary", "event_bursts"]),
+    (regions, ["assign_regions", "posts_per_region_hour", "language_mix_by_region", "stream_region_window_counts"]),
     (classify, ["train_classifier", "train_toxicity_classifier", "term_counts_by_label", "score_archive",
                 "detect_events", "backfill_events_by_day", "stream_category_counts_hourly", "top_terms_per_category",
                 "prediction_mix_daily", "detect_events_from_feed"]),
