@@ -136,16 +136,15 @@ def term_counts_by_label(spark: SparkSession, base: str) -> DataFrame:
 def prediction_mix_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily mix of predicted classes against the class shares the model was trained on."""
     scored = score_archive(spark, base).withColumn("day", F.to_date("time"))
-    per_day = scored.groupBy("day", "prediction").agg(F.count(F.lit(1)).alias("posts"))
-    totals = scored.groupBy("day").agg(F.count(F.lit(1)).alias("_day_rows"))
+    # Day totals come from the (day, class) counts, so the archive is scored once.
+    per_day = (scored.groupBy("day", "prediction").agg(F.count(F.lit(1)).alias("posts"))
+               .withColumn("_day_rows", F.sum("posts").over(Window.partitionBy("day"))))
     labelled = training_table(spark, base).where(F.col("label").isNotNull())
     priors = (labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("prior_share", F.col("_n") / F.sum("_n").over(Window.partitionBy()))
               .select(F.col("label").cast("double").alias("_label"), "prior_share"))
     # One row per class: the class table is as small as the label set.
-    joined = (per_day.join(totals, per_day["day"].eqNullSafe(totals["day"]))
-              .drop(totals["day"]))
-    return (joined.join(F.broadcast(priors), joined["prediction"] == priors["_label"], "left")
+    return (per_day.join(F.broadcast(priors), per_day["prediction"] == priors["_label"], "left")
             .select("day", "prediction", "posts", (F.col("posts") / F.col("_day_rows")).alias("share"),
                     "prior_share"))
 

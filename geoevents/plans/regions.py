@@ -36,8 +36,12 @@ def assign_regions(spark: SparkSession, base: str) -> DataFrame:
 def language_mix_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Which languages are posted in each region (distinct posts and their share)."""
     rows = region_rows(spark, base).where(F.col("id").isNotNull())
-    per_lang = rows.groupBy("region", "lang").agg(F.countDistinct("id").alias("posts"))
-    per_region = rows.groupBy("region").agg(F.countDistinct("id").alias("_region_posts"))
+    # One pass: distinct posts per (region, lang) and per region as two grouping sets.
+    sets = (rows.rollup("region", "lang")
+            .agg(F.countDistinct("id").alias("posts"), F.grouping_id().alias("_level"))
+            .where(F.col("region").isNotNull() | (F.col("_level") < 2)))
+    per_lang = sets.where(F.col("_level") == 0).drop("_level")
+    per_region = sets.where(F.col("_level") == 1).select("region", F.col("posts").alias("_region_posts"))
     return (per_lang.join(per_region, "region")
             .select("region", "lang", "posts", (F.col("posts") / F.col("_region_posts")).alias("share")))
 
