@@ -17,7 +17,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def require_utc(spark: SparkSession) -> None:
+    """The feed's times are UTC and days and hours are cut in UTC, so the session must be UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    require_utc(spark)
     return spark.read.parquet(table_path(base, name))
 
 
@@ -42,6 +49,7 @@ def read_lines_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's files read as an unbounded stream with a fixed schema."""
+    require_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
