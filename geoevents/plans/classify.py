@@ -143,8 +143,8 @@ def prediction_mix_daily(spark: SparkSession, base: str) -> DataFrame:
     priors = (labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("prior_share", F.col("_n") / F.sum("_n").over(Window.partitionBy()))
               .select(F.col("label").cast("double").alias("_label"), "prior_share"))
-    # One row per class: the class table is as small as the label set.
-    return (per_day.join(F.broadcast(priors), per_day["prediction"] == priors["_label"], "left")
+    # One row per class; no hint: Spark broadcasts it after measuring its size.
+    return (per_day.join(priors, per_day["prediction"] == priors["_label"], "left")
             .select("day", "prediction", "posts", (F.col("posts") / F.col("_day_rows")).alias("share"),
                     "prior_share"))
 

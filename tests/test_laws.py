@@ -138,3 +138,23 @@ def test_clean_text_rules(spark, sf0001):
             continue
         c = r["cleaned"]
         assert not any(c[i] == c[i + 1] == c[i + 2] == c[i + 3] for i in range(len(c) - 3))
+
+
+def test_tune_smoothing_picks_the_best_held_out_accuracy(spark, sf0001):
+    from geoevents.plans import classify
+    rows = classify.tune_smoothing(spark, sf0001, candidates=(0.1, 1.0, 10.0)).collect()
+    assert len(rows) == 3
+    held = {r["held_out"] for r in rows}
+    assert len(held) == 1 and held.pop() > 0
+    best = max(rows, key=lambda r: (r["accuracy"], -r["smoothing"]))
+    assert [r["smoothing"] for r in rows if r["chosen"]] == [best["smoothing"]]
+    assert all(0 <= r["correct"] <= r["held_out"] for r in rows)
+
+
+def test_clusters_cover_every_annotated_post(spark, sf0001):
+    clusters = text.cluster_post_terms(spark, sf0001, k=4).collect()
+    annotated = text.annotate_posts(spark, sf0001).count()
+    assert len(clusters) == annotated
+    assert {r["cluster"] for r in clusters} <= set(range(4))
+    again = sorted((r["file_name"], r["line_no"], r["cluster"]) for r in text.cluster_post_terms(spark, sf0001, k=4).collect())
+    assert again == sorted((r["file_name"], r["line_no"], r["cluster"]) for r in clusters)
