@@ -70,13 +70,12 @@ def approx_trending_hashtags(spark: SparkSession, base: str, support: float = 0.
 def hashtag_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     """How many posts use each pair of different hashtags together."""
     rows = _tags(spark, base).where(F.col("id").isNotNull())
-    per_post = rows.groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    # Pairs are formed inside each post's own tag set, a ≤ b by position in the sorted set.
-    pairs = per_post.select("id", F.explode(F.flatten(F.transform(
-        "tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
-                                         lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))))
-        .alias("_pair"))
-    return pairs.groupBy("_pair.tag_a", "_pair.tag_b").agg(F.count(F.lit(1)).alias("posts"))
+    per_post = rows.groupBy("id").agg(F.collect_set("tag").alias("tags"))
+    # Pairs are formed inside each post's own tag set and streamed out by two
+    # generators, so no row ever holds all of a long post's pairs at once.
+    firsts = per_post.select("tags", F.explode("tags").alias("tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.filter("tags", lambda b: b > F.col("tag_a"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def trending_hashtags_window(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
