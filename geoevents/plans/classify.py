@@ -46,6 +46,18 @@ def trained_model(spark: SparkSession, base: str, smoothing: float = 1.0,
     return _MODELS[key]
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, model_path: str, overwrite: bool = False,
+                   smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Train on headerless ``label;text`` CSV files and save the whole model.
+
+    The files are read with a fixed schema; an existing model path is an
+    error unless ``overwrite`` is set.
+    """
+    model = classifier.train_classifier(post_csv.labelled_csv_scan(spark, csv_path), num_features, smoothing)
+    classifier.model_save(model, model_path, overwrite=overwrite)
+    return classifier.model_load(model_path)
+
+
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Fit the hashed-term Naive Bayes model; returns its parameters per (label, bucket)."""
     return classifier.model_table(spark, trained_model(spark, base))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoevents.operators import feed
 from geoevents.operators.keyed import latest_by
 from geoevents.sources import event_json
-from geoevents.streaming.jobs import DRAIN, latest_snapshot, version_before
+from geoevents.streaming.jobs import DRAIN, read_version, version_before, versions_in
 
 EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
@@ -55,11 +55,21 @@ def window_rows(spark: SparkSession, store: str, age: str, as_of) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, store: str, snapshots: str, age: str, as_of, batch_id: int) -> None:
+    """Write the window's rows under the batch id, then publish that id.
+
+    The one-row marker is written only after the snapshot's files are
+    committed, so a reader following the newest marker never sees a snapshot
+    that is still being written; replaying a batch rewrites both.
+    """
     window_rows(spark, store, age, as_of).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id}")
+    (spark.createDataFrame([(batch_id,)], "published bigint")
+     .write.mode("overwrite").parquet(f"{snapshots}_published/batch={batch_id}"))
 
 
 def current_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
-    return latest_snapshot(spark, snapshots)
+    """The newest published snapshot."""
+    newest = versions_in(spark, f"{snapshots}_published")[-1]
+    return read_version(spark, snapshots, "batch", newest)
 
 
 def _utc_now() -> dt.datetime:

@@ -76,3 +76,21 @@ def test_save_refuses_existing_path(spark, tmp_dir):
     posts = spark.createDataFrame([("traffic",)], "text string")
     assert classifier.predict(loaded, posts).first()["prediction"] == 4.0
     assert F is not None
+
+
+def test_training_from_labelled_csv_equals_table_training(spark, sf0001, tmp_dir):
+    from geoevents.plans import classify
+    from geoevents.sources import tables
+    table = tables.read_table(spark, sf0001, "training_posts")
+    csv_dir = os.path.join(tmp_dir, "training")
+    table.write.options(sep=";", quote='"', escape='"', header="false", ignoreLeadingWhiteSpace="false",
+                        ignoreTrailingWhiteSpace="false").csv(csv_dir)
+    model_dir = os.path.join(tmp_dir, "model")
+    from_csv = classify.train_from_csv(spark, csv_dir, model_dir)
+    with pytest.raises(Exception):
+        classify.train_from_csv(spark, csv_dir, model_dir)
+    from_table = classifier.train_classifier(table)
+    a = sorted(classifier.model_table(spark, from_csv).collect())
+    b = sorted(classifier.model_table(spark, from_table).collect())
+    assert len(a) == len(b) and all(x["label"] == y["label"] and x["bucket"] == y["bucket"]
+                                    and math.isclose(x["log_weight"], y["log_weight"]) for x, y in zip(a, b))
