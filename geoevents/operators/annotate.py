@@ -150,7 +150,9 @@ def is_term_tag(tag: Column) -> Column:
 
 # ------------------------------------------------- per-row annotation path
 
-MAP_MAX_ENTRIES = 100_000
+# Spark finds a key in a literal map by scanning its entries, so only small
+# dictionaries are inlined; larger ones go through hash joins instead.
+MAP_MAX_ENTRIES = 1_000
 
 
 def bounded_rows(pairs: DataFrame, max_entries: int = MAP_MAX_ENTRIES) -> list | None:
