@@ -88,3 +88,33 @@ def test_late_copy_never_passes_again(spark, tmp_dir):
     run()
     got = sorted((r["id"], r["text"]) for r in spark.read.parquet(out).collect())
     assert got == [(7, "first"), (8, "post 8"), (9, "post 9")]
+
+
+def test_backfill_rerun_leaves_one_copy(spark, sf0001, tmp_dir):
+    from geoevents.plans import classify
+    out = os.path.join(tmp_dir, "events")
+    first = classify.backfill_events_by_day(spark, sf0001, out=out).count()
+    again = classify.backfill_events_by_day(spark, sf0001, out=out)
+    assert again.count() == first > 0
+    assert again.groupBy("day").count().count() == spark.read.parquet(out).select("day").distinct().count()
+
+
+def test_event_table_ignores_files_merged_before(spark, tmp_dir):
+    from geoevents.streaming import live_feed
+    line = json.dumps({"id": 5, "time": "2024-03-10T12:00:00.000Z", "latitude": 1.0, "longitude": 2.0,
+                       "text": "x", "prediction": 3.0})
+    schema = "file_name string, line_no long, line string"
+    src, table, ck = (os.path.join(tmp_dir, d) for d in ("in", "table", "ck"))
+    rows = [("classified_data/a.json", 1, line), ("classified_data/b.json", 1, line)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, "b1"))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        await_done(live_feed.merge_event_table(stream, table, ck))
+
+    run()
+    # The same file lines arrive again in a later batch.
+    spark.createDataFrame(rows[:1], schema).write.parquet(os.path.join(src, "b2"))
+    run()
+    got = [(r["id"], r["copies"]) for r in jobs.current_version(spark, table).collect()]
+    assert got == [(5, 2)]
