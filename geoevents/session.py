@@ -26,6 +26,16 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster: AQE sizes shuffle partitions from the
+# data, starting from many small ones; scans read 256 MB splits.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "geoevents",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
