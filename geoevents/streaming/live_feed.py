@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoevents.operators import feed
 from geoevents.operators.keyed import latest_by
 from geoevents.sources import event_json
-from geoevents.streaming.jobs import DRAIN, read_version, version_before, versions_in
+from geoevents.streaming.jobs import DRAIN, latest_snapshot, publish_slot, snapshot_before
 
 EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
@@ -55,21 +55,18 @@ def window_rows(spark: SparkSession, store: str, age: str, as_of) -> DataFrame:
 
 
 def publish_snapshot(spark: SparkSession, store: str, snapshots: str, age: str, as_of, batch_id: int) -> None:
-    """Write the window's rows under the batch id, then publish that id.
+    """Write the window's rows into the batch's slot, then publish it.
 
-    The one-row marker is written only after the snapshot's files are
-    committed, so a reader following the newest marker never sees a snapshot
-    that is still being written; replaying a batch rewrites both.
+    The marker is written only after the snapshot's files are committed, so a
+    reader following the newest marker never sees a snapshot being written;
+    replaying a batch rewrites the same slot.
     """
-    window_rows(spark, store, age, as_of).write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id}")
-    (spark.createDataFrame([(batch_id,)], "published bigint")
-     .write.mode("overwrite").parquet(f"{snapshots}_published/batch={batch_id}"))
+    publish_slot(window_rows(spark, store, age, as_of), snapshots, batch_id)
 
 
 def current_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
     """The newest published snapshot."""
-    newest = versions_in(spark, f"{snapshots}_published")[-1]
-    return read_version(spark, snapshots, "batch", newest)
+    return latest_snapshot(spark, snapshots)
 
 
 def _utc_now() -> dt.datetime:
@@ -102,7 +99,7 @@ def merge_event_table(lines_stream: DataFrame, table: str, checkpoint: str, trig
     The merged lines are kept by (file_name, line_no), so re-reading a file
     that was already merged changes nothing.  Per id the copy in the smallest
     file name, then line number, wins; ``copies`` counts its distinct lines.
-    Both the lines and the keyed table are versioned by batch id.
+    Both the lines and the keyed table are published in rings of slots.
     """
     lines_dir, table_dir = f"{table}_lines", table
 
@@ -110,14 +107,13 @@ def merge_event_table(lines_stream: DataFrame, table: str, checkpoint: str, trig
         spark = batch.sparkSession
         new = (event_json.events_from_lines(batch, keep=["file_name", "line_no"])
                .where(F.col("id").isNotNull()))
-        previous = version_before(spark, lines_dir, batch_id)
+        previous = snapshot_before(spark, lines_dir, batch_id)
         merged = new if previous is None else previous.unionByName(new)
-        merged = merged.dropDuplicates(["file_name", "line_no"])
-        merged.write.mode("overwrite").parquet(f"{lines_dir}/v={batch_id}")
-        stored = spark.read.parquet(f"{lines_dir}/v={batch_id}")
+        publish_slot(merged.dropDuplicates(["file_name", "line_no"]), lines_dir, batch_id)
+        stored = latest_snapshot(spark, lines_dir)
         keyed = latest_by(stored.withColumn("_pos", F.struct("file_name", "line_no")), ["id"], "_pos",
                           EVENT_COLUMNS[1:], copies="copies", smallest=True)
-        keyed.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        publish_slot(keyed, table_dir, batch_id)
 
     writer = lines_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or DRAIN)).start()

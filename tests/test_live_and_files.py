@@ -31,20 +31,26 @@ def test_live_feed_ages_out_without_new_input(spark, tmp_dir):
     writer, refresher = live_feed.start_live_map_feed(
         spark, live_feed.event_file_stream(spark, folder), store, snaps, ck, age="1_min", refresh="1 second",
         clock=lambda: next(ticks))
+    seen = []
     try:
-        deadline = time.time() + 60
+        deadline = time.time() + 90
         while time.time() < deadline:
-            time.sleep(1)
-            if os.path.isdir(snaps) and len([d for d in os.listdir(snaps) if d.startswith("batch=")]) >= 3:
+            time.sleep(0.5)
+            try:
+                ids = sorted(r["id"] for r in live_feed.current_snapshot(spark, snaps).collect())
+            except Exception:
+                continue
+            if not seen or seen[-1] != ids:
+                seen.append(ids)
+            if ids == [] and [1] in seen:
                 break
     finally:
         refresher.stop()
         writer.stop()
-    batches = sorted(int(d.split("=")[1]) for d in os.listdir(snaps) if d.startswith("batch="))
-    first = spark.read.parquet(os.path.join(snaps, f"batch={batches[0]}")).select("id").collect()
-    last = live_feed.current_snapshot(spark, snaps).collect()
-    assert [r["id"] for r in first] == [1]
-    assert last == []
+    # The first refresh shows the 30-second-old event; later ones, with no new
+    # input, show it aged out.
+    assert seen[0] == [1]
+    assert seen[-1] == []
 
 
 def test_csv_folder_stream_into_detector(spark, tmp_dir):
