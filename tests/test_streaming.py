@@ -118,3 +118,17 @@ def test_event_table_ignores_files_merged_before(spark, tmp_dir):
     run()
     got = [(r["id"], r["copies"]) for r in jobs.current_version(spark, table).collect()]
     assert got == [(5, 2)]
+
+
+def test_ring_of_slots_replay_and_reuse(spark, tmp_dir):
+    out = os.path.join(tmp_dir, "table")
+    for batch_id in range(5):
+        base = jobs.snapshot_before(spark, out, batch_id)
+        total = 0 if base is None else base.first()["n"]
+        jobs.publish_slot(spark.createDataFrame([(total + 1,)], "n long"), out, batch_id)
+    assert jobs.latest_snapshot(spark, out).first()["n"] == 5
+    # Replaying batch 4 starts again from batch 3's slot and rewrites the same slot.
+    base = jobs.snapshot_before(spark, out, 4)
+    jobs.publish_slot(spark.createDataFrame([(base.first()["n"] + 1,)], "n long"), out, 4)
+    assert jobs.latest_snapshot(spark, out).first()["n"] == 5
+    assert sorted(os.listdir(out)) == [f"slot={i}" for i in range(jobs.RING_SLOTS)]
