@@ -99,9 +99,14 @@ def predict(model: PipelineModel, posts: DataFrame, with_probability: bool = Fal
     return scored.select(*keep, F.inline(F.array(F.struct(*result))))
 
 
+def filter_events(scored: DataFrame) -> DataFrame:
+    """Drop posts predicted as class 0, "no event"."""
+    return scored.where(F.col("prediction") != 0.0)
+
+
 def detect_events(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Score posts and keep those predicted as an event (class other than 0)."""
-    return predict(model, posts).where(F.col("prediction") != 0.0)
+    return filter_events(predict(model, posts))
 
 
 def model_save(model: PipelineModel, path: str, overwrite: bool = False) -> None:

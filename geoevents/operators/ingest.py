@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoevents.functions import geo
-from geoevents.functions.messages import decode_messages
+from geoevents.functions.messages import decode_messages, has_post_keys, is_single_object, wrapped_variant
 
 POST_COLUMNS = ["id", "time", "latitude", "longitude", "text"]
 
@@ -24,6 +24,20 @@ def accepted_posts(raw: DataFrame, value_col: str = "value") -> DataFrame:
     return decode_messages(raw, value_col).where(F.col("is_post"))
 
 
+def drop_malformed_json(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Keep lines that are exactly one JSON object."""
+    value = F.col(value_col)
+    return (df.select("*", F.explode(F.array(wrapped_variant(value))).alias("_v"))
+              .where(is_single_object(value, F.col("_v"))).drop("_v"))
+
+
+def drop_non_posts(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Keep JSON objects carrying every post key (coordinates and place may be null)."""
+    value = F.col(value_col)
+    return (df.select("*", F.explode(F.array(wrapped_variant(value))).alias("_v"))
+              .where(is_single_object(value, F.col("_v")) & has_post_keys(F.col("_v"))).drop("_v"))
+
+
 def filter_language(df: DataFrame, languages=("en",)) -> DataFrame:
     return df.where(F.col("lang").isin(*languages))
 

@@ -98,3 +98,10 @@ def test_retweet_count_must_be_an_integer(spark):
     rows = decode(spark, [post(retweet_count=3), post(retweet_count=2.5), post(retweet_count="4")])
     assert [rows[i]["retweet_count"] for i in range(3)] == [3, None, None]
     assert F is not None
+
+
+def test_named_line_filters(spark):
+    lines = ["{bad", '{"limit":{"track":3}}', post(), "[1]"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "seq long, value string")
+    assert sorted(r["seq"] for r in ingest.drop_malformed_json(df).collect()) == [1, 2]
+    assert [r["seq"] for r in ingest.drop_non_posts(df).collect()] == [2]
