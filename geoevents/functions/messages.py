@@ -49,23 +49,30 @@ def integer_field(v: Column, path: str) -> Column:
 
 
 def is_single_object(value: Column, v: Column) -> Column:
-    """The line is exactly one JSON object (and nothing after it)."""
+    """The line is exactly one JSON object (and nothing after it).
+
+    ``v`` (the strict parse of the bracket-wrapped line) proves the line is
+    valid JSON; no second array element means it holds one value; its
+    top-level keys exist only for an object; and the last character must close
+    it, since the strict parser ignores text after the closing bracket.
+    """
     return F.coalesce(
         v.isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
-        & field(v, "", "map<string,variant>").isNotNull()
+        & F.try_variant_get(v, "$[1]", "variant").isNull()
+        & F.json_object_keys(value).isNotNull()
         & value.rlike(r"\}\s*$"),
         F.lit(False),
     )
 
 
-def message_keys(v: Column) -> Column:
-    return F.map_keys(field(v, "", "map<string,variant>"))
+def message_keys(value: Column) -> Column:
+    """Top-level keys of a JSON object line."""
+    return F.json_object_keys(value)
 
 
-def has_post_keys(v: Column) -> Column:
+def has_post_keys(value: Column) -> Column:
     return F.coalesce(
-        F.size(F.array_except(F.array(*[F.lit(k) for k in POST_KEYS]), message_keys(v))) == 0,
+        F.size(F.array_except(F.array(*[F.lit(k) for k in POST_KEYS]), message_keys(value))) == 0,
         F.lit(False),
     )
 
@@ -102,8 +109,8 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
               .drop("_has_point", "_point_xy", "_ring"))
     out = (staged
            .withColumn("is_object", is_single_object(value, v))
-           .withColumn("msg_keys", F.when(F.col("is_object"), message_keys(v)))
-           .withColumn("is_post", F.col("is_object") & has_post_keys(v))
+           .withColumn("msg_keys", F.when(F.col("is_object"), message_keys(value)))
+           .withColumn("is_post", F.col("is_object") & has_post_keys(value))
            .withColumn("id", field(v, ".id", "bigint"))
            .withColumn("created_at", field(v, ".created_at", "string"))
            .withColumn("time", parse_created_at(F.col("created_at")))
@@ -134,8 +141,8 @@ def limit_track(df: DataFrame, value_col: str = "value") -> DataFrame:
               .drop("_v"))
 
 
-def notice_kind(v: Column) -> Column:
-    """'limit_notice', 'delete_notice' or null for a decoded object."""
-    keys = message_keys(v)
+def notice_kind(value: Column) -> Column:
+    """'limit_notice', 'delete_notice' or null for an object line."""
+    keys = message_keys(value)
     return (F.when(F.array_contains(keys, "limit"), F.lit("limit_notice"))
              .when(F.array_contains(keys, "delete"), F.lit("delete_notice")))

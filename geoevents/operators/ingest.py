@@ -35,7 +35,7 @@ def drop_non_posts(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Keep JSON objects carrying every post key (coordinates and place may be null)."""
     value = F.col(value_col)
     return (df.select("*", F.explode(F.array(wrapped_variant(value))).alias("_v"))
-              .where(is_single_object(value, F.col("_v")) & has_post_keys(F.col("_v"))).drop("_v"))
+              .where(is_single_object(value, F.col("_v")) & has_post_keys(value)).drop("_v"))
 
 
 def filter_language(df: DataFrame, languages=("en",)) -> DataFrame:
