@@ -5,8 +5,6 @@ import os
 
 import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import functions as F
-
 from geoevents.functions.terms import ENGLISH_STOP_WORDS, with_terms
 from geoevents.operators import classifier
 
@@ -75,7 +73,6 @@ def test_save_refuses_existing_path(spark, tmp_dir):
     assert classifier.model_num_features(loaded) == 5000
     posts = spark.createDataFrame([("traffic",)], "text string")
     assert classifier.predict(loaded, posts).first()["prediction"] == 4.0
-    assert F is not None
 
 
 def test_training_from_labelled_csv_equals_table_training(spark, sf0001, tmp_dir):

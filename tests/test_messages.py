@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from geoevents.functions.messages import decode_messages
 from geoevents.operators import ingest
 
@@ -97,7 +95,6 @@ def test_quarantine_reasons(spark):
 def test_retweet_count_must_be_an_integer(spark):
     rows = decode(spark, [post(retweet_count=3), post(retweet_count=2.5), post(retweet_count="4")])
     assert [rows[i]["retweet_count"] for i in range(3)] == [3, None, None]
-    assert F is not None
 
 
 def test_named_line_filters(spark):

@@ -3,8 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from geoevents import schemas
 from geoevents.operators import ingest
 from geoevents.streaming import jobs
@@ -70,7 +68,6 @@ def test_upserts_honour_deletes_and_replays(spark, tmp_dir):
     assert got == {6: (6, "v3")}
     again = apply_post_upserts(table, upsert_events(df.where("seq >= 4")))
     assert {r["id"]: (r["last_seq"], r["text"]) for r in again.collect()} == got
-    assert F is not None
 
 
 def test_late_copy_never_passes_again(spark, tmp_dir):
