@@ -21,6 +21,9 @@ MAX_ROWS = 4096
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# All ASCII characters but letters and digits.
+PUNCTUATION = np.array([n < 128 and not chr(n).isalnum() for n in range(256)])
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,9 +93,9 @@ class Texts:
         """The row (counted from 0 in this piece) that holds each of the ascending byte positions."""
         return np.repeat(np.arange(len(self)), np.diff(np.searchsorted(positions, self.offsets)))
 
-    def words(self, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, fold_case: bool = True, separator: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
         """The row and the hash of every word, in order."""
-        row, starts, ends = self.spans(SPACE)
+        row, starts, ends = self.spans(separator)
         return row, span_hashes((FOLDED_CASE if fold_case else EXACT_CASE)[self.data], starts, ends)
 
 
