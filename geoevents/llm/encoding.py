@@ -68,6 +68,11 @@ class TextEncoder(dict):
     def size(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
 
+    def spelled(self) -> list[bytes]:
+        """The bytes that each id of a byte-level tokenizer stands for."""
+        byte = {letter: bytes([n]) for n, letter in self.letters.items()}
+        return [b"".join([byte.get(letter, letter.encode()) for letter in self.tokenizer.id_to_token(n)]) for n in range(self.size)]
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 

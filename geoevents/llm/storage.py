@@ -32,7 +32,7 @@ def output_file(path: str) -> io.BufferedWriter:
     """A new file in a folder that all executors share, by any address that pyarrow's file systems know."""
     system, local = fs.FileSystem.from_uri(path)
     system.create_dir(local.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(local)
+    return system.open_output_stream(local, compression=None)
 
 
 def input_file(path: str):
