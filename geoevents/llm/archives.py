@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -36,7 +37,7 @@ def arc_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     with input_file(path) as file:
         packed = file.read(2) == b"\x1f\x8b"
         file.seek(0)
-        stream = gzip.GzipFile(fileobj=file) if packed else file
+        stream = gzip.GzipFile(fileobj=file) if packed else io.BufferedReader(file)
         first = stream.readline()
         version = stream.read(int(first.rsplit(b" ", 1)[-1])).decode("latin-1").split("\n")
         fields = ARC_FIELDS.get(version[0][:1]) or version[1].split(" ")
