@@ -26,9 +26,12 @@ WEEKDAY_PREFIX = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 CREATED_AT_REST = "MMM dd HH:mm:ss '+0000' yyyy"
 
 
+END_MARK = "~end~"
+
+
 def wrapped_variant(value: Column) -> Column:
-    """The line parsed as a one-element JSON array, or null when it is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    """The line and an end mark parsed as a JSON array, or null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
 
 
 def field(v: Column, path: str, type_: str) -> Column:
@@ -52,15 +55,13 @@ def is_single_object(value: Column, v: Column) -> Column:
     """The line is exactly one JSON object (and nothing after it).
 
     ``v`` (the strict parse of the bracket-wrapped line) proves the line is
-    valid JSON; no second array element means it holds one value; its
-    top-level keys exist only for an object; and the last character must close
-    it, since the strict parser ignores text after the closing bracket.
+    valid JSON; the end mark as second element means it holds one value with
+    nothing after it; and its top-level keys exist only for an object.
     """
     return F.coalesce(
         v.isNotNull()
-        & F.try_variant_get(v, "$[1]", "variant").isNull()
-        & F.json_object_keys(value).isNotNull()
-        & value.rlike(r"\}\s*$"),
+        & (F.try_variant_get(v, "$[1]", "string") == END_MARK)
+        & F.json_object_keys(value).isNotNull(),
         F.lit(False),
     )
 

@@ -79,16 +79,19 @@ def whitespace_tokens(col: Column) -> Column:
     return F.filter(F.split(col, r"\s+"), lambda t: t != "")
 
 
-# Social-media tokens: URLs, emoticons, hashtags and handles, words with inner
-# apostrophes or hyphens, numbers, and runs of other symbols.
+# Social-media tokens, the first that fits at each place: addresses; tags and
+# handles; words and numbers with single joining marks inside (don't, 8:30,
+# 8/10, 3.5); faces drawn with eyes, an optional nose and a mouth, standing free
+# of letters and digits; hearts; and runs of one repeated symbol.
+LETTER_OR_DIGIT = r"[\p{L}\p{Nd}_]"
 SOCIAL_TOKEN = "|".join([
-    r"https?://[^\s]+",
-    r"www\.[^\s]+",
-    r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/\:\}\{@\|\\]|[\)\]\(\[dDpP/\:\}\{@\|\\][\-o\*']?[:;=8][<>]?|<3)",
-    r"[#@][\p{L}\p{Nd}_]+",
-    r"[\p{L}\p{Nd}_]+(?:['’\-][\p{L}\p{Nd}_]+)*",
-    r"\.(?:\s*\.){1,}",
-    r"[^\s\p{L}\p{Nd}_]",
+    r"(?:https?://|www\.)\S+",
+    rf"[#@]{LETTER_OR_DIGIT}+",
+    rf"\p{{Nd}}+(?:[.,:/]\p{{Nd}}+)+",
+    rf"{LETTER_OR_DIGIT}+(?:['’-]{LETTER_OR_DIGIT}+)*",
+    rf"[:;=][-^]?[()\[\]|/DPp](?!{LETTER_OR_DIGIT})",
+    r"<3",
+    r"([^\s\p{L}\p{Nd}_])\1*",
 ])
 
 

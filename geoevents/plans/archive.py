@@ -44,8 +44,8 @@ WHERE line IS NOT NULL AND line <> ''
   AND NOT starts_with(regexp_extract(file_name, '[^/]*$'), '_')
 """
 
-ARCHIVE_CSV_SCAN_SQL = f"""
+ARCHIVE_CSV_SCAN_SQL = rf"""
 SELECT TRY_CAST(f[1] AS BIGINT) AS tweet_id, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS timestamp,
-       TRY_CAST(f[3] AS DOUBLE) AS lat, TRY_CAST(f[4] AS DOUBLE) AS lon, nullif(f[5], '') AS tweet
+       CASE WHEN regexp_full_match(f[3], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(f[3] AS DOUBLE) END AS lat, CASE WHEN regexp_full_match(f[4], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(f[4] AS DOUBLE) END AS lon, nullif(f[5], '') AS tweet
 FROM ({ARCHIVE_FIELDS_SQL})
 """

@@ -33,11 +33,13 @@ def trained_model(spark: SparkSession, base: str, smoothing: float = 1.0,
                   num_features: int = NUM_FEATURES) -> PipelineModel:
     """Train on the labelled posts, save the whole pipeline and load it back once.
 
-    A model already trained in this application on the same training files and
-    parameters is reused instead of being fitted again.
+    A model already trained in this application on the same training files, as
+    they are now, and parameters is reused instead of being fitted again.
     """
-    training = tables.read_table(spark, base, "training_posts")
-    key = (spark.sparkContext.applicationId, tuple(sorted(training.inputFiles())), float(smoothing), num_features)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("file")
+    files = tables.read_table(spark, base, "training_posts").select(file).distinct()
+    state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, base, tuple(state), float(smoothing), num_features)
     if key not in _MODELS:
         model = classifier.train_classifier(training_table(spark, base), num_features, smoothing)
         path = f"{run_folder(spark, 'model')}/naive_bayes"
@@ -121,7 +123,7 @@ def backfill_events_by_day(spark: SparkSession, base: str, out: str | None = Non
 
 def write_days(events: DataFrame, out: str) -> None:
     """Overwrite the day partitions present in ``events``; other days are kept."""
-    (events.repartition("day").write.mode("overwrite")
+    (events.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
 
 
@@ -327,10 +329,10 @@ SELECT label, term, count(*) AS occurrences, count(DISTINCT row_id) AS rows FROM
 
 
 # Captured posts typed as the detector reads them, with a row key.
-DETECTOR_POSTS_SQL = f"""
+DETECTOR_POSTS_SQL = rf"""
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id,
        TRY_CAST(f[1] AS BIGINT) AS id, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS time,
-       TRY_CAST(f[3] AS FLOAT) AS latitude, TRY_CAST(f[4] AS FLOAT) AS longitude, nullif(f[5], '') AS text
+       CASE WHEN regexp_full_match(f[3], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(f[3] AS FLOAT) END AS latitude, CASE WHEN regexp_full_match(f[4], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN TRY_CAST(f[4] AS FLOAT) END AS longitude, nullif(f[5], '') AS text
 FROM ({ARCHIVE_FIELDS_SQL})
 """
 

@@ -92,9 +92,9 @@ def feed_age_counts(spark: SparkSession, base: str, as_of=END_OF_WEEK) -> DataFr
                 F.col("distinct_events").cast("bigint").alias("distinct_events"))
 
 
-def unique_events(spark: SparkSession, base: str) -> DataFrame:
-    """One event per id: the copy in the smallest file name, then line number."""
-    ev = (events(spark, base, keep=["file_name", "line_no"]).where(F.col("id").isNotNull())
+def unique_events(spark: SparkSession, base: str, timed: bool = False) -> DataFrame:
+    """One event per id: the copy in the smallest file name, then line number; with timed, of the copies that have a time."""
+    ev = (events(spark, base, keep=["file_name", "line_no"]).where(F.col("id").isNotNull() & (F.col("time").isNotNull() | F.lit(not timed)))
           .withColumn("_pos", F.struct("file_name", "line_no")))
     return latest_by(ev, ["id"], "_pos", ["time", "latitude", "longitude", "text", "prediction"],
                      copies="copies", smallest=True)
@@ -121,7 +121,7 @@ def event_file_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_events_per_category(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The most recent events of each category, for a news ticker."""
-    ev = unique_events(spark, base).where(F.col("time").isNotNull())
+    ev = unique_events(spark, base, timed=True)
     w = Window.partitionBy("prediction").orderBy(F.col("time").desc(), F.col("id").desc())
     return (ev.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("prediction", F.col("rank").cast("int").alias("rank"), "id", "time", "text"))
@@ -139,7 +139,7 @@ def feed_snapshot_changes(spark: SparkSession, base: str, age: str = "1_hour",
 
 
 def _event_points(spark: SparkSession, base: str) -> DataFrame:
-    return (unique_events(spark, base).where(F.col("time").isNotNull())
+    return (unique_events(spark, base, timed=True)
             .withColumn("lon", F.col("longitude").cast("double"))
             .withColumn("lat", F.col("latitude").cast("double")))
 

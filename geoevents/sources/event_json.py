@@ -51,14 +51,15 @@ def events_from_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
                  .select(*(keep or []), "_e.*"))
 
 
+def decoded(lines: DataFrame) -> DataFrame:
+    """Events from text lines: broken lines go, and a field of the wrong type is null."""
+    return lines.select(decode_event_line(F.col("value")).alias("_e")).where(F.col("_e").isNotNull()).select("_e.*")
+
+
 def events_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of an event folder written by the detector's JSON sink.
 
     Spark's reader skips hidden and ``_``-prefixed files and honours a sink's
     commit log; the glob keeps only ``.json`` files and no subfolders are read.
     """
-    return (spark.read.schema(schemas.EVENT)
-            .option("pathGlobFilter", "*.json")
-            .option("timestampFormat", EVENT_TIME_FORMAT)
-            .option("mode", "DROPMALFORMED")
-            .json(folder))
+    return decoded(spark.read.option("pathGlobFilter", "*.json").text(folder))

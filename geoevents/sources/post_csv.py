@@ -36,6 +36,11 @@ def to_time(c: Column) -> Column:
     return F.try_to_timestamp(c, F.lit(schemas.CSV_TIME_FORMAT))
 
 
+def to_number(c: str, kind: str) -> Column:
+    """A plain decimal number; null for anything else, such as nan, inf or 40.5d, which a cast would take."""
+    return F.when(F.col(c).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.expr(f"try_cast({c} as {kind})"))
+
+
 def parse_post_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five text fields ``c0``..``c4`` of each non-empty CSV line."""
     return (df.where(F.col(line_col).isNotNull() & (F.length(line_col) > 0))
@@ -49,8 +54,8 @@ def typed_posts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*(keep or []),
                      F.expr("try_cast(c0 as bigint)").alias("id"),
                      to_time(F.col("c1")).alias("time"),
-                     F.expr("try_cast(c2 as float)").alias("latitude"),
-                     F.expr("try_cast(c3 as float)").alias("longitude"),
+                     to_number("c2", "float").alias("latitude"),
+                     to_number("c3", "float").alias("longitude"),
                      F.col("c4").alias("text"))
 
 
@@ -59,8 +64,8 @@ def typed_archive(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*(keep or []),
                      F.expr("try_cast(c0 as bigint)").alias("tweet_id"),
                      to_time(F.col("c1")).alias("timestamp"),
-                     F.expr("try_cast(c2 as double)").alias("lat"),
-                     F.expr("try_cast(c3 as double)").alias("lon"),
+                     to_number("c2", "double").alias("lat"),
+                     to_number("c3", "double").alias("lon"),
                      F.col("c4").alias("tweet"))
 
 

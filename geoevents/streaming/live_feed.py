@@ -26,8 +26,7 @@ EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
 def event_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """New ``*.json`` event files of the detector's folder, decoded with the event schema."""
-    return (spark.readStream.schema(event_json.schemas.EVENT).option("pathGlobFilter", "*.json")
-            .option("timestampFormat", event_json.EVENT_TIME_FORMAT).json(folder))
+    return event_json.decoded(spark.readStream.option("pathGlobFilter", "*.json").text(folder))
 
 
 def store_events(events_stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

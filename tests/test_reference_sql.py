@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 import glob
-import math
 import os
 
 import duckdb
@@ -30,7 +29,7 @@ PARAMS = [(m, n) for m, names in CASES for n in names]
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):

@@ -74,3 +74,19 @@ def test_event_folder_scan_skips_non_data(spark, tmp_dir):
     open(os.path.join(folder, "empty.json"), "w").close()
     rows = event_json.events_json_scan(spark, folder).collect()
     assert len(rows) == 1 and rows[0]["id"] == 1 and rows[0]["prediction"] == 3.0
+
+
+def test_only_plain_numbers_are_coordinates(spark):
+    texts = ["40.5", " -7 ", "1e2", ".5", "nan", "inf", "40.5d", "40,73", "", None]
+    lines = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, c2 string")
+    for kind in ("float", "double"):
+        found = [row[0] for row in lines.orderBy("n").select(post_csv.to_number("c2", kind)).collect()]
+        assert found == [40.5, -7.0, 100.0, 0.5] + [None] * 6
+
+
+def test_event_files_keep_lines_with_one_bad_field(spark, tmp_dir):
+    with open(f"{tmp_dir}/part-0.json", "w") as file:
+        # Made-up event lines: a whole one, a broken one, and one whose class is no number.
+        file.write('{"id": 1, "prediction": 2.0}\n{"id": 2, "pred\n{"id": 3, "prediction": "x"}\n{"id": 4}] }\n')
+    found = {row.id: row.prediction for row in event_json.events_json_scan(spark, tmp_dir).collect()}
+    assert found == {1: 2.0, 3: None}

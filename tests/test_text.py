@@ -44,5 +44,11 @@ def test_social_tokens(spark):
     assert tokens == ["Sooo", "bad", ":(", "#Storm", "don't", "http://t.co/x"]
 
 
+def test_social_tokens_with_marks_inside(spark):
+    text = "8pm 8:30 8/10 do: ok:) don't so... :-D www.x.example/a #a_1 a<3b 3.5!!"
+    assert apply(spark, T.social_tokens, [text]) == [[
+        "8pm", "8:30", "8/10", "do", ":", "ok", ":)", "don't", "so", "...", ":-D", "www.x.example/a", "#a_1", "a", "<3", "b", "3.5", "!!"]]
+
+
 def test_whitespace_tokens(spark):
     assert apply(spark, T.whitespace_tokens, ["  a  b\tc\n", ""]) == [["a", "b", "c"], []]
