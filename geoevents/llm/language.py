@@ -35,8 +35,8 @@ FOLD[65:91] += 32
 class Training:
     """Texts sampled per language (the bound of the sample), and how the model is fitted to them."""
 
-    texts_per_language: int = 600
-    excerpts: int = 4
+    texts_per_language: int = 400
+    excerpts: int = 3
     dimensions: int = 12
     epochs: int = 12
     rate: float = 20.0
