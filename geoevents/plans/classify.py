@@ -30,17 +30,18 @@ _MODELS: dict[tuple, PipelineModel] = {}
 
 
 def trained_model(spark: SparkSession, base: str, smoothing: float = 1.0,
-                  num_features: int = NUM_FEATURES) -> PipelineModel:
+                  num_features: int = NUM_FEATURES, fresh: bool = False) -> PipelineModel:
     """Train on the labelled posts, save the whole pipeline and load it back once.
 
     A model already trained in this application on the same training files, as
-    they are now, and parameters is reused instead of being fitted again.
+    they are now, and parameters is reused instead of being fitted again, unless
+    ``fresh`` is set.
     """
     file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("file")
     files = tables.read_table(spark, base, "training_posts").select(file).distinct()
     state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
     key = (spark.sparkContext.applicationId, base, tuple(state), float(smoothing), num_features)
-    if key not in _MODELS:
+    if fresh or key not in _MODELS:
         model = classifier.train_classifier(training_table(spark, base), num_features, smoothing)
         path = f"{run_folder(spark, 'model')}/naive_bayes"
         classifier.model_save(model, path)
@@ -62,7 +63,7 @@ def train_from_csv(spark: SparkSession, csv_path: str, model_path: str, overwrit
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Fit the hashed-term Naive Bayes model; returns its parameters per (label, bucket)."""
-    return classifier.model_table(spark, trained_model(spark, base))
+    return classifier.model_table(spark, trained_model(spark, base, fresh=True))
 
 
 def archive_posts(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
