@@ -65,6 +65,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {n: root(n) for n in range(len(texts))}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    template = prose(850)
+    texts = [f"{template} {prose(150)}" for _ in range(300)]
+    texts += [" ".join([*text.split()[:-50], *prose(50).split()]) for text in texts[:100]]
+    assert similarity(texts[0], texts[1]) < 0.8 < similarity(texts[0], texts[300])
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert found == {n: n % 300 for n in range(400)}
+
+
 def test_near_duplicates_of_repeated_and_missing_rows(spark):
     rows = spark.createDataFrame([(4, "a b c"), (4, "x y z"), (2, "a b c"), (9, "x y z"), (None, "a b c")], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == {2: 2, 4: 2, 9: 2}
