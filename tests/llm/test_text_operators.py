@@ -74,6 +74,14 @@ def test_near_duplicates_among_texts_of_one_template(spark):
     assert found == {n: n % 300 for n in range(400)}
 
 
+def test_the_only_near_duplicate_among_texts_of_one_template(spark):
+    template = prose(850)
+    texts = [f"{template} {prose(150)}" for _ in range(50)]
+    texts.append(" ".join([*texts[20].split()[:-50], *prose(50).split()]))
+    found = {row.doc_id: row.class_id for row in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert found == {n: n for n in range(50)} | {50: 20}
+
+
 def test_near_duplicates_of_repeated_and_missing_rows(spark):
     rows = spark.createDataFrame([(4, "a b c"), (4, "x y z"), (2, "a b c"), (9, "x y z"), (None, "a b c")], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == {2: 2, 4: 2, 9: 2}
