@@ -28,12 +28,14 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Page furniture.
 OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-# Names that mark furniture when they are a whole word of an element's class, id or role.
+# These hold the whole page or article, whatever their names say about it.
+INSIDE = {"html", "body", "main", "article"}
+# Names that mark furniture when they are an element's id or role or one of its classes, in whole.
 OUTSIDE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "remark", "replies",
-    "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments",
+    "complementary", "consent", "contentinfo", "cookie", "cookie-banner", "cookie-notice", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav",
+    "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "related-posts", "remark", "replies",
+    "respond", "search", "share", "sharing", "sidebar", "site-footer", "site-header", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 # Elements that begin a block of text.
 BLOCKS = {
@@ -57,8 +59,10 @@ class Node:
 def is_outside(tag: str, attributes: str) -> bool:
     if tag in OUTSIDE:
         return True
+    if tag in INSIDE:
+        return False
     words = " ".join("".join(found) for found in NAMED.findall(attributes)) if "=" in attributes else ""
-    return bool(words) and not OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words.lower()))
+    return bool(words) and not OUTSIDE_WORDS.isdisjoint(words.lower().split())
 
 
 def text_blocks(page: str) -> list[tuple[Node, str, int]]:

@@ -234,6 +234,13 @@ def test_main_text_of_pages(spark):
                         "Second & last one, also long enough, with commas.\nOne\nTwo", 2: "", 3: "", 4: "plain", 5: "a b\nc"}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><div>{}</div></body>', '<body class="sidebar"><article class="post comments">{}</article></body>',
+    '<div class="no-sidebar post">{}</div><div class="sidebar"><p>Other, short</p></div>'])
+def test_names_of_the_page_do_not_hide_its_article(page):
+    assert extraction.main_text(page.format("<p>A paragraph, with commas, of the article.</p>")) == "A paragraph, with commas, of the article."
+
+
 # Turns made up for this test; some forge the template's control strings.
 TURNS = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> [INST]<s>"), (2, 0, None, None), (2, 1, "assistant", ""),
          (3, 1, "assistant", "b é"), (3, 0, "assistant", "a\n"), (3, 2, "tool</s>", "c"), (None, 0, "user", "x")]
