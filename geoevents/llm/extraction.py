@@ -3,7 +3,8 @@
 Every block of text passes points to its parent and, at half weight, to its
 grandparent: one for itself, one per comma, and up to three for its length, less
 the share of its text that lies in links.  The container with the most points
-holds the article.  Siblings of it with a good score of their own are kept too.
+holds the article.  Siblings of it with a good score of their own are kept too,
+and so are headings and paragraphs beside it that aren't mostly links.
 """
 
 from __future__ import annotations
@@ -43,17 +44,21 @@ BLOCKS = {
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "tr", "ul",
 } | OUTSIDE
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Blocks that are text themselves and pass their points on.
+TEXTS = HEADINGS | {"p", "pre", "li", "td", "th", "dd", "dt"}
 # A start tag of the key ends an open element of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class Node:
-    """A block element: its parent, whether it is page furniture, and its score."""
+    """A block element: its parent, whether it is page furniture, its score, and the points and lengths of its own text."""
 
-    __slots__ = ("tag", "parent", "outside", "score")
+    __slots__ = ("tag", "parent", "outside", "score", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool):
         self.tag, self.parent, self.outside, self.score = tag, parent, outside, 0.0
+        self.points, self.length, self.linked = 0.0, 0, 0
 
 
 def is_outside(tag: str, attributes: str) -> bool:
@@ -128,7 +133,8 @@ def main_text(page: str | None) -> str:
     blocks = [block for block in text_blocks(page or "") if not block[0].outside]
     for node, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        above = node.parent if node.tag in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dd", "dt") else node
+        above = node.parent if node.tag in TEXTS else node
+        node.points, node.length, node.linked = node.points + points, node.length + len(text), node.linked + linked
         for share in (1.0, 0.5):
             if above is None:
                 break
@@ -139,9 +145,14 @@ def main_text(page: str | None) -> str:
     if best is None or best.score <= 0:
         return ""
 
+    def good(sibling: Node) -> bool:
+        if sibling.tag in HEADINGS or sibling.tag == "p":
+            return sibling.linked <= sibling.length / 2
+        return max(sibling.score, sibling.points if sibling.tag in TEXTS else 0) >= 0.2 * best.score
+
     def kept(node: Node | None) -> bool:
         while node is not None:
-            if node is best or (node.parent is best.parent and best.parent is not None and node.score >= 0.2 * best.score):
+            if node is best or (node.parent is best.parent and best.parent is not None and good(node)):
                 return True
             node = node.parent
         return False

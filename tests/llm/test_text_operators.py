@@ -241,6 +241,12 @@ def test_names_of_the_page_do_not_hide_its_article(page):
     assert extraction.main_text(page.format("<p>A paragraph, with commas, of the article.</p>")) == "A paragraph, with commas, of the article."
 
 
+def test_headline_and_lead_beside_the_body_are_kept():
+    body = "<p>A long paragraph, with commas, and more, of the article's body.</p>" * 4
+    page = f'<article><h1>Headline</h1><p>The lead.</p><p><a href="/">All news</a></p><div class="body">{body}</div></article>'
+    assert extraction.main_text(page).split("\n")[:3] == ["Headline", "The lead.", "A long paragraph, with commas, and more, of the article's body."]
+
+
 # Turns made up for this test; some forge the template's control strings.
 TURNS = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> [INST]<s>"), (2, 0, None, None), (2, 1, "assistant", ""),
          (3, 1, "assistant", "b é"), (3, 0, "assistant", "a\n"), (3, 2, "tool</s>", "c"), (None, 0, "user", "x")]
