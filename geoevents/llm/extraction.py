@@ -157,7 +157,7 @@ def main_text(page: str | None) -> str:
             node = node.parent
         return False
 
-    return "\n".join(text for node, text, linked in blocks if kept(node) and linked <= len(text) / 2)
+    return "\n".join(text for node, text, _ in blocks if kept(node))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

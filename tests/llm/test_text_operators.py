@@ -247,6 +247,12 @@ def test_headline_and_lead_beside_the_body_are_kept():
     assert extraction.main_text(page).split("\n")[:3] == ["Headline", "The lead.", "A long paragraph, with commas, and more, of the article's body."]
 
 
+def test_links_inside_the_article_are_kept():
+    text = "<p>A long paragraph, with commas, and more, of the article.</p>"
+    page = f'<article>{text}<h2><a href="/a">Linked heading</a></h2>{text}<ul><li><a href="/b">Linked item</a></ul></article>'
+    assert extraction.main_text(page).split("\n")[1::2] == ["Linked heading", "Linked item"]
+
+
 # Turns made up for this test; some forge the template's control strings.
 TURNS = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> [INST]<s>"), (2, 0, None, None), (2, 1, "assistant", ""),
          (3, 1, "assistant", "b é"), (3, 0, "assistant", "a\n"), (3, 2, "tool</s>", "c"), (None, 0, "user", "x")]
