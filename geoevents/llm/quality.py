@@ -32,7 +32,8 @@ CLASSES[128:] = 7
 N_CLASSES = 8
 
 COMMON_WORDS = 40
-SUMMARY_WORDS = 2000
+# A task passes its word counts on when it holds so many.
+HELD_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -94,13 +95,24 @@ def distance(counted: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, the character classes and the commonest words of the task's texts.
+    """Per language, the counts of character classes and of all words of the task's texts.
 
-    Keys below N_CLASSES are classes, others words.  Each task passes on its
-    2,000 commonest words of a language, so that a word's total falls short by no
-    more than its count where it ranks lower: nothing for the few at the top.
+    Rows that aren't words have a class as their key, or N_CLASSES for the number of all words.
+    A word has several rows if the task's counts are passed on in parts.
     """
-    known: dict[str, tuple[np.ndarray, dict[int, int]]] = {}
+    totals: dict[str, np.ndarray] = {}
+    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def rows(lang: str, is_word: bool, keys: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(np.full(len(keys), is_word)), pa.array(keys.view(np.int64)),
+                                           pa.array(number.astype(np.int64))], ["lang", "is_word", "key", "n"])
+
+    def words_held() -> Iterator[pa.RecordBatch]:
+        for lang, parts in held.items():
+            keys, place = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+            yield rows(lang, True, keys, np.bincount(place, np.concatenate([part[1] for part in parts]), len(keys)))
+        held.clear()
+
     for batch in batches:
         for piece in pieces(batch["text"]):
             langs = np.array([x or "" for x in batch["lang"].slice(piece.first_row, len(piece)).to_pylist()], object)
@@ -108,32 +120,23 @@ def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kinds = class_counts(piece)
             for lang in set(langs.tolist()):
                 here = langs == lang
-                total, seen = known.setdefault(lang, (np.zeros(N_CLASSES, np.int64), {}))
-                total += kinds[here].sum(0)
-                keys, number = np.unique(words[here[row]], return_counts=True)
-                top = np.argsort(-number, kind="stable")[:4 * SUMMARY_WORDS]
-                for key, n in zip(keys[top].tolist(), number[top].tolist()):
-                    seen[key] = seen.get(key, 0) + n
-                total_words = seen.get(-1, 0) + len(row[here[row]])
-                if len(seen) > 16 * SUMMARY_WORDS:
-                    kept = sorted(seen.items(), key=lambda x: -x[1])[:8 * SUMMARY_WORDS]
-                    seen.clear()
-                    seen.update(kept)
-                seen[-1] = total_words
-    for lang, (total, seen) in known.items():
-        words = seen.pop(-1, 0)
-        top = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:SUMMARY_WORDS]
-        keys = np.array([*range(N_CLASSES), N_CLASSES, *(k for k, _ in top)], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys)), pa.array(np.arange(len(keys)) > N_CLASSES), pa.array(keys),
-                                          pa.array([*total.tolist(), words, *(n for _, n in top)], pa.int64())], ["lang", "is_word", "key", "n"])
+                own = words[here[row]]
+                totals[lang] = totals.get(lang, 0) + np.append(kinds[here].sum(0), len(own))
+                held.setdefault(lang, []).append(np.unique(own, return_counts=True))
+            if sum(len(part[0]) for parts in held.values() for part in parts) >= HELD_COUNTS:
+                yield from words_held()
+    yield from words_held()
+    for lang, total in totals.items():
+        yield rows(lang, False, np.arange(N_CLASSES + 1), total)
 
 
 def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: shares of character classes, its COMMON_WORDS commonest words' hashes, and their shares (all others last)."""
     rows = documents.select("text", "lang").mapInArrow(summarize, "lang string, is_word boolean, key long, n long")
     rows = written(rows.groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")), "language-summaries")
-    rank = F.expr("row_number() OVER (PARTITION BY lang, is_word ORDER BY n DESC, key)")
-    top = rows.withColumn("place", rank).where((~F.col("is_word")) | (F.col("place") <= COMMON_WORDS)).toArrow().to_pylist()
+    rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, key)")
+    words = rows.where("is_word").withColumn("place", rank).where(F.col("place") <= COMMON_WORDS).drop("place")
+    top = rows.where("NOT is_word").union(words).toArrow().to_pylist()
     found = {}
     for lang in {x["lang"] for x in top} - {""}:
         plain = {x["key"]: x["n"] for x in top if x["lang"] == lang and not x["is_word"]}

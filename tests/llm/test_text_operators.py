@@ -112,6 +112,12 @@ def test_quality_counts_match_plain_python(spark):
     assert found == {n: plain_counts(text) for n, text in enumerate(texts)}
 
 
+def test_language_summaries_count_every_word():
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{n}" for n in range(5000)), "w1 w4999"], "lang": ["en", "en"]})
+    counts = [row for batch in quality.summarize(iter([texts])) for row in batch.to_pylist() if row["is_word"]]
+    assert (len(counts), sum(row["n"] for row in counts)) == (5000, 5002)
+
+
 def test_quality_keeps_prose_and_drops_symbols(spark):
     texts = [prose(200) + "." for _ in range(40)] + [" ".join(x + "***" for x in prose(200).split()), prose(10)]
     kept = {r.doc_id for r in quality.judge_quality(frame(spark, texts)).where("kept").collect()}
