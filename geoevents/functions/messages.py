@@ -90,6 +90,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     Added: ``is_object``, ``is_post``, ``msg_keys``, ``id``, ``created_at``,
     ``time``, ``text`` (HTML-decoded and flattened), ``lang``, ``user_id``,
     ``screen_name``, ``place_id``, ``place_full_name``, ``retweet_count``,
+    ``deleted_id`` (of a delete notice),
     ``point_source`` ('point', 'place' or 'none'), ``lon``/``lat`` (double) and
     ``longitude``/``latitude`` (float).  Unused columns are pruned by the
     optimizer, so callers pay only for what they select.
@@ -122,6 +123,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
            .withColumn("place_id", field(v, ".place.id", "string"))
            .withColumn("place_full_name", field(v, ".place.full_name", "string"))
            .withColumn("retweet_count", integer_field(v, ".retweet_count"))
+           .withColumn("deleted_id", field(v, ".delete.status.id", "bigint"))
            .withColumn("point_source", F.col("_point.source"))
            .withColumn("lon", F.col("_point.lon"))
            .withColumn("lat", F.col("_point.lat"))

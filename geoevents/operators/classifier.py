@@ -15,11 +15,17 @@ batches and streams alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.functions.terms import ENGLISH_STOP_WORDS, NUM_FEATURES
@@ -60,12 +66,54 @@ def train_classifier(labelled: DataFrame, num_features: int = NUM_FEATURES, smoo
                     smoothing=smoothing, modelType="multinomial")
     fitted = Pipeline(stages=feature_stages(num_features) + [nb]).fit(rows)
     # The distinct labels are as many as the classes, a handful of values.
-    labels = sorted(r[0] for r in rows.select(LABEL).distinct().collect())
-    label_list = ", ".join(repr(float(x)) + "D" for x in labels)
-    decode = SQLTransformer(statement=(
+    return PipelineModel(stages=fitted.stages + [label_decoder(r[0] for r in rows.select(LABEL).distinct().collect())])
+
+
+def label_decoder(labels: Iterable[float]) -> SQLTransformer:
+    """The last stage of a model: MLlib's class index to the label of that rank."""
+    label_list = ", ".join(repr(float(x)) + "D" for x in sorted(labels))
+    return SQLTransformer(statement=(
         f"SELECT *, element_at(array({label_list}), CAST({CLASS_INDEX} AS INT) + 1) AS prediction "
         f"FROM __THIS__"))
-    return PipelineModel(stages=fitted.stages + [decode])
+
+
+@dataclass
+class TermSums:
+    """What Naive Bayes learns from labelled posts: per label their number and the sum of their term counts.
+
+    A model for any smoothing follows from it without reading the posts again.
+    """
+
+    spark: SparkSession
+    labels: dict[float, tuple[int, np.ndarray]]
+
+    def __add__(self, other: TermSums) -> TermSums:
+        none = (0, 0.0)
+        return TermSums(self.spark, {label: tuple(a + b for a, b in zip(self.labels.get(label, none), other.labels.get(label, none)))
+                                     for label in self.labels.keys() | other.labels.keys()})
+
+    def model(self, smoothing: float = 1.0) -> PipelineModel:
+        """The model that ``train_classifier`` would fit on the same posts."""
+        width = len(next(iter(self.labels.values()))[1])
+        # The sums stand for all posts of a label: one row with them, the rest without terms.
+        rows = [(label, Vectors.dense(sums), 1.0) for label, (_, sums) in self.labels.items()]
+        rows += [(label, Vectors.sparse(width, {}), float(posts - 1)) for label, (posts, _) in self.labels.items() if posts > 1]
+        nb = NaiveBayes(featuresCol=FEATURES, labelCol=LABEL, weightCol="_nb_posts", predictionCol=CLASS_INDEX,
+                        rawPredictionCol=SCORES, probabilityCol=PROBABILITY, smoothing=smoothing, modelType="multinomial")
+        fitted = nb.fit(self.spark.createDataFrame(rows, [LABEL, FEATURES, "_nb_posts"]))
+        return PipelineModel(stages=[*feature_stages(width), fitted, label_decoder(self.labels)])
+
+
+def term_sums(labelled: DataFrame, held_out: Column, num_features: int = NUM_FEATURES) -> tuple[TermSums, TermSums]:
+    """The sums of the posts that aren't held out and of those that are, in one aggregation."""
+    rows = labelled.where(F.col("label").isNotNull()).withColumn("_held_out", held_out)
+    features = PipelineModel(stages=feature_stages(num_features)).transform(rows)
+    summed = (features.groupBy(F.col("label").cast("double").alias("label"), "_held_out")
+              .agg(Summarizer.metrics("count", "sum").summary(F.col(FEATURES)).alias("s")).select("label", "_held_out", "s.count", "s.sum"))
+    # Two rows a class, each as wide as the model.
+    found = summed.collect()
+    train, test = ({r["label"]: (r["count"], r["sum"].toArray()) for r in found if r["_held_out"] == part} for part in (False, True))
+    return TermSums(labelled.sparkSession, train), TermSums(labelled.sparkSession, test)
 
 
 def naive_bayes_stage(model: PipelineModel) -> NaiveBayesModel:

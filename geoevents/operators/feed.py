@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.functions.categories import category_name, category_style
@@ -22,6 +22,9 @@ FEATURE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def as_timestamp(as_of) -> Column:
+    """A moment given as a column, datetime or text; None is the present second."""
+    if as_of is None:
+        return F.date_trunc("second", F.current_timestamp())
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, dt.datetime):
@@ -40,8 +43,6 @@ def age_condition(age: str, as_of, time_col: str = "time") -> Column:
 
 
 def filter_by_age(df: DataFrame, age: str = "all", as_of=None, time_col: str = "time") -> DataFrame:
-    if as_of is None and age in AGE_PRESETS:
-        as_of = F.date_trunc("second", F.current_timestamp())
     return df.where(age_condition(age, as_of, time_col))
 
 
@@ -71,13 +72,39 @@ def feature_collection(features: DataFrame, by: list[str] | None = None) -> Data
     by = by or []
     grouped = features.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("id", "feature"))).alias("_f"))
     return grouped.select(*by, F.concat(
-        F.lit('{"type":"FeatureCollection","features":['),
+        F.lit(COLLECTION_HEAD),
         F.array_join(F.transform("_f", lambda s: s["feature"]), ","),
-        F.lit("]}")).alias("collection"), F.size("_f").cast("bigint").alias("features"))
+        F.lit(COLLECTION_END)).alias("collection"), F.size("_f").cast("bigint").alias("features"))
 
 
-def empty_collection_text() -> str:
-    return '{"type":"FeatureCollection","features":[]}'
+COLLECTION_HEAD, COLLECTION_END = '{"type":"FeatureCollection","features":[', "]}"
+
+
+def write_collection(features: DataFrame, folder: str) -> None:
+    """Write features as one FeatureCollection document of any size, sorted by id.
+
+    The document is the text of the part files in ``document``, in order of
+    their names; several tasks write it, one feature a line.  ``rows`` holds the
+    same features as a table.  Without features the document has an empty list.
+    """
+    spark = features.sparkSession
+    (features.orderBy("id", "feature").withColumn("place", F.monotonically_increasing_id())
+     .write.parquet(f"{folder}/rows"))
+    collection_lines(spark, folder).orderBy("place").select("line").write.text(f"{folder}/document")
+
+
+def collection_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of a written document, in no order, with their ``place`` in it."""
+    return spark.read.parquet(f"{folder}/rows")
+
+
+def collection_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The document's lines, in no order, with the ``place`` to sort them by."""
+    rows = collection_rows(spark, folder)
+    first = rows.agg(F.min("place")).first()[0]
+    comma = F.when(F.col("place") == F.lit(first), "").otherwise(",")
+    ends = spark.createDataFrame([(-1, COLLECTION_HEAD), ((1 << 63) - 1, COLLECTION_END)], "place bigint, line string")
+    return rows.select("place", F.concat(comma, "feature").alias("line")).unionByName(ends)
 
 
 def decorate(df: DataFrame) -> DataFrame:

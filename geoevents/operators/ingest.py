@@ -78,12 +78,23 @@ def ingest_reason(raw: DataFrame, value_col: str = "value", boxes=geo.INGEST_BOX
     return d.withColumn("reason", reason)
 
 
-def quarantine_reason(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Lines dropped before a post is parsed, with why: malformed, notices, missing keys."""
-    d = decode_messages(raw, value_col)
+def line_outcomes(raw: DataFrame, languages=("en",), boxes=geo.INGEST_BOXES) -> DataFrame:
+    """What becomes of each feed line (seq, received_at, value).
+
+    outcome is 'quarantined' for a line that is no post, with its ``reason`` and
+    the line itself; 'kept' for a post in a chosen language and box, with its
+    columns; and 'filtered' for any other post.
+    """
     keys = F.col("msg_keys")
     reason = (F.when(~F.col("is_object"), F.lit("malformed"))
                .when(F.array_contains(keys, "limit"), F.lit("limit_notice"))
                .when(F.array_contains(keys, "delete"), F.lit("delete_notice"))
                .otherwise(F.lit("missing_key")))
-    return d.where(~F.col("is_post")).withColumn("reason", reason)
+    lon, lat = F.col("lon"), F.col("lat")
+    chosen = (F.coalesce(F.col("lang").isin(*languages), F.lit(False)) & geo.in_any_box(lon, lat, boxes)
+              & ~geo.is_unlocated(lon, lat))
+    outcome = F.when(~F.col("is_post"), "quarantined").when(chosen, "kept").otherwise("filtered")
+    quarantined, kept = F.col("outcome") == "quarantined", F.col("outcome") == "kept"
+    return decode_messages(raw).withColumn("outcome", outcome).select(
+        "seq", "outcome", F.when(quarantined, reason).alias("reason"), F.when(quarantined, F.col("received_at")).alias("received_at"),
+        F.when(quarantined, F.col("value")).alias("value"), *[F.when(kept, F.col(c)).alias(c) for c in POST_COLUMNS])

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.messages import field, is_single_object, wrapped_variant
-from geoevents.operators import ingest
+from geoevents.functions.messages import decode_messages
 
 POST_TABLE_COLUMNS = ["id", "last_seq", "time", "latitude", "longitude", "text", "lang"]
 
@@ -27,35 +26,26 @@ def latest_by(df: DataFrame, keys: list[str], order_col: str, cols: list[str],
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols], *([copies] if copies else []))
 
 
-def upsert_events(raw: DataFrame) -> DataFrame:
-    """Feed lines as upsert events: posts (kind 'post') and delete notices (kind 'delete').
+def post_changes(raw: DataFrame) -> DataFrame:
+    """Feed lines that change the posts table: posts (kind 'post') and delete notices (kind 'delete').
 
-    Columns: id, seq, kind, time, latitude, longitude, text, lang.
+    Columns: id, seq, kind, time, latitude, longitude, lon, lat, text, lang.
     """
-    posts = (ingest.accepted_posts(raw).where(F.col("id").isNotNull())
-             .select("id", "seq", F.lit("post").alias("kind"), "time", "latitude", "longitude", "text", "lang"))
-    v = wrapped_variant(F.col("value"))
-    deletes = (raw.withColumn("_v", v)
-               .where(is_single_object(F.col("value"), F.col("_v")))
-               .select(field(F.col("_v"), ".delete.status.id", "bigint").alias("id"), "seq")
-               .where(F.col("id").isNotNull())
-               .select("id", "seq", F.lit("delete").alias("kind"),
-                       F.lit(None).cast("timestamp").alias("time"), F.lit(None).cast("float").alias("latitude"),
-                       F.lit(None).cast("float").alias("longitude"), F.lit(None).cast("string").alias("text"),
-                       F.lit(None).cast("string").alias("lang")))
-    return posts.unionByName(deletes)
-
-
-def apply_post_upserts(table: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Merge upsert events into the keyed posts table.
-
-    The latest message by seq wins per id; ids whose latest message is a
-    delete disappear.  Re-applying the same events gives the same table.
-    """
-    if table is not None:
-        current = table.select("id", F.col("last_seq").alias("seq"), F.lit("post").alias("kind"),
-                               "time", "latitude", "longitude", "text", "lang")
-        events = current.unionByName(events)
-    latest = latest_by(events, ["id"], "seq", ["seq", "kind", "time", "latitude", "longitude", "text", "lang"])
-    return (latest.where(F.col("kind") == "post")
-            .select("id", F.col("seq").alias("last_seq"), "time", "latitude", "longitude", "text", "lang"))
+    decoded = decode_messages(raw)
+    is_post = F.col("is_post") & F.col("id").isNotNull()
+    kind = F.when(is_post, "post").when(F.col("is_object") & F.col("deleted_id").isNotNull(), "delete")
+    values = ["time", "latitude", "longitude", "lon", "lat", "text", "lang"]
+    return (decoded.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select(F.when(F.col("kind") == "post", F.col("id")).otherwise(F.col("deleted_id")).alias("id"), "seq", "kind",
+                    *[F.when(F.col("kind") == "post", F.col(c)).alias(c) for c in values]))
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change with the largest seq of each id, whatever its kind."""
+    return latest_by(changes, ["id"], "seq", [c for c in changes.columns if c != "id"])
+
+
+def current_posts(changes: DataFrame) -> DataFrame:
+    """The posts table that the changes amount to: ids whose latest message is a delete notice are gone."""
+    return (latest_changes(changes).where(F.col("kind") == "post")
+            .withColumnRenamed("seq", "last_seq").select(*POST_TABLE_COLUMNS))

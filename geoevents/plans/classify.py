@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,10 +11,11 @@ from geoevents import schemas
 from geoevents.functions.terms import ENGLISH_STOP_WORDS, NUM_FEATURES, with_terms
 from geoevents.operators import classifier
 from geoevents.plans.archive import ARCHIVE_FIELDS_SQL
-from geoevents.plans.ingest import COLLECT_POSTS_SQL
+from geoevents.plans.ingest import COLLECT_POSTS_SQL, CURRENT_POSTS_SQL
 from geoevents.session import run_folder
-from geoevents.sources import event_json, post_csv, tables
+from geoevents.sources import day_store, event_json, post_csv, tables
 from geoevents.streaming import jobs
+from geoevents.streaming.appended import appended_rows
 from geoevents.streaming.runner import await_done
 
 EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
@@ -113,19 +114,30 @@ def score_archive(spark: SparkSession, base: str) -> DataFrame:
 def backfill_events_by_day(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Re-score the whole archive in batch and rewrite the event store partitioned by day.
 
-    Only the days present in the result are replaced (dynamic partition
-    overwrite), so a rerun leaves one copy and other days stay untouched.
+    Every day with archived posts is replaced, also one that has no events left;
+    a rerun leaves one copy and other days stay untouched.
     """
-    events = detect_events_batch(spark, base).withColumn("day", F.to_date("time"))
     out = out or f"{run_folder(spark, 'event_store')}/events"
-    write_days(events, out)
-    return spark.read.parquet(out).select(*EVENT_COLUMNS, "day")
+    day = F.to_date("time").alias("day")
+    day_store.replace_days(detect_events_batch(spark, base).withColumn("day", F.to_date("time")), archive_posts(spark, base).select(day), out)
+    return day_store.read_days(spark, out, schemas.EVENT).select(*EVENT_COLUMNS, "day")
 
 
-def write_days(events: DataFrame, out: str) -> None:
-    """Overwrite the day partitions present in ``events``; other days are kept."""
-    (events.hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+def preview_event_stream(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """Print the first detected events of each batch as the captured lines stream in; returns what was shown."""
+    model = trained_model(spark, base)
+    folder = run_folder(spark, "event_preview")
+    events = classifier.detect_events(model, post_csv.posts_from_lines(tables.lines_stream(spark, base, "post_lines")))
+    await_done(jobs.preview_events(events.select(*EVENT_COLUMNS), f"{folder}/shown", f"{folder}/checkpoint", n))
+    return appended_rows(spark, f"{folder}/shown")
+
+
+def maintain_event_table(spark: SparkSession, base: str) -> DataFrame:
+    """Keep one table of current events from the feed: deleted posts leave it and changed posts are classified anew."""
+    model = trained_model(spark, base)
+    folder = run_folder(spark, "event_table")
+    await_done(jobs.maintain_events(tables.raw_line_stream(spark, base), model, f"{folder}/table", f"{folder}/checkpoint"))
+    return jobs.event_table(spark, f"{folder}/table")
 
 
 def top_terms_per_category(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
@@ -173,34 +185,56 @@ def train_toxicity_classifier(spark: SparkSession, base: str) -> DataFrame:
     return classifier.model_table(spark, classifier.train_classifier(rows))
 
 
-def tune_smoothing(spark: SparkSession, base: str, candidates=(0.01, 0.1, 0.5, 1.0, 2.0, 5.0),
-                   holdout_buckets: int = 5, seed: int = 7) -> DataFrame:
+SMOOTHINGS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
+
+
+def held_out_posts(parts: int = 5, seed: int = 7) -> Column:
+    """One post in ``parts``, by a hash of its content, so that exact copies never straddle the split."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.coalesce("text", F.lit("")), "label"), F.lit(parts)) == 0
+
+
+def smoothing_accuracy(spark: SparkSession, base: str, candidates=SMOOTHINGS) -> tuple[DataFrame, classifier.TermSums]:
+    """Each candidate's accuracy on held-out posts, and the term sums of all labelled posts.
+
+    The posts are summed up once; each candidate's model follows from the sums.
+    """
+    labelled = training_table(spark, base)
+    train, test = classifier.term_sums(labelled, held_out_posts())
+    scored = labelled.where(F.col("label").isNotNull() & held_out_posts())
+    names = [f"correct_{k}" for k in range(len(candidates))]
+    for name, smoothing in zip(names, candidates):
+        scored = classifier.predict(train.model(float(smoothing)), scored).withColumnRenamed("prediction", name)
+    counts = scored.agg(F.count("*").alias("held_out"), *[F.count(F.when(F.col(name) == F.col("label"), 1)).alias(name) for name in names])
+    rows = counts.select("held_out", F.inline(F.array(*[
+        F.struct(F.lit(float(smoothing)).alias("smoothing"), F.col(name).alias("correct")) for name, smoothing in zip(names, candidates)])))
+    best = Window.orderBy(F.col("correct").desc(), F.col("smoothing").asc())
+    return (rows.select("smoothing", "held_out", "correct", (F.col("correct") / F.col("held_out")).alias("accuracy"),
+                        (F.row_number().over(best) == 1).alias("chosen")), train + test)
+
+
+def tune_smoothing(spark: SparkSession, base: str, candidates=SMOOTHINGS) -> DataFrame:
     """Choose the smoothing that classifies held-out labelled posts best.
 
-    Rows are split by a hash of their content, one fifth held out.
     Returns one row per candidate with held-out accuracy and a ``chosen`` flag
     on the best (ties to the smaller value).
     """
-    rows = training_table(spark, base).where(F.col("label").isNotNull())
-    # Split by content, so exact duplicate rows never straddle train and test.
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col("text"), F.lit("")), F.col("label")),
-                    F.lit(holdout_buckets))
-    rows = rows.withColumn("_held_out", bucket == 0)
-    train = rows.where(~F.col("_held_out"))
-    test = rows.where(F.col("_held_out"))
-    results = []
-    for s in candidates:
-        model = classifier.train_classifier(train, smoothing=float(s))
-        scored = classifier.predict(model, test)
-        results.append(scored.agg(F.lit(float(s)).alias("smoothing"),
-                                  F.count(F.lit(1)).alias("held_out"),
-                                  F.count(F.when(F.col("prediction") == F.col("label"), 1)).alias("correct")))
-    table = results[0]
-    for r in results[1:]:
-        table = table.unionByName(r)
-    table = table.withColumn("accuracy", F.col("correct") / F.col("held_out"))
-    best = Window.orderBy(F.col("accuracy").desc(), F.col("smoothing").asc())
-    return table.withColumn("chosen", F.row_number().over(best) == 1)
+    return smoothing_accuracy(spark, base, candidates)[0]
+
+
+def release_tuned_model(spark: SparkSession, base: str, models: str | None = None, candidates=SMOOTHINGS) -> DataFrame:
+    """Save a model with the best smoothing beside the current one, and list the archived posts whose class it changes.
+
+    The new model learns from all labelled posts and is saved in ``models``
+    under its smoothing; an existing model there is an error.
+    """
+    accuracy, sums = smoothing_accuracy(spark, base, candidates)
+    smoothing = accuracy.where("chosen").first()["smoothing"]
+    path = f"{models or run_folder(spark, 'models')}/smoothing-{smoothing}"
+    classifier.model_save(sums.model(smoothing), path)
+    posts = archive_posts(spark, base, keep=["file_name", "line_no"])
+    old = classifier.predict(trained_model(spark, base), posts).withColumnRenamed("prediction", "old_prediction")
+    return (classifier.predict(classifier.model_load(path), old).withColumnRenamed("prediction", "new_prediction")
+            .where("old_prediction != new_prediction").select("file_name", "line_no", "id", "old_prediction", "new_prediction"))
 
 
 def stream_category_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -211,7 +245,7 @@ def stream_category_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     lines = tables.lines_stream(spark, base, "post_lines")
     events = classifier.detect_events(model, post_csv.posts_from_lines(lines))
     await_done(jobs.category_counts_hourly(events, out, f"{folder}/checkpoint"))
-    return jobs.latest_snapshot(spark, out)
+    return jobs.highest_counts(appended_rows(spark, out), ["prediction", "window_start"], "events")
 
 
 # ----------------------------------------------------------------------------
@@ -385,3 +419,18 @@ SELECT p.id, p.time, p.latitude, p.longitude, p.text, s.prediction FROM posts p
   {naive_bayes_scores_sql(TRAIN_CLASSIFIER_SQL, "SELECT row_id, text FROM posts")}
 ) s USING (row_id) WHERE s.prediction <> 0
 """
+
+# Events of the last hour before $as_of.
+LIVE_EVENT_MAP_SQL = f"""
+SELECT * FROM ({DETECT_EVENTS_FROM_FEED_SQL}) WHERE epoch($as_of) - epoch(time) <= 3600
+"""
+
+MAINTAIN_EVENT_TABLE_SQL = f"""
+WITH posts AS (SELECT id AS row_id, * FROM ({CURRENT_POSTS_SQL})
+               WHERE lang = 'en' AND ((lon BETWEEN -74.44 AND -73.44 AND lat BETWEEN 40.23 AND 41.23)
+                                   OR (lon BETWEEN -10.85 AND 2.02 AND lat BETWEEN 49.82 AND 59.48)))
+SELECT p.id, p.last_seq, p.time, CAST(p.lat AS FLOAT) AS latitude, CAST(p.lon AS FLOAT) AS longitude, p.text, s.prediction
+FROM posts p JOIN (
+  {naive_bayes_scores_sql(TRAIN_CLASSIFIER_SQL, "SELECT row_id, text FROM posts")}
+) s USING (row_id) WHERE s.prediction <> 0
+"""

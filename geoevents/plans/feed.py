@@ -14,13 +14,11 @@ from geoevents.operators.keyed import latest_by
 from geoevents.operators.regions import assign_regions
 from geoevents.session import run_folder
 from geoevents.sources import event_json, tables
-from geoevents.streaming import jobs as stream_jobs
+from geoevents.plans.classify import trained_model
 from geoevents.streaming import live_feed
 from geoevents.streaming.runner import await_done
+from geoevents.streaming.snapshots import Publisher
 
-# The end of the captured week: the moment the published feed is taken at
-# unless another is given.
-END_OF_WEEK = "2024-03-11 00:00:00"
 EVENT_COLUMNS = ["id", "time", "latitude", "longitude", "text", "prediction"]
 
 
@@ -33,39 +31,54 @@ def events(spark: SparkSession, base: str, keep: list[str] | None = None) -> Dat
     return event_json.events_from_lines(event_lines(spark, base), keep)
 
 
-def map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
+def map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=None) -> DataFrame:
     """Detected events of a recency window as GeoJSON point features."""
     return feed.geojson_feature(feed.filter_by_age(events(spark, base), age, as_of)).select(
         *EVENT_COLUMNS, "feature")
 
 
-def map_feed_collection(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
+def map_feed_collection(spark: SparkSession, base: str, age: str = "1_hour", as_of=None) -> DataFrame:
     """The recency window as the one FeatureCollection document the map loads, sorted by id.
 
-    One row (``collection``, ``features``); an empty window gives ``features: []``.
-    The document is as large as the window, so serve it for recency presets and
-    publish the feature rows themselves for the unbounded 'all'.
+    Several tasks write the document's parts, so it may be of any size.  Returns
+    its lines with the ``place`` to sort them by; an empty window has no features.
     """
-    return feed.feature_collection(map_feed(spark, base, age, as_of))
+    folder = run_folder(spark, "map_collection")
+    feed.write_collection(map_feed(spark, base, age, as_of), folder)
+    return feed.collection_lines(spark, folder)
 
 
-def live_map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
+def live_map_feed(spark: SparkSession, base: str, age: str = "1_hour", as_of=None) -> DataFrame:
     """The live feed's snapshot after reading every event line, refreshed at ``as_of``.
 
     The event lines are read as a stream into a day-partitioned event store;
-    the refresh job then publishes the snapshot for the given instant under
-    its batch id.  Returns the published snapshot.
+    the refresh then publishes the window at the given instant.  Returns the
+    published features.
     """
     folder = run_folder(spark, "live_map_feed")
-    store = f"{folder}/store"
+    store, snapshots = f"{folder}/store", f"{folder}/snapshots"
     lines = tables.lines_stream(spark, base, "event_lines")
-    await_done(live_feed.store_events(lines, store, f"{folder}/store_checkpoint"))
-    snapshots = f"{folder}/snapshots"
-    live_feed.publish_snapshot(spark, store, snapshots, age, as_of, batch_id=0)
-    return live_feed.current_snapshot(spark, snapshots).select(*EVENT_COLUMNS, "feature")
+    await_done(live_feed.store_events(lines, store, f"{folder}/checkpoint"))
+    live_feed.publish_window(Publisher(spark, snapshots), store, age, as_of, batch_id=0)
+    return live_feed.published_features(spark, snapshots)
 
 
-def feed_by_category(spark: SparkSession, base: str, age: str = "1_hour", as_of=END_OF_WEEK) -> DataFrame:
+def live_event_map(spark: SparkSession, base: str, age: str = "1_hour", as_of=None) -> DataFrame:
+    """The whole service over the raw feed: ingest, classification, event store and the map's document at ``as_of``.
+
+    The model is loaded once; raw messages are read as a stream and their events
+    appended as JSON lines.  Returns the features of the published document.
+    ``streaming.live_feed.start_live_event_map`` runs the same without end.
+    """
+    model = trained_model(spark, base)
+    folder = run_folder(spark, "live_event_map")
+    store, snapshots = f"{folder}/classified_data", f"{folder}/map"
+    await_done(live_feed.store_detected_events(tables.raw_line_stream(spark, base), model, store, f"{folder}/checkpoint"))
+    live_feed.publish_window(Publisher(spark, snapshots), store, age, as_of, batch_id=0)
+    return live_feed.published_features(spark, snapshots)
+
+
+def feed_by_category(spark: SparkSession, base: str, age: str = "1_hour", as_of=None) -> DataFrame:
     """One FeatureCollection per event category for a recency window."""
     features = map_feed(spark, base, age, as_of)
     grouped = feed.feature_collection(features, by=["prediction"])
@@ -78,7 +91,7 @@ def decorate_events(spark: SparkSession, base: str) -> DataFrame:
     return feed.decorate(events(spark, base)).select("id", "prediction", "category", "icon", "color", "size")
 
 
-def feed_age_counts(spark: SparkSession, base: str, as_of=END_OF_WEEK) -> DataFrame:
+def feed_age_counts(spark: SparkSession, base: str, as_of) -> DataFrame:
     """How many features each recency preset would show at ``as_of``."""
     ev = events(spark, base)
     flags = {age: feed.age_condition(age, as_of).cast("int") for age in feed.AGES}
@@ -105,7 +118,7 @@ def dedupe_event_store(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "event_table")
     lines = tables.lines_stream(spark, base, "event_lines")
     await_done(live_feed.merge_event_table(lines, f"{folder}/table", f"{folder}/checkpoint"))
-    return stream_jobs.current_version(spark, f"{folder}/table").select(*EVENT_COLUMNS, "copies")
+    return live_feed.merged_events(spark, f"{folder}/table").select(*EVENT_COLUMNS, "copies")
 
 
 def event_file_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +140,7 @@ def latest_events_per_category(spark: SparkSession, base: str, n: int = 10) -> D
             .select("prediction", F.col("rank").cast("int").alias("rank"), "id", "time", "text"))
 
 
-def feed_snapshot_changes(spark: SparkSession, base: str, age: str = "1_hour",
-                          as_of_1="2024-03-10 23:00:00", as_of_2=END_OF_WEEK) -> DataFrame:
+def feed_snapshot_changes(spark: SparkSession, base: str, as_of_1, as_of_2, age: str = "1_hour") -> DataFrame:
     """Events that enter or leave a recency window between two refreshes."""
     ev = events(spark, base).where(F.col("id").isNotNull())
     per_id = ev.groupBy("id").agg(
@@ -250,7 +262,7 @@ FROM ({EVENT_ROWS_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL GRO
 """
 
 FEED_AGE_COUNTS_SQL = f"""
-WITH e AS (SELECT id, epoch(TIMESTAMP '{END_OF_WEEK}') - epoch(time) AS age FROM ({EVENT_ROWS_SQL})),
+WITH e AS (SELECT id, epoch($as_of) - epoch(time) AS age FROM ({EVENT_ROWS_SQL})),
 presets(age_name, secs) AS (VALUES ('1_min', 60), ('10_min', 600), ('30_min', 1800), ('1_hour', 3600),
                                    ('all', NULL))
 SELECT age_name AS age, count(e.age) FILTER (WHERE secs IS NULL OR e.age <= secs) +
@@ -268,8 +280,8 @@ WHERE rank <= 10
 
 FEED_SNAPSHOT_CHANGES_SQL = f"""
 SELECT id, CASE WHEN in_1 THEN 'left' ELSE 'entered' END AS change FROM (
-  SELECT id, bool_or(epoch(TIMESTAMP '2024-03-10 23:00:00') - epoch(time) <= 3600) AS in_1,
-         bool_or(epoch(TIMESTAMP '{END_OF_WEEK}') - epoch(time) <= 3600) AS in_2
+  SELECT id, bool_or(epoch($as_of_1) - epoch(time) <= 3600) AS in_1,
+         bool_or(epoch($as_of_2) - epoch(time) <= 3600) AS in_2
   FROM ({EVENT_ROWS_SQL}) WHERE id IS NOT NULL GROUP BY id)
 WHERE coalesce(in_1, false) <> coalesce(in_2, false)
 """

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geoevents import schemas
+from geoevents.functions.geo import INGEST_BOXES
 from geoevents.operators import ingest
-from geoevents.operators.keyed import apply_post_upserts, latest_by, upsert_events
+from geoevents.operators.keyed import current_posts, latest_by, post_changes
 from geoevents.session import run_folder
 from geoevents.sources import post_csv, sinks, tables
 from geoevents.streaming import jobs
+from geoevents.streaming.appended import appended_rows
 from geoevents.streaming.runner import await_done
 
 
@@ -49,13 +51,35 @@ def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("messages")))
 
 
-def quarantine_raw_messages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Lines that are not posts, with the reason, written to their own table."""
-    rows = (ingest.quarantine_reason(tables.raw_lines(spark, base))
-            .select("seq", "received_at", "reason", "value"))
-    out = out or run_folder(spark, "quarantine")
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def region_boxes(spark: SparkSession, base: str, names) -> list[tuple[float, float, float, float]]:
+    """The boxes (west, south, east, north) of the named regions."""
+    rows = tables.read_table(spark, base, "regions").where(F.col("name").isin(*names)).collect()
+    if missing := set(names) - {row["name"] for row in rows}:
+        raise ValueError(f"unknown regions: {', '.join(sorted(missing))}")
+    return [(row["west"], row["south"], row["east"], row["north"]) for row in rows]
+
+
+def ingested(spark: SparkSession, base: str, languages, boxes) -> str:
+    """Run the ingest job over the raw feed; returns the folder of its outputs."""
+    folder = run_folder(spark, "ingest_feed")
+    await_done(jobs.ingest_feed(tables.raw_line_stream(spark, base), folder, f"{folder}/checkpoint", None, languages, boxes))
+    return folder
+
+
+def ingest_feed(spark: SparkSession, base: str, languages=("en",), regions=("ne_usa", "uk")) -> DataFrame:
+    """Store the posts of chosen languages and regions as CSV and quarantine lines that are no posts, in one stream.
+
+    Returns what became of each line: kept, filtered or quarantined, with the
+    columns of kept posts.
+    """
+    folder = ingested(spark, base, languages, region_boxes(spark, base, regions))
+    return appended_rows(spark, f"{folder}/lines").select("seq", "outcome", *ingest.POST_COLUMNS)
+
+
+def quarantine_raw_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The ingest job's quarantine: lines that are not posts, with the reason; the good ones go to its post output."""
+    folder = ingested(spark, base, ("en",), INGEST_BOXES)
+    return appended_rows(spark, f"{folder}/quarantine").select("seq", "received_at", "reason", "value")
 
 
 def _accepted(spark: SparkSession, base: str) -> DataFrame:
@@ -75,12 +99,12 @@ def upsert_posts_table(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "posts_table")
     query = jobs.upsert_posts(tables.raw_line_stream(spark, base), f"{folder}/table", f"{folder}/checkpoint")
     await_done(query)
-    return jobs.current_version(spark, f"{folder}/table")
+    return jobs.posts_table(spark, f"{folder}/table")
 
 
 def upsert_posts_batch(spark: SparkSession, base: str) -> DataFrame:
     """The same table computed in one batch over the whole feed."""
-    return apply_post_upserts(None, upsert_events(tables.raw_lines(spark, base)))
+    return current_posts(post_changes(tables.raw_lines(spark, base)))
 
 
 def stream_dedup_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -282,6 +306,20 @@ WHERE lang = 'en' AND ((lon BETWEEN -74.44 AND -73.44 AND lat BETWEEN 40.23 AND
                     OR (lon BETWEEN -10.85 AND 2.02 AND lat BETWEEN 49.82 AND 59.48))
 """
 
+# $languages and $regions are lists of languages and of names in the table regions.
+INGEST_FEED_SQL = f"""
+SELECT seq, outcome, CASE WHEN outcome = 'kept' THEN id END AS id, CASE WHEN outcome = 'kept' THEN time END AS time,
+       CASE WHEN outcome = 'kept' THEN CAST(lat AS FLOAT) END AS latitude,
+       CASE WHEN outcome = 'kept' THEN CAST(lon AS FLOAT) END AS longitude, CASE WHEN outcome = 'kept' THEN text END AS text
+FROM (
+  SELECT *, CASE WHEN NOT is_post THEN 'quarantined'
+                 WHEN list_contains($languages, lang) AND NOT (lon = 0 AND lat = 0) AND EXISTS (
+                      SELECT 1 FROM regions r WHERE list_contains($regions, r.name)
+                      AND lon BETWEEN r.west AND r.east AND lat BETWEEN r.south AND r.north) THEN 'kept'
+                 ELSE 'filtered' END AS outcome
+  FROM ({FEED_LINES_SQL}))
+"""
+
 QUARANTINE_RAW_MESSAGES_SQL = f"""
 SELECT seq, CAST(received_at AS TIMESTAMP) AS received_at,
        CASE WHEN NOT is_object THEN 'malformed' WHEN list_contains(keys, 'limit') THEN 'limit_notice'
@@ -289,13 +327,12 @@ SELECT seq, CAST(received_at AS TIMESTAMP) AS received_at,
 FROM ({FEED_LINES_SQL}) WHERE NOT is_post
 """
 
-UPSERT_POSTS_TABLE_SQL = f"""
-SELECT id, last_seq, time, latitude, longitude, text, lang FROM (
+# The latest post of each id that wasn't deleted after it, with its point in double precision.
+CURRENT_POSTS_SQL = f"""
+SELECT * FROM (
   SELECT id, max(seq) AS last_seq, arg_max(kind, seq) AS kind, arg_max(time, seq) AS time,
-         arg_max(latitude, seq) AS latitude, arg_max(longitude, seq) AS longitude, arg_max(text, seq) AS text,
-         arg_max(lang, seq) AS lang
-  FROM (SELECT id, seq, 'post' AS kind, time, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude,
-               text, lang FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL
+         arg_max(lat, seq) AS lat, arg_max(lon, seq) AS lon, arg_max(text, seq) AS text, arg_max(lang, seq) AS lang
+  FROM (SELECT id, seq, 'post' AS kind, time, lat, lon, text, lang FROM ({FEED_POSTS_SQL}) WHERE id IS NOT NULL
         UNION ALL
         SELECT TRY_CAST(json_extract_string(o, '$.delete.status.id') AS BIGINT), seq, 'delete', NULL, NULL, NULL,
                NULL, NULL FROM ({FEED_LINES_SQL})
@@ -304,6 +341,11 @@ SELECT id, last_seq, time, latitude, longitude, text, lang FROM (
 WHERE kind = 'post'
 """
 
+UPSERT_POSTS_TABLE_SQL = f"""
+SELECT id, last_seq, time, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude, text, lang
+FROM ({CURRENT_POSTS_SQL})
+"""
+
 STREAM_DEDUP_POSTS_SQL = f"""
 SELECT id, min(seq) AS seq, arg_min(time, seq) AS time, arg_min(CAST(lat AS FLOAT), seq) AS latitude,
        arg_min(CAST(lon AS FLOAT), seq) AS longitude, arg_min(text, seq) AS text

@@ -10,7 +10,7 @@ from geoevents.plans.ingest import FEED_POSTS_SQL
 from geoevents.operators.regions import assign_regions as assign
 from geoevents.session import run_folder
 from geoevents.sources import tables
-from geoevents.streaming import jobs
+from geoevents.streaming import appended, jobs
 from geoevents.streaming.runner import await_done
 
 
@@ -67,20 +67,16 @@ def stream_region_window_counts(spark: SparkSession, base: str, minutes: int = 1
     seconds = minutes * 60
 
     def counts_of(batch: DataFrame) -> DataFrame:
-        # The first copy's resolved point, in double precision, is carried as _lon/_lat.
-        points = (jobs.new_first_copies(batch).where(F.col("time").isNotNull())
-                  .withColumn("lon", F.col("_lon")).withColumn("lat", F.col("_lat")))
-        located = assign(points, regions)
+        located = assign(jobs.new_first_copies(batch).where(F.col("time").isNotNull()), regions)
         start = F.timestamp_seconds(F.floor(F.unix_timestamp("time") / seconds) * seconds)
         return located.groupBy("region", start.alias("window_start")).agg(F.count(F.lit(1)).alias("posts"))
 
     stream = tables.raw_line_stream(spark, base)
-    posts = ingest.drop_unlocated(ingest.accepted_posts(stream)).select(
-        "id", "seq", "time", "latitude", "longitude", "text", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    # State keeps the first copy's time and point of every id, but not its text.
+    posts = ingest.drop_unlocated(ingest.accepted_posts(stream)).select("id", "seq", "time", "lon", "lat")
     table = f"{folder}/counts"
-    await_done(jobs.counts_by_batch(jobs.first_copies(posts), counts_of, ["region", "window_start"], "posts",
-                                    table, f"{folder}/checkpoint", output_mode="update"))
-    return jobs.current_version(spark, table)
+    await_done(appended.appending_sink(jobs.first_copies(posts), table, f"{folder}/checkpoint", output_mode="update", prepare=counts_of))
+    return appended.appended_rows(spark, table).groupBy("region", "window_start").agg(F.sum("posts").alias("posts"))
 
 
 # ----------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from geoevents.plans.ingest import FEED_POSTS_SQL
 from geoevents.session import run_folder
 from geoevents.sources import post_csv, tables
 from geoevents.streaming import jobs
+from geoevents.streaming.appended import appended_rows
 from geoevents.streaming.runner import await_done
 
 ARCHIVE_KEY = ["file_name", "line_no"]
@@ -83,7 +84,7 @@ def trending_hashtags_window(spark: SparkSession, base: str, n: int = 10) -> Dat
     folder = run_folder(spark, "trending_hashtags")
     out = f"{folder}/counts"
     await_done(jobs.window_tag_counts(tables.raw_line_stream(spark, base), out, f"{folder}/checkpoint"))
-    counts = jobs.latest_snapshot(spark, out)
+    counts = jobs.highest_counts(appended_rows(spark, out), ["window_start", "tag"], "posts")
     w = Window.partitionBy("window_start").orderBy(F.col("posts").desc(), F.col("tag").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("window_start", F.col("rank").cast("int").alias("rank"), "tag", "posts"))

@@ -85,3 +85,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}/run-{uuid.uuid4().hex}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, hadoop_path = _file_system(spark, path)
+    return system.exists(hadoop_path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job finished writing the folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling code made itself."""
+    system, path = _file_system(spark, folder)
+    system.delete(path, True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents import schemas
+from geoevents.functions.messages import parse_created_at
 
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -90,12 +91,31 @@ def archive_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_csv_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch a folder of headerless ';' CSV post files (the detector's input)."""
-    reader = spark.readStream.schema(schemas.POST).options(
-        **CSV_OPTIONS, timestampFormat=schemas.CSV_TIME_FORMAT)
+    """Watch a folder of headerless ';' CSV post files (the detector's input).
+
+    Fields are typed as those of captured lines are, so ``nan`` is no coordinate.
+    """
+    reader = spark.readStream.schema(schemas.CSV_TEXT_FIELDS).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    return typed_posts(reader.csv(folder))
+
+
+def routed_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty captured lines with their fields and whether they are ``good``.
+
+    A good line has exactly five fields, of which id, time and coordinates all
+    convert; its time may also have the feed's form, and its text may be empty.
+    """
+    known = lines.where((F.length("line") > 0) & is_data_file(F.col("file_name")))
+    fields = F.from_csv("line", f"{schemas.CSV_TEXT_FIELDS}, misfit string", {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
+    split = known.select("file_name", "line_no", "line", F.inline(F.array(fields)))
+    typed = split.select(
+        "file_name", "line_no", "line", "misfit", F.expr("try_cast(c0 as bigint)").alias("id"),
+        F.coalesce(to_time(F.col("c1")), parse_created_at(F.col("c1"))).alias("time"),
+        to_number("c2", "double").alias("latitude"), to_number("c3", "double").alias("longitude"), F.col("c4").alias("text"))
+    values = [F.col(name).isNotNull() for name in ("id", "time", "latitude", "longitude")]
+    return typed.withColumn("good", F.col("misfit").isNull() & values[0] & values[1] & values[2] & values[3]).drop("misfit")
 
 
 def read_posts_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """The hashed-term Naive Bayes classifier: terms, buckets, parameters, labels, persistence."""
 
+import glob
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import functions as F
+
 from geoevents.functions.terms import ENGLISH_STOP_WORDS, with_terms
 from geoevents.operators import classifier
+from geoevents.plans import classify
 
 
 def test_stop_words_match_spark_defaults(spark):
@@ -91,3 +96,25 @@ def test_training_from_labelled_csv_equals_table_training(spark, sf0001, tmp_dir
     b = sorted(classifier.model_table(spark, from_table).collect())
     assert len(a) == len(b) and all(x["label"] == y["label"] and x["bucket"] == y["bucket"]
                                     and math.isclose(x["log_weight"], y["log_weight"]) for x, y in zip(a, b))
+
+
+def test_models_from_term_sums_equal_trained_ones(spark, sf0001):
+    posts = spark.read.parquet(f"{sf0001}/training_posts.parquet")
+    train, test = classifier.term_sums(posts, F.length("text") % 3 == 0)
+    for smoothing in (0.1, 1.0):
+        made = classifier.naive_bayes_stage((train + test).model(smoothing))
+        fitted = classifier.naive_bayes_stage(classifier.train_classifier(posts, smoothing=smoothing))
+        assert np.allclose(made.pi.toArray(), fitted.pi.toArray(), rtol=1e-12) and np.allclose(made.theta.toArray(), fitted.theta.toArray(), rtol=1e-12)
+
+
+def test_released_model_lists_all_changed_posts(spark, sf0001, tmp_dir):
+    models = os.path.join(tmp_dir, "models")
+    found = {(r["file_name"], r["line_no"]): (r["old_prediction"], r["new_prediction"])
+             for r in classify.release_tuned_model(spark, sf0001, models, candidates=(0.1, 20.0)).collect()}
+    posts = classify.archive_posts(spark, sf0001, keep=["file_name", "line_no"])
+    saved = classifier.model_load(glob.glob(os.path.join(models, "smoothing-*"))[0])
+    old, new = ({(r["file_name"], r["line_no"]): r["prediction"] for r in classifier.predict(model, posts).collect()}
+                for model in (classify.trained_model(spark, sf0001), saved))
+    assert found == {key: (old[key], new[key]) for key in old if old[key] != new[key]}
+    with pytest.raises(Exception, match="already exists"):
+        classify.release_tuned_model(spark, sf0001, models, candidates=(0.1, 20.0))

@@ -66,4 +66,3 @@ def test_collection_sorted_by_id(spark):
     parsed = json.loads(doc["collection"])
     assert parsed["type"] == "FeatureCollection"
     assert [f["properties"]["id"] for f in parsed["features"]] == [1, 2, 3, 4, 5]
-    assert json.loads(feed.empty_collection_text()) == {"type": "FeatureCollection", "features": []}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoevents import schemas
 from geoevents.operators import classifier
 from geoevents.sources import event_json, post_csv, sinks
-from geoevents.streaming import jobs, live_feed
+from geoevents.streaming import jobs, live_feed, snapshots
 from geoevents.streaming.runner import await_done
 
 T0 = dt.datetime(2024, 3, 10, 12, 0, 0)
@@ -26,30 +26,31 @@ def test_live_feed_ages_out_without_new_input(spark, tmp_dir):
     os.makedirs(folder)
     with open(os.path.join(folder, "part-0.json"), "w") as f:
         f.write(event_line(1, T0 - dt.timedelta(seconds=30)) + "\n" + event_line(2, T0 - dt.timedelta(seconds=300)) + "\n")
-    ticks = iter(T0 + dt.timedelta(seconds=45 * k) for k in range(1000))
+    now = [T0]
     store, snaps, ck = (os.path.join(tmp_dir, d) for d in ("store", "snapshots", "ck"))
     writer, refresher = live_feed.start_live_map_feed(
         spark, live_feed.event_file_stream(spark, folder), store, snaps, ck, age="1_min", refresh="1 second",
-        clock=lambda: next(ticks))
+        clock=lambda: now[0])
     seen = []
     try:
         deadline = time.time() + 90
         while time.time() < deadline:
             time.sleep(0.5)
-            try:
-                ids = sorted(r["id"] for r in live_feed.current_snapshot(spark, snaps).collect())
-            except Exception:
+            if snapshots.newest(spark, snaps) is None:
                 continue
+            ids = sorted(r["id"] for r in live_feed.published_features(spark, snaps).collect())
             if not seen or seen[-1] != ids:
                 seen.append(ids)
+            if ids == [1]:
+                now[0] = T0 + dt.timedelta(seconds=45)
             if ids == [] and [1] in seen:
                 break
     finally:
         refresher.stop()
         writer.stop()
-    # The first refresh shows the 30-second-old event; later ones, with no new
-    # input, show it aged out.
-    assert seen[0] == [1]
+    # A refresh may come before the event is stored; then the 30-second-old event
+    # shows, and later refreshes, with no new input, show it aged out.
+    assert [ids for ids in seen if ids] == [[1]]
     assert seen[-1] == []
 
 

@@ -87,8 +87,8 @@ def test_located_posts_drop_only_the_zero_sentinel(spark):
 
 def test_quarantine_reasons(spark):
     lines = ["{bad", '{"limit":{"track":3}}', '{"delete":{"status":{"id":5}}}', '{"id":1}', post()]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "seq long, value string")
-    got = {r["seq"]: r["reason"] for r in ingest.quarantine_reason(df).select("seq", "reason").collect()}
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)], "seq long, received_at timestamp, value string")
+    got = {r["seq"]: r["reason"] for r in ingest.line_outcomes(df).where("outcome = 'quarantined'").select("seq", "reason").collect()}
     assert got == {0: "malformed", 1: "limit_notice", 2: "delete_notice", 3: "missing_key"}
 
 

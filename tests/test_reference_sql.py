@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import glob
+import json
 import os
 
 import duckdb
@@ -13,17 +14,24 @@ from geoevents.plans import archive, classify, feed, ingest, regions, text
 CASES = [
     (ingest, ["ingest_quality_report", "coordinate_source_mix", "late_arrivals_report", "missed_message_estimate",
               "top_posters", "place_summary", "dedupe_raw_posts", "stream_located_posts", "collect_posts",
-              "quarantine_raw_messages", "upsert_posts_table", "stream_dedup_posts"]),
+              "quarantine_raw_messages", "upsert_posts_table", "stream_dedup_posts", "ingest_feed"]),
     (feed, ["decorate_events", "dedupe_event_store", "event_file_audit", "event_grid_heatmap", "feed_age_counts",
             "latest_events_per_category", "feed_snapshot_changes", "daily_event_summary", "event_bursts"]),
     (regions, ["assign_regions", "posts_per_region_hour", "language_mix_by_region", "stream_region_window_counts"]),
     (classify, ["train_classifier", "train_toxicity_classifier", "term_counts_by_label", "score_archive",
                 "detect_events", "backfill_events_by_day", "stream_category_counts_hourly", "top_terms_per_category",
-                "prediction_mix_daily", "detect_events_from_feed"]),
-    (archive, ["archive_csv_scan"]),
+                "prediction_mix_daily", "detect_events_from_feed", "maintain_event_table"]),
+    (archive, ["archive_csv_scan", "load_archive_table"]),
     (text, ["extract_hashtags", "hashtag_counts_daily", "hashtag_cooccurrence", "trending_hashtags_window",
             "lemmatize_tokens", "extract_entities", "entity_mentions_by_day"]),
 ]
+# Arguments of jobs that need or take some, and the parameters of their SQL.
+END = dt.datetime(2024, 3, 11)
+ARGUMENTS = {
+    "feed_age_counts": {"as_of": END},
+    "feed_snapshot_changes": {"as_of_1": END - dt.timedelta(hours=1), "as_of_2": END},
+    "ingest_feed": {"languages": ["en", "es"], "regions": ["halden_metro", "uk"]},
+}
 PARAMS = [(m, n) for m, names in CASES for n in names]
 
 
@@ -56,6 +64,15 @@ def tables(request, data_root):
 @pytest.mark.parametrize("module,name", PARAMS, ids=[n for _, n in PARAMS])
 def test_job_equals_reference_sql(spark, tables, module, name):
     folder, con = tables
-    got = rows(getattr(module, name)(spark, folder).collect())
-    expected = rows(con.sql(getattr(module, name.upper() + "_SQL")).fetchall())
+    arguments = ARGUMENTS.get(name, {})
+    got = rows(getattr(module, name)(spark, folder, **arguments).collect())
+    expected = rows(con.execute(getattr(module, name.upper() + "_SQL"), arguments or None).fetchall())
     assert got == expected
+
+
+def test_live_event_map_equals_reference_sql(spark, tables):
+    folder, con = tables
+    as_of = dt.datetime(2024, 3, 8, 15)
+    found = feed.live_event_map(spark, folder, as_of=as_of).collect()
+    assert rows(r[:6] for r in found) == rows(con.execute(classify.LIVE_EVENT_MAP_SQL, {"as_of": as_of}).fetchall())
+    assert [json.loads(r["feature"])["properties"]["id"] for r in found] == [r["id"] for r in found]

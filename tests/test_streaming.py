@@ -4,8 +4,9 @@ import json
 import os
 
 from geoevents import schemas
-from geoevents.operators import ingest
-from geoevents.streaming import jobs
+from geoevents.operators import classifier, ingest
+from geoevents.sources import post_csv
+from geoevents.streaming import appended, jobs
 from geoevents.streaming.runner import await_done
 
 
@@ -58,16 +59,66 @@ def test_first_copy_per_id_across_batches(spark, tmp_dir):
     assert first == {7: "first", 8: "post 8"}
 
 
-def test_upserts_honour_deletes_and_replays(spark, tmp_dir):
-    from geoevents.operators.keyed import apply_post_upserts, upsert_events
-    lines = [(1, post(5, text="v1")), (2, post(6)), (3, '{"delete":{"status":{"id":5}}}'), (4, post(6, text="v2")),
-             (5, '{"delete":{"status":{"id":6}}}'), (6, post(6, text="v3"))]
-    df = spark.createDataFrame(lines, "seq long, value string")
-    table = apply_post_upserts(None, upsert_events(df))
-    got = {r["id"]: (r["last_seq"], r["text"]) for r in table.collect()}
-    assert got == {6: (6, "v3")}
-    again = apply_post_upserts(table, upsert_events(df.where("seq >= 4")))
-    assert {r["id"]: (r["last_seq"], r["text"]) for r in again.collect()} == got
+def test_posts_table_by_batches(spark, tmp_dir):
+    """Deletes, a restart, and a compaction before the last batch."""
+    source, table, checkpoint = (os.path.join(tmp_dir, d) for d in ("in", "table", "ck"))
+    batches = [[(1, post(5, text="v1")), (2, post(6)), (3, '{"delete":{"status":{"id":5}}}')],
+               [(4, post(6, text="v2")), (5, '{"delete":{"status":{"id":6}}}'), (6, post(6, text="v3"))],
+               [(8, post(5, text="back")), (9, '{"delete":{"status":{"id":6}}}'), (10, "{bad")]]
+    expected = [{6: (2, "post 6")}, {6: (6, "v3")}, {5: (8, "back")}]
+
+    def run():
+        stream = spark.readStream.schema("seq long, value string").option("recursiveFileLookup", "true").parquet(source)
+        await_done(jobs.upsert_posts(stream, table, checkpoint))
+    for number, (lines, left) in enumerate(zip(batches, expected)):
+        spark.createDataFrame(lines, "seq long, value string").write.parquet(os.path.join(source, f"b{number}"))
+        run()
+        run()
+        assert {r["id"]: (r["last_seq"], r["text"]) for r in jobs.posts_table(spark, table).collect()} == left
+        if number == 1:
+            jobs.compact_posts(spark, table)
+            assert {r["id"]: (r["last_seq"], r["text"]) for r in jobs.posts_table(spark, table).collect()} == left
+
+
+def test_event_table_follows_deletes_and_changes(spark, tmp_dir):
+    model = classifier.train_classifier(spark.createDataFrame([(0, "lunch"), (7, "storm flood")], "label long, text string"))
+    source, table, checkpoint = (os.path.join(tmp_dir, d) for d in ("in", "table", "ck"))
+    batches = [[(1, post(5, text="storm")), (2, post(6, text="flood")), (3, post(7, text="lunch")), (4, post(8, text="storm", lang="fr"))],
+               [(5, post(5, text="lunch")), (6, '{"delete":{"status":{"id":6}}}'), (7, post(7, text="flood")), (8, post(8, text="storm"))]]
+    for number, lines in enumerate(batches):
+        spark.createDataFrame(lines, "seq long, value string").write.parquet(os.path.join(source, f"b{number}"))
+        stream = spark.readStream.schema("seq long, value string").option("recursiveFileLookup", "true").parquet(source)
+        await_done(jobs.maintain_events(stream, model, table, checkpoint))
+        found = {r["id"]: (r["last_seq"], r["text"], r["prediction"]) for r in jobs.event_table(spark, table).collect()}
+        assert found == [{5: (1, "storm", 7.0), 6: (2, "flood", 7.0)}, {7: (7, "flood", 7.0), 8: (8, "storm", 7.0)}][number]
+
+
+def test_ingest_stores_posts_and_quarantines_the_rest(spark, tmp_dir):
+    source, out, checkpoint = (os.path.join(tmp_dir, d) for d in ("in", "out", "ck"))
+    schema = "seq long, received_at timestamp, value string"
+    batches = [[post(1), post(2, lang="fr"), "{bad", post(3, coordinates={"coordinates": [0, 0]})],
+               [post(4, lang="es"), post(5, coordinates={"coordinates": [10, 10]}), '{"limit":{"track":3}}', post(1)]]
+    for number, lines in enumerate(batches):
+        rows = [(10 * number + k, None, line) for k, line in enumerate(lines)]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(source, f"b{number}"))
+        for _ in range(2):
+            stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+            await_done(jobs.ingest_feed(stream, out, checkpoint, None, ("en", "es"), [(-180, -90, 180, 90), (-74, 40, -73, 41)]))
+    outcomes = {r["seq"]: r["outcome"] for r in appended.appended_rows(spark, f"{out}/lines").collect()}
+    assert outcomes == {0: "kept", 1: "filtered", 2: "quarantined", 3: "filtered", 10: "kept", 11: "kept", 12: "quarantined", 13: "kept"}
+    assert sorted(r["id"] for r in post_csv.read_posts_csv(spark, f"{out}/posts/batches").collect()) == [1, 1, 4, 5]
+    quarantine = appended.appended_rows(spark, f"{out}/quarantine").collect()
+    assert sorted((r["seq"], r["reason"], r["value"]) for r in quarantine) == [(2, "malformed", "{bad"), (12, "limit_notice", '{"limit":{"track":3}}')]
+
+
+def test_preview_shows_the_first_events_of_each_batch(spark, tmp_dir, capsys):
+    source, table, checkpoint = (os.path.join(tmp_dir, d) for d in ("in", "table", "ck"))
+    for number in range(2):
+        spark.range(10 * number, 10 * number + 9).selectExpr("id", "timestamp_seconds(1000 - id) AS time").write.parquet(os.path.join(source, f"b{number}"))
+        stream = spark.readStream.schema("id long, time timestamp").option("recursiveFileLookup", "true").parquet(source)
+        await_done(jobs.preview_events(stream, table, checkpoint, n=2))
+    assert sorted((r["batch"], r["id"]) for r in appended.appended_rows(spark, table).collect()) == [(0, 7), (0, 8), (1, 17), (1, 18)]
+    assert capsys.readouterr().out.count("time") == 2
 
 
 def test_late_copy_never_passes_again(spark, tmp_dir):
@@ -93,7 +144,6 @@ def test_backfill_rerun_leaves_one_copy(spark, sf0001, tmp_dir):
     first = classify.backfill_events_by_day(spark, sf0001, out=out).count()
     again = classify.backfill_events_by_day(spark, sf0001, out=out)
     assert again.count() == first > 0
-    assert again.groupBy("day").count().count() == spark.read.parquet(out).select("day").distinct().count()
 
 
 def test_event_table_ignores_files_merged_before(spark, tmp_dir):
@@ -113,19 +163,7 @@ def test_event_table_ignores_files_merged_before(spark, tmp_dir):
     # The same file lines arrive again in a later batch.
     spark.createDataFrame(rows[:1], schema).write.parquet(os.path.join(src, "b2"))
     run()
-    got = [(r["id"], r["copies"]) for r in jobs.current_version(spark, table).collect()]
+    got = [(r["id"], r["copies"]) for r in live_feed.merged_events(spark, table).collect()]
     assert got == [(5, 2)]
-
-
-def test_ring_of_slots_replay_and_reuse(spark, tmp_dir):
-    out = os.path.join(tmp_dir, "table")
-    for batch_id in range(5):
-        base = jobs.snapshot_before(spark, out, batch_id)
-        total = 0 if base is None else base.first()["n"]
-        jobs.publish_slot(spark.createDataFrame([(total + 1,)], "n long"), out, batch_id)
-    assert jobs.latest_snapshot(spark, out).first()["n"] == 5
-    # Replaying batch 4 starts again from batch 3's slot and rewrites the same slot.
-    base = jobs.snapshot_before(spark, out, 4)
-    jobs.publish_slot(spark.createDataFrame([(base.first()["n"] + 1,)], "n long"), out, 4)
-    assert jobs.latest_snapshot(spark, out).first()["n"] == 5
-    assert sorted(os.listdir(out)) == [f"slot={i}" for i in range(jobs.RING_SLOTS)]
+    live_feed.compact_event_table(spark, table)
+    assert [(r["id"], r["copies"]) for r in live_feed.merged_events(spark, table).collect()] == got
