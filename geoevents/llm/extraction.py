@@ -3,8 +3,10 @@
 Every block of text passes points to its parent and, at half weight, to its
 grandparent: one for itself, one per comma, and up to three for its length, less
 the share of its text that lies in links.  The container with the most points
-holds the article.  Siblings of it with a good score of their own are kept too,
-and so are headings and paragraphs beside it that aren't mostly links.
+holds the article.  If it lies in an article or main element, all of that element
+is kept but furniture and paragraphs beside the container that are mostly links.  Otherwise siblings of it with a good score of their own
+are kept too, and so are headings and paragraphs beside it that aren't mostly
+links.  Text outside of article and main elements counts only where these hold none.
 """
 
 from __future__ import annotations
@@ -33,11 +35,19 @@ OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu
 INSIDE = {"html", "body", "main", "article"}
 # Names that mark furniture when they are an element's id or role or one of its classes, in whole.
 OUTSIDE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comment-list", "comments",
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs",
     "complementary", "consent", "contentinfo", "cookie", "cookie-banner", "cookie-notice", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav",
     "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "related-posts", "remark", "replies",
-    "respond", "search", "share", "sharing", "sidebar", "site-footer", "site-header", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "search", "share", "sharing", "sidebar", "site-footer", "site-header", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Names of a reader's comment, which may be an article element itself, and of places that hold comments.
+ONE_COMMENT = {"comment", "comment-body", "comment-content", "comment-item"}
+COMMENT_WORDS = ONE_COMMENT | {
+    "comment-area", "comment-form", "comment-list", "comment-respond",
+    "comment-section", "comment-thread", "comment-wrap", "comment-wrapper", "commentlist", "comments", "comments-area", "comments-container",
+    "comments-list", "comments-section", "comments-wrap", "comments-wrapper", "discussion", "reader-comments", "respond", "responses", "user-comments",
+}
+FURNITURE = OUTSIDE_WORDS | COMMENT_WORDS
 # Elements that begin a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -52,22 +62,27 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Node:
-    """A block element: its parent, whether it is page furniture, its score, and the points and lengths of its own text."""
+    """A block element: its parent, whether it is page furniture, its score, and the points and lengths of its own text.
+
+    region is the outermost article that it lies in or is, else the outermost main element.
+    """
 
-    __slots__ = ("tag", "parent", "outside", "score", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "outside", "region", "score", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool):
         self.tag, self.parent, self.outside, self.score = tag, parent, outside, 0.0
+        above = parent and parent.region
+        self.region = self if tag == "article" and not (above and above.tag == "article") or tag == "main" and not above else above
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
 def is_outside(tag: str, attributes: str) -> bool:
     if tag in OUTSIDE:
         return True
-    if tag in INSIDE:
+    if tag in INSIDE and tag != "article" or "=" not in attributes:
         return False
-    words = " ".join("".join(found) for found in NAMED.findall(attributes)) if "=" in attributes else ""
-    return bool(words) and not OUTSIDE_WORDS.isdisjoint(words.lower().split())
+    words = " ".join("".join(found) for found in NAMED.findall(attributes)).lower().split()
+    return not (ONE_COMMENT if tag == "article" else FURNITURE).isdisjoint(words)
 
 
 def text_blocks(page: str) -> list[tuple[Node, str, int]]:
@@ -128,13 +143,22 @@ def text_blocks(page: str) -> list[tuple[Node, str, int]]:
     return out
 
 
+def lies_in(node: Node | None, container: Node) -> bool:
+    while node is not None and node is not container:
+        node = node.parent
+    return node is container
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     blocks = [block for block in text_blocks(page or "") if not block[0].outside]
+    blocks = [block for block in blocks if block[0].region] or blocks
+    region_points: dict[int, float] = {}
     for node, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         above = node.parent if node.tag in TEXTS else node
         node.points, node.length, node.linked = node.points + points, node.length + len(text), node.linked + linked
+        region_points[id(node.region)] = region_points.get(id(node.region), 0) + points
         for share in (1.0, 0.5):
             if above is None:
                 break
@@ -145,6 +169,13 @@ def main_text(page: str | None) -> str:
     if best is None or best.score <= 0:
         return ""
 
+    if best.region:
+        # Articles beside or in the best part, such as further parts of it, need a good share of its points.
+        least = 0.2 * region_points.get(id(best.region), 0)
+        return "\n".join(text for node, text, linked in blocks
+                         if (node.region is best.region or best.region.tag == "main" and region_points[id(node.region)] >= least)
+                         and (linked <= len(text) / 2 or node.tag in HEADINGS or lies_in(node, best)))
+
     def good(sibling: Node) -> bool:
         if sibling.tag in HEADINGS or sibling.tag == "p":
             return sibling.linked <= sibling.length / 2

@@ -279,3 +279,21 @@ def test_conversations_read_back(spark):
 def test_escaping_is_reversible(text):
     assert chat.unescape(chat.escape(text)) == text
     assert not any(control in chat.escape(text) for control in chat.CONTROLS)
+
+
+LONG = "<p>A long paragraph, with commas, and more, of the article's body.</p>" * 9
+
+
+@pytest.mark.parametrize("region", ["article", "main"])
+@pytest.mark.parametrize("part", ["<section><p>Closing words.</p></section>", "<ul><li>An item</li></ul>", "<blockquote>A quote</blockquote>"])
+def test_all_parts_of_an_article_are_kept(region, part):
+    page = f'<div id="top">Site name</div><{region}><div class="body">{LONG}</div>{part}</{region}><div>Some more links</div>'
+    text = extraction.main_text(page).split("\n")
+    assert len(text) == 10 and text[-1] in ("Closing words.", "An item", "A quote")
+
+
+@pytest.mark.parametrize("comments", [
+    f'<div class="comments-area">{LONG}</div>', f'<div id="comments">{LONG}</div>', f"<div>{LONG}</div>",
+    f'<section class="user-comments"><article class="comment">{LONG}</article></section>', f'<article class="comment-body">{LONG}</article>'])
+def test_reader_comments_never_win(comments):
+    assert extraction.main_text(f"<article><h1>News</h1><p>Short, but the article.</p></article>{comments}") == "News\nShort, but the article."
