@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+
+from geoevents.functions.entities import decode_references
 
 # The five references the feed escapes routinely, decoded by plain replaces.
 # ``&amp;`` goes last so that "&amp;lt;" yields "&lt;" in a single pass.
@@ -19,24 +16,17 @@ SIMPLE_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'")
 OTHER_REFERENCE = r"&(?!(amp|lt|gt|quot|#39);)[^\t\n\f <&;]"
 
 
-@pandas_udf(StringType())
-def _html_unescape_full(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else html.unescape(t))
-
-
 def html_unescape(col: Column) -> Column:
     """Decode HTML character references in one pass, as the HTML5 rules do.
 
-    Texts with only the five routine references stay on the JVM; the rare text
-    carrying any other reference goes through Python's decoder in Arrow batches.
-    Spark evaluates a Python function for every row of its input whatever the
-    surrounding condition, so other rows hand it a null instead of their text.
+    Texts with only the five routine references take plain replaces; the rare
+    text with any other is split at its references, which are looked up.
     """
     simple = col
     for entity, char in SIMPLE_ENTITIES:
         simple = F.replace(simple, F.lit(entity), F.lit(char))
     needs_full = F.coalesce(col.rlike(OTHER_REFERENCE), F.lit(False))
-    return F.when(needs_full, _html_unescape_full(F.when(needs_full, col))).otherwise(simple)
+    return F.when(needs_full, decode_references(col)).otherwise(simple)
 
 
 def flatten_newlines(col: Column) -> Column:

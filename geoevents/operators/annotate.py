@@ -61,26 +61,19 @@ def tag_entities(df: DataFrame, keys: list[str], tokens: Column, gazetteer: Data
     A phrase matches where consecutive tokens equal its words exactly.  Each
     token takes the tag of the longest match covering it, then the leftmost,
     then the smallest tag.  Returns keys, ``position``, ``token``, ``tag``.
+
+    Phrases are looked up by their first word, so only tokens that can begin a
+    phrase are compared any further.
     """
-    phrases = phrase_dictionary(gazetteer)
-    # Phrase lengths are as many as the longest phrase has words, a handful.
-    lengths = sorted(r[0] for r in phrases.select("n").distinct().collect())
-    if not lengths:
-        return df.sparkSession.createDataFrame([], df.select(*keys).schema.add("position", "int")
-                                               .add("token", "string").add("tag", "string"))
+    words = F.split("key", " ")
+    phrases = small(phrase_dictionary(gazetteer).select(words.alias("_words"), words[0].alias("_first"), "n", "tag"))
+    longest = phrases.agg(F.max("n")).first()[0] or 1
     base = df.select(*keys, tokens.alias("_tokens"))
-
-    def grams_of(n: int):
-        starts = F.when(F.size("_tokens") >= n, F.sequence(F.lit(1), F.size("_tokens") - n + 1)) \
-                  .otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(
-            i.alias("start"), F.array_join(F.slice("_tokens", i, n), " ").alias("key"), F.lit(n).alias("n")))
-
-    # All n-grams of a row come out of one generator, so the input is read once.
-    grams = base.select(*keys, F.explode(F.flatten(F.array(*[grams_of(n) for n in lengths]))).alias("_g")) \
-                .select(*keys, "_g.start", "_g.key", "_g.n")
-    matches = grams.join(small(phrases), ["key", "n"], "inner")
-    covered = matches.select(*keys, "start", "n", "tag", F.split("key", " ").alias("_words"),
+    starts = F.when(F.size("_tokens") > 0, F.sequence(F.lit(1), F.size("_tokens"))).otherwise(F.array().cast("array<int>"))
+    begun = base.select(*keys, F.inline(F.transform(starts, lambda i: F.struct(
+        i.alias("start"), F.get("_tokens", i - 1).alias("_first"), F.slice("_tokens", i, longest).alias("_ahead")))))
+    matches = begun.join(phrases, "_first").where(F.slice("_ahead", 1, F.col("n")) == F.col("_words"))
+    covered = matches.select(*keys, "start", "n", "tag", "_words",
                              F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_k"))
     ranked = covered.select(*keys, (F.col("start") + F.col("_k")).cast("int").alias("position"),
                             F.struct((-F.col("n")).alias("neg_len"), F.col("start"), F.col("tag"),

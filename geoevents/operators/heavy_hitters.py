@@ -1,73 +1,21 @@
-"""Heavy hitters in one pass with bounded memory (Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters per group while it reads its rows, in
-Arrow batches; the summaries of all tasks are then summed per (group, item).
-A summary undercounts an item by at most (rows seen) / (k + 1), and sums of
-summaries keep that bound over the whole group, so with k = ceil(1 / error)
-every estimate is within ``error * T`` of the true count of a group of T rows.
-Items are reported when the estimate reaches ``(support - error) * T``: all
-items with at least ``support * T`` occurrences appear, and none with fewer
-than ``(support - 2 * error) * T``.
-"""
+"""The most frequent items of each group, from summaries of bounded size."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def _prune(counts: dict, k: int) -> None:
-    if len(counts) <= k:
-        return
-    cut = sorted(counts.values(), reverse=True)[k]
-    for item in [i for i, c in counts.items() if c <= cut]:
-        del counts[item]
-    for item in counts:
-        counts[item] -= cut
-
-
-def _summaries(group_col: str, item_col: str, k: int, schema: StructType):
-    group_type = schema[group_col].dataType
-
-    def run(batches):
-        summaries: dict = {}
-        totals: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            grouped = pdf.groupby([group_col, item_col], dropna=False).size()
-            for (g, item), c in grouped.items():
-                counts = summaries.setdefault(g, {})
-                counts[item] = counts.get(item, 0) + int(c)
-                totals[g] = totals.get(g, 0) + int(c)
-            for counts in summaries.values():
-                _prune(counts, k)
-        rows = []
-        for g, counts in summaries.items():
-            rows.extend((g, item, c, 0) for item, c in counts.items())
-            rows.append((g, None, 0, totals[g]))
-        if rows:
-            yield pd.DataFrame(rows, columns=[group_col, item_col, "count", "rows"])
 
-    out = StructType([StructField(group_col, group_type), StructField(item_col, schema[item_col].dataType),
-                      StructField("count", LongType()), StructField("rows", LongType())])
-    return run, out
 
+def daily_heavy_hitters(df: DataFrame, group_col: str, item_col: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
+    """Items with a share of ``support`` of their group's rows, with their estimated ``count``.
 
-def daily_heavy_hitters(df: DataFrame, group_col: str, item_col: str, support: float = 0.01,
-                        error: float = 0.0025) -> DataFrame:
-    """Items with estimated count >= (support - error) * group rows, per group."""
-    k = math.ceil(1.0 / error)
-    run, schema = _summaries(group_col, item_col, k, df.schema)
-    parts = df.select(group_col, item_col).mapInPandas(run, schema)
-    merged = parts.groupBy(group_col, item_col, (F.col(item_col).isNull() & (F.col("rows") > 0)).alias("_total")) \
-        .agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    totals = merged.where("_total").select(group_col, F.col("rows").alias("_T"))
-    items = merged.where(~F.col("_total") & F.col(item_col).isNotNull()).select(group_col, item_col, "count")
-    return (items.join(totals, group_col)
-            .where(F.col("count") >= (support - error) * F.col("_T"))
-            .select(group_col, item_col, F.col("count").cast("bigint").alias("count")))
+    All of these appear, none with a share below ``support - 2 * error`` does, and
+    counts are off by ``error`` of the group's rows at most.
+    """
+    # A summary of m slots is off by 3.5 / m of what it has seen.
+    most, slots = math.ceil(1 / (support - 2 * error)), math.ceil(3.5 / error)
+    groups = df.groupBy(group_col).agg(F.count("*").alias("_all"), F.expr(f"approx_top_k({item_col}, {most}, {slots})").alias("_top"))
+    return (groups.select(group_col, "_all", F.inline("_top")).where(F.col("count") >= (support - error) * F.col("_all"))
+            .select(group_col, F.col("item").alias(item_col), "count"))

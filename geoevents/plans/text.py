@@ -63,7 +63,7 @@ def hashtag_counts_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_trending_hashtags(spark: SparkSession, base: str, support: float = 0.01,
                              error: float = 0.0025) -> DataFrame:
-    """Each day's heavy-hitter hashtags from bounded-memory summaries."""
+    """Each day's heavy-hitter hashtags from summaries of bounded size."""
     rows = _tags(spark, base).where(F.col("time").isNotNull()).select(F.to_date("time").alias("day"), "tag")
     return daily_heavy_hitters(rows, "day", "tag", support, error).withColumnRenamed("count", "occurrences")
 

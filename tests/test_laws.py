@@ -36,11 +36,14 @@ def test_map_feed_features_carry_their_row(spark, sf0001):
             assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-6)
 
 
+AS_OF = "2024-03-11 00:00:00"
+
+
 def test_age_presets_nest(spark, sf0001):
-    counts = {r["age"]: r["features"] for r in feed.feed_age_counts(spark, sf0001).collect()}
+    counts = {r["age"]: r["features"] for r in feed.feed_age_counts(spark, sf0001, AS_OF).collect()}
     ordered = [counts[a] for a in ["1_min", "10_min", "30_min", "1_hour", "all"]]
     assert ordered == sorted(ordered)
-    assert counts["1_hour"] == feed.map_feed(spark, sf0001, age="1_hour").count()
+    assert counts["1_hour"] == feed.map_feed(spark, sf0001, "1_hour", AS_OF).count()
 
 
 def test_collections_give_back_their_features(spark, sf0001):
@@ -57,8 +60,9 @@ def test_collections_give_back_their_features(spark, sf0001):
         assert ids == sorted(ids, key=lambda x: (x is None, x))
         key = lambda p: json.dumps(p, sort_keys=True)
         assert sorted(map(key, parsed)) == sorted(map(key, by_pred[g["prediction"]]))
-    doc = feed.map_feed_collection(spark, sf0001, age="1_hour").first()
-    assert doc["features"] == feed.map_feed(spark, sf0001, age="1_hour").count()
+    lines = feed.map_feed_collection(spark, sf0001, "1_hour", AS_OF).orderBy("place").collect()
+    document = json.loads("".join(r["line"] for r in lines))
+    assert len(document["features"]) == feed.map_feed(spark, sf0001, "1_hour", AS_OF).count() > 0
 
 
 def test_posts_lines_round_trip_on_the_feed(spark, sf0001, tmp_dir):

@@ -39,3 +39,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     df.write.format("noop").mode("overwrite").save()
     scan = [l for l in df._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in l][0]
     assert "ReadSchema: struct<file_name:string,line:string>" in scan
+
+
+def test_feed_texts_need_no_python(spark, sf0001):
+    plan = executed(text.hashtag_counts_daily(spark, sf0001))
+    assert "EvalPython" not in plan
+
+
+def test_phrases_are_looked_up_by_their_first_word(spark, sf0001):
+    plan = executed(text.extract_entities(spark, sf0001))
+    assert "BroadcastHashJoin [_first" in plan

@@ -1,6 +1,7 @@
 """Text expressions against Python's own implementations on many generated strings."""
 
 import html
+import html.entities
 import random
 
 import regex
@@ -19,6 +20,15 @@ def strings(n=600, seed=7):
     return ["".join(rnd.choice(PIECES) for _ in range(rnd.randint(0, 12))) for _ in range(n)]
 
 
+def test_every_reference_is_decoded(spark):
+    references = [f"&{name}" for name in html.entities.html5] + [f"&{name}x;" for name in ("amp", "notit", "copy", "AMPER", "x", "")]
+    references += [f"&#{n};" for n in [*range(0, 300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFFFE, 0xFFFF, 0x1F600, 0x10FFFF, 0x110000, 10 ** 30]]
+    references += [f"&#x{n:X}" for n in (0x80, 0x9F, 0x1F600, 0x1FFFE, 1 << 90)] + ["&#", "&#x;", "&#x00000000000000000000041;"]
+    df = spark.createDataFrame([(f"a{r} b{r}",) for r in references], "t string")
+    wrong = [(r["t"], r["u"]) for r in df.select("t", T.html_unescape(F.col("t")).alias("u")).collect() if r["u"] != html.unescape(r["t"])]
+    assert not wrong
+
+
 def test_text_functions_match_python(spark):
     values = strings()
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
