@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from geoevents import schemas
 from geoevents.functions.categories import category_name
 from geoevents.functions.messages import integer_field, is_single_object, wrapped_variant
-from geoevents.operators import feed
+from geoevents.operators import feed, incidents
 from geoevents.operators.keyed import latest_by
 from geoevents.operators.regions import assign_regions
 from geoevents.session import run_folder
@@ -150,6 +150,18 @@ def feed_snapshot_changes(spark: SparkSession, base: str, as_of_1, as_of_2, age:
             .select("id", F.when(F.col("in_1") == 1, F.lit("left")).otherwise(F.lit("entered")).alias("change")))
 
 
+def group_incidents(spark: SparkSession, base: str, seconds: int = 600, km: float = 5.0, members: str | None = None) -> DataFrame:
+    """Group events of one category that lie close in time and place into incidents.
+
+    Every event's id and incident_id are written to the folder ``members``.
+    """
+    stored = unique_events(spark, base).dropna(subset=["time", "latitude", "longitude", "prediction"])
+    members = members or run_folder(spark, "incident_members")
+    incidents.incident_members(stored, seconds, km).write.parquet(members)
+    return incidents.incidents(stored, spark.read.parquet(members)).select(
+        "incident_id", "prediction", "events", "first_time", "last_time", "latitude", "longitude", "hashtag")
+
+
 def _event_points(spark: SparkSession, base: str) -> DataFrame:
     return (unique_events(spark, base, timed=True)
             .withColumn("lon", F.col("longitude").cast("double"))

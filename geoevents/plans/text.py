@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -13,7 +13,7 @@ from geoevents.functions import text as T
 from geoevents.operators import annotate as A
 from geoevents.operators import ingest
 from geoevents.operators.heavy_hitters import daily_heavy_hitters
-from geoevents.plans.ingest import FEED_POSTS_SQL
+from geoevents.plans.ingest import DEDUPE_RAW_POSTS_SQL, FEED_POSTS_SQL, dedupe_raw_posts
 from geoevents.session import run_folder
 from geoevents.sources import post_csv, tables
 from geoevents.streaming import jobs
@@ -118,6 +118,43 @@ def entity_mentions_by_day(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.countDistinct("id").alias("posts")))
 
 
+def median(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact median of ``value`` for each key: the mean of the two middle ones of an even number.
+
+    Equal values are counted first, so a key's busiest places take one row each.
+    """
+    counts = rows.groupBy(key, value).agg(F.count("*").alias("n"))
+    seen = F.sum("n").over(Window.partitionBy(key).orderBy(value))
+    total = F.sum("n").over(Window.partitionBy(key))
+    ranked = counts.select(key, value, seen.alias("_last"), (seen - F.col("n")).alias("_before"), total.alias("_all"))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_before") < place) & (place <= F.col("_last")), F.col(value)))
+    return ranked.groupBy(key).agg(((at(F.floor((F.col("_all") + 1) / 2)) + at(F.floor(F.col("_all") / 2) + 1)) / 2).alias(value))
+
+
+def locate_posts_by_mention(spark: SparkSession, base: str) -> DataFrame:
+    """Estimate where unlocated posts belong from the places they name, as learned from located posts.
+
+    A named place lies at the median latitude and longitude of the located posts
+    that name it; of a post's places, the one that most located posts name counts.
+    """
+    posts = dedupe_raw_posts(spark, base).select("id", "text", "latitude", "longitude")
+    tagged = A.entity_tokens(posts, ["id", "latitude", "longitude"], F.col("text"), side_table(spark, base, "gazetteer"))
+    places = A.mentions(tagged, ["id", "latitude", "longitude"]).where("tag = 'LOCATION'").select(
+        "id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"), "mention").distinct()
+    folder = run_folder(spark, "mentions")
+    places.write.parquet(folder)
+    places = spark.read.parquet(folder)
+    unlocated = (F.col("latitude") == 0) & (F.col("longitude") == 0)
+    located = places.where(~unlocated)
+    known = (located.groupBy("mention").agg(F.count("*").alias("evidence"))
+             .join(median(located, "mention", "latitude"), "mention").join(median(located, "mention", "longitude"), "mention"))
+    best = places.where(unlocated).select("id", "mention").join(A.small(known), "mention").groupBy("id").agg(
+        F.min(F.struct((-F.col("evidence")).alias("rank"), "mention", "latitude", "longitude", "evidence")).alias("best"))
+    return best.select("id", "best.mention", "best.latitude", "best.longitude", "best.evidence")
+
+
 # ------------------------------------------------------ archive annotation
 
 def clean_social_text(spark: SparkSession, base: str) -> DataFrame:
@@ -320,11 +357,26 @@ FROM covered GROUP BY seq, id, time, position
 
 EXTRACT_ENTITIES_SQL = f"SELECT seq, position, token, tag FROM ({ENTITY_ROWS_SQL})"
 
+# Runs of neighbouring tokens with one tag, joined.
+MENTION_ROWS_SQL = f"""
+SELECT seq, id, time, tag, string_agg(token, ' ' ORDER BY position) AS mention FROM (
+  SELECT *, position - row_number() OVER (PARTITION BY seq, tag ORDER BY position) AS run
+  FROM ({ENTITY_ROWS_SQL}) WHERE id IS NOT NULL)
+GROUP BY seq, id, time, tag, run
+"""
+
 ENTITY_MENTIONS_BY_DAY_SQL = f"""
-SELECT CAST(time AS DATE) AS day, mention, tag, count(DISTINCT id) AS posts FROM (
-  SELECT seq, id, time, tag, string_agg(token, ' ' ORDER BY position) AS mention FROM (
-    SELECT *, position - row_number() OVER (PARTITION BY seq, tag ORDER BY position) AS run
-    FROM ({ENTITY_ROWS_SQL}) WHERE id IS NOT NULL AND time IS NOT NULL)
-  GROUP BY seq, id, time, tag, run)
-GROUP BY ALL
+SELECT CAST(time AS DATE) AS day, mention, tag, count(DISTINCT id) AS posts
+FROM ({MENTION_ROWS_SQL}) WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+LOCATE_POSTS_BY_MENTION_SQL = f"""
+WITH places AS (
+  SELECT DISTINCT p.id, CAST(p.latitude AS DOUBLE) AS lat, CAST(p.longitude AS DOUBLE) AS lon, m.mention
+  FROM ({MENTION_ROWS_SQL}) m JOIN ({DEDUPE_RAW_POSTS_SQL}) p USING (seq) WHERE m.tag = 'LOCATION'),
+known AS (SELECT mention, median(lat) AS lat, median(lon) AS lon, count(*) AS n
+          FROM places WHERE NOT (lat = 0 AND lon = 0) GROUP BY mention)
+SELECT id, arg_min(mention, (-n, mention)) AS mention, arg_min(k.lat, (-n, mention)) AS latitude,
+       arg_min(k.lon, (-n, mention)) AS longitude, max(n) AS evidence
+FROM places p JOIN known k USING (mention) WHERE p.lat = 0 AND p.lon = 0 GROUP BY id
 """

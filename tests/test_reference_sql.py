@@ -23,7 +23,8 @@ CASES = [
                 "prediction_mix_daily", "detect_events_from_feed", "maintain_event_table"]),
     (archive, ["archive_csv_scan", "load_archive_table"]),
     (text, ["extract_hashtags", "hashtag_counts_daily", "hashtag_cooccurrence", "trending_hashtags_window",
-            "lemmatize_tokens", "extract_entities", "entity_mentions_by_day"]),
+            "lemmatize_tokens", "extract_entities", "entity_mentions_by_day",
+            "locate_posts_by_mention"]),
 ]
 # Arguments of jobs that need or take some, and the parameters of their SQL.
 END = dt.datetime(2024, 3, 11)
