@@ -12,6 +12,9 @@ repeat.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,6 +139,55 @@ def pos_tag(tokens: DataFrame, lexicon: DataFrame, token_col: str = "token") ->
     return joined.withColumn("tag", tag).drop("_lex_token", "_lex_tag")
 
 
+def possible_tags(tokens: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
+    """Each text's tokens in order as ``tokens``: position, token and the ``tags`` that it may have.
+
+    These are HT for hashtags, all tags that the lexicon lists, or one from the
+    token's shape.
+    """
+    listed = small(lexicon.groupBy(F.lower(F.trim("token")).alias("_word")).agg(F.sort_array(F.collect_set("tag")).alias("_listed")))
+    token = F.col("token")
+    tags = (F.when(token.rlike(r"^#[\p{L}\p{Nd}_]+$"), F.array(F.lit("HT")))
+             .otherwise(F.coalesce("_listed", F.array(shape_tag(token)))))
+    joined = tokens.join(listed, F.lower("token") == F.col("_word"), "left")
+    return joined.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("position", "token", tags.alias("tags")))).alias("tokens"))
+
+
+def tag_transitions(texts: DataFrame) -> dict[str, float]:
+    """The log chance of each tag after another, as ``"from to"``, from neighbours that can have one tag only."""
+    pairs = texts.select(F.inline(F.zip_with(F.col("tokens"), F.slice("tokens", F.lit(2), F.greatest(F.size("tokens"), F.lit(1))), lambda a, b: F.struct(
+        a["tags"].alias("first"), b["tags"].alias("second"))))).where((F.size("first") == 1) & (F.size("second") == 1))
+    # At most one row for each two tags.
+    counts = pairs.groupBy(F.col("first")[0].alias("first"), F.col("second")[0].alias("second")).count().collect()
+    total = Counter()
+    for row in counts:
+        total[row["first"]] += row["count"]
+    return {f"{row['first']} {row['second']}": math.log(row["count"] / (total[row["first"]] + 1)) for row in counts}
+
+
+def likeliest_tags(texts: DataFrame, transitions: dict[str, float]) -> DataFrame:
+    """Replace each token's possible tags by the one of the likeliest sequence over its text.
+
+    A hidden Markov model in which a token says no more than which tags it may
+    have; sequences are extended token by token, keeping the best for each tag.
+    """
+    chances = F.map_from_arrays(F.lit(list(transitions)).cast("array<string>"), F.lit(list(transitions.values())).cast("array<double>"))
+    unseen = F.lit(min(transitions.values(), default=0.0) - 1)
+
+    def extend(best: Column, token: Column) -> Column:
+        def step(path: Column, tag: Column) -> Column:
+            chance = F.coalesce(F.try_element_at(chances, F.concat_ws(" ", F.element_at(path["tags"], -1), tag)), unseen)
+            # Where there is no choice, chances are the same for all and need no look-up.
+            free = (F.size(token["tags"]) == 1) & (F.size(best) == 1) | (F.size(path["tags"]) == 0)
+            return F.struct((path["chance"] + F.when(free, 0.0).otherwise(chance)).alias("chance"), F.concat(path["tags"], F.array(tag)).alias("tags"))
+        return F.transform(token["tags"], lambda tag: F.array_max(F.transform(best, lambda path: step(path, tag))))
+
+    start = F.array(F.struct(F.lit(0.0).alias("chance"), F.array().cast("array<string>").alias("tags")))
+    found = F.array_max(F.aggregate("tokens", start, extend))["tags"]
+    return texts.withColumn("tokens", F.zip_with("tokens", found, lambda token, tag: F.struct(
+        token["position"].alias("position"), token["token"].alias("token"), tag.alias("tag"))))
+
+
 def is_term_tag(tag: Column) -> Column:
     """Nouns, verbs and adjectives."""
     return tag.startswith("NN") | tag.startswith("VB") | tag.startswith("JJ")

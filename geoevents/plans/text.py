@@ -174,8 +174,12 @@ def social_tokenize(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pos_tag(spark: SparkSession, base: str) -> DataFrame:
-    """One part-of-speech tag per token of each archived post."""
-    return A.pos_tag(_social_tokens(spark, base), side_table(spark, base, "lexicon"))
+    """One part-of-speech tag per token of each archived post; context decides where the lexicon lists several."""
+    keys = ARCHIVE_KEY + ["tweet_id"]
+    folder = run_folder(spark, "possible_tags")
+    A.possible_tags(_social_tokens(spark, base), keys, side_table(spark, base, "lexicon")).write.parquet(folder)
+    posts = spark.read.parquet(folder)
+    return A.likeliest_tags(posts, A.tag_transitions(posts)).select(*keys, F.inline("tokens"))
 
 
 def extract_terms(spark: SparkSession, base: str) -> DataFrame:

@@ -95,3 +95,15 @@ def test_inline_and_joined_annotation_agree(spark, sf0001):
                                      *dicts)
     cols = text.ARCHIVE_KEY + ["hashtags", "terms", "entities"]
     assert sorted(inline.select(*cols).collect()) == sorted(joined.select(*cols).collect())
+
+
+def test_context_chooses_between_listed_tags(spark):
+    lexicon = spark.createDataFrame([("the", "DT"), ("a", "DT"), ("we", "PRP"), ("they", "PRP"), ("house", "NN"), ("road", "NN"), ("see", "VBP"),
+                                     ("close", "VBP"), ("flood", "NN"), ("flood", "VBP"), ("streets", "NNS")], "token string, tag string")
+    texts = ["the house", "a road", "we see the road", "they close a house", "the flood", "they flood the streets", "Flood", ""]
+    rows = [(k, position, token) for k, text in enumerate(texts) for position, token in enumerate(text.split(), 1)]
+    tagged = A.possible_tags(spark.createDataFrame(rows, "k int, position int, token string"), ["k"], lexicon)
+    found = {r["k"]: [(t["token"], t["tag"]) for t in r["tokens"]] for r in A.likeliest_tags(tagged, A.tag_transitions(tagged)).collect()}
+    assert found[4] == [("the", "DT"), ("flood", "NN")]
+    assert found[5] == [("they", "PRP"), ("flood", "VBP"), ("the", "DT"), ("streets", "NNS")]
+    assert [len(found[k]) for k in range(7)] == [2, 2, 4, 4, 2, 4, 1]
