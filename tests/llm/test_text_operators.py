@@ -1,6 +1,7 @@
 """Operators on whole texts against plain Python, with nulls, empty texts, repeats, ties and clashing columns."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -297,3 +298,19 @@ def test_all_parts_of_an_article_are_kept(region, part):
     f'<section class="user-comments"><article class="comment">{LONG}</article></section>', f'<article class="comment-body">{LONG}</article>'])
 def test_reader_comments_never_win(comments):
     assert extraction.main_text(f"<article><h1>News</h1><p>Short, but the article.</p></article>{comments}") == "News\nShort, but the article."
+
+
+def test_language_model_counts_rare_words_once_a_row(spark, monkeypatch):
+    """Against plain counts, with words that are looked up by a join and repeated rows."""
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 4)
+    texts = ["a a a b c", "a b", "d", None, "a zz D b", "a zz D b"]
+    documents = spark.createDataFrame([(min(i, 4), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    training = [w.lower() for t in texts[:4] for w in [*(t or "").split(), "<end>"]]
+    counts = {w: training.count(w) for w in training}
+    found = language_model.score_texts(documents, documents.where("doc_id < 4")).collect()
+    expected = []
+    for i, t in enumerate(texts):
+        words = [w.lower() for w in [*(t or "").split(), "<end>"]]
+        score = sum(math.log10((counts.get(w, 0) + 1) / (len(training) + len(counts) + 1)) for w in words)
+        expected.append((min(i, 4), len(words), sum(w in counts for w in words), round(score, 9)))
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9)) for r in found) == sorted(expected)
