@@ -8,11 +8,13 @@ to encode, with the same ids.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -41,8 +43,9 @@ def latin(pattern: str) -> re.Pattern:
 class TextEncoder(dict):
     """Maps each word to its ids as little-endian 32-bit integers; encode() takes whole texts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         super().__init__()
+        self.kept_words = kept_words
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         with open(path) as file:
@@ -94,7 +97,7 @@ class TextEncoder(dict):
         ids = self.older.get(word)
         if ids is None:
             ids = b"".join([self.part(part) for part in self.split(word)])
-        if len(self) >= KEPT_WORDS:
+        if len(self) >= self.kept_words:
             self.older = dict(self)
             self.clear()
         self[word] = ids
@@ -104,7 +107,7 @@ class TextEncoder(dict):
         if (ids := self.parts.get(part)) is None:
             if (ids := self.older_parts.get(part)) is None:
                 ids = b"".join([self.ids[token.id] for token in self.model.tokenize(part)])
-            if len(self.parts) >= KEPT_WORDS:
+            if len(self.parts) >= self.kept_words:
                 self.older_parts, self.parts = self.parts, {}
             self.parts[part] = ids
         return ids
@@ -127,13 +130,20 @@ class TextEncoder(dict):
 _encoders: dict[str, TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, loaded once per Python process."""
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> TextEncoder:
+    """The encoder of a tokenizer file, loaded once per Python process; each 100,000 kept words take about 35 MB."""
     if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
+        _encoders[path] = TextEncoder(path, kept_words)
     return _encoders[path]
 
 
+def forget_encoders() -> None:
+    """Return the memory of this process's encoders, and what Arrow keeps for reuse; the next use loads them again."""
+    _encoders.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in the folder, by default that of the setting TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from geoevents.llm.encoding import ID, encoder, tokenizer_file
+from geoevents.llm.encoding import ID, KEPT_WORDS, encoder, forget_encoders, tokenizer_file
 from geoevents.llm.storage import identified, written
 from geoevents.sources.tables import read_lines_table
 
@@ -76,10 +76,10 @@ def places(patterns: list[tuple[int, tuple[int, ...]]]) -> np.ndarray:
     return np.array(sorted(out), np.int64).reshape(-1, 4)
 
 
-def cut(path: str, end_id: int, room: int) -> Callable:
+def cut(path: str, end_id: int, room: int, keep_encoder: bool) -> Callable:
     """Documents to their pieces; rank counts the pieces of one length within the task, named by part, and piece all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder(path).encode, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encode, end, part = encoder(path, KEPT_WORDS if keep_encoder else KEPT_WORDS // 4).encode, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         seen, number = [0] * (room + 1), 0
         for batch in batches:
             for rows in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
@@ -95,18 +95,24 @@ def cut(path: str, end_id: int, room: int) -> Callable:
                         number += 1
                 yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in zip(*out)), pa.array(ids_of, pa.binary())],
                                                  [*PIECE, "part", "rank", "ids"])
+        if not keep_encoder:
+            forget_encoders()
     return run
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, room: int = SEQUENCE_TOKENS) -> tuple[DataFrame, DataFrame]:
+def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, room: int = SEQUENCE_TOKENS,
+                   keep_encoder: bool = True) -> tuple[DataFrame, DataFrame]:
     """Where every piece of every document goes, and the pieces' ids (16-bit, little-endian) by piece_id.
 
     A document's tokens are its text's ids and end_id, so a null or empty text
     has one.  Repeated rows are packed as often as they occur; rows without a
     doc_id are left out.  Sequences are numbered from 0 and filled without gaps.
+    keep_encoder leaves the encoder with its words in the workers for the next task,
+    which saves time and costs about 150 MB each; other steps of a job may need that
+    memory.
     """
     columns = ", ".join(f"{name} long" for name in (*PIECE, "part", "rank"))
-    pieces = written(identified(documents, "doc_id", "text").mapInArrow(cut(tokenizer, end_id, room), f"{columns}, ids binary"), "pieces", "zstd")
+    pieces = written(identified(documents, "doc_id", "text").mapInArrow(cut(tokenizer, end_id, room, keep_encoder), f"{columns}, ids binary"), "pieces", "zstd")
     counts = written(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -134,9 +140,9 @@ def packed_sequences(plan: DataFrame, pieces: DataFrame) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"))
 
 
-def pack_with_end_ids(documents: DataFrame) -> DataFrame:
+def pack_with_end_ids(documents: DataFrame, keep_encoder: bool = True) -> DataFrame:
     """The documents' places in sequences of 1,024 tokens, with the checksum of each piece's 32-bit ids."""
-    return pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), 0)[0].drop("piece_id")
+    return pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), 0, keep_encoder=keep_encoder)[0].drop("piece_id")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
