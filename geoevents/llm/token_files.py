@@ -29,6 +29,7 @@ SCALE_BITS = 18
 LOWEST = 1 << 31
 LANES = 4096
 BLOCK_IDS = 1 << 20
+KEPT_WORDS = 1_000_000
 WORD_MASK = np.uint64(0xFFFFFFFF)
 SCALE, WORD = np.uint64(SCALE_BITS), np.uint64(32)
 
@@ -84,7 +85,7 @@ def expand(block: bytes, count: int, frequency: np.ndarray, id_at: np.ndarray) -
 def tokenize(path: str, end_id: int) -> Callable:
     """Documents to their ids with the end id, as bytes; part is the task's place in the order of doc_ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder(path).encode, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encode, end, part = encoder(path, KEPT_WORDS).encode, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         for batch in batches:
             for rows in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
                 ids = [np.frombuffer(encode(text) + end, ID).astype("<u2").tobytes() for text in rows["text"].to_pylist()]
@@ -191,14 +192,15 @@ def read_files(table: str) -> Callable:
 
 
 def with_starts(listing: DataFrame) -> DataFrame:
-    """The listed files in order, each with the number of ids in all files before it."""
+    """The listed files, each with the number of ids in all files before it, dealt over twice as many tasks as there are cores."""
     before = Window.orderBy("part", "first").rowsBetween(Window.unboundedPreceding, -1)
-    return listing.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
+    started = listing.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
+    return started.repartition(2 * listing.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def read_token_files(listing: DataFrame, table: str) -> DataFrame:
     """Every document of the files: doc_id, start (ids before it) and its ids as little-endian 32-bit integers."""
-    return with_starts(listing).repartition("path").mapInArrow(read_files(table), "doc_id long, start long, ids binary")
+    return with_starts(listing).mapInArrow(read_files(table), "doc_id long, start long, ids binary")
 
 
 def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -211,4 +213,4 @@ def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], pa.array([len(x) // 4 for x in ids], pa.int64()),
                                               pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return with_starts(listing).repartition("path").mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return with_starts(listing).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
