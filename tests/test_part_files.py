@@ -26,6 +26,7 @@ TABLES = {
 # Query, a column of its result and that column's values.
 RESULTS = [
     (feed.dedupe_event_store, "id", [1, 2]),
+    (ingest.ingest_feed, "seq", [1, 2, 3]),
 ]
 
 
