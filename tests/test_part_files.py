@@ -28,6 +28,7 @@ RESULTS = [
     (feed.dedupe_event_store, "id", [1, 2]),
     (ingest.ingest_feed, "seq", [1, 2, 3]),
     (classify.maintain_event_table, "id", [1, 2]),
+    (ingest.quarantine_raw_messages, "seq", [3]),
 ]
 
 
