@@ -29,6 +29,7 @@ RESULTS = [
     (ingest.ingest_feed, "seq", [1, 2, 3]),
     (classify.maintain_event_table, "id", [1, 2]),
     (ingest.quarantine_raw_messages, "seq", [3]),
+    (classify.preview_event_stream, "id", [1, 2]),
 ]
 
 
