@@ -30,6 +30,7 @@ RESULTS = [
     (classify.maintain_event_table, "id", [1, 2]),
     (ingest.quarantine_raw_messages, "seq", [3]),
     (classify.preview_event_stream, "id", [1, 2]),
+    (classify.stream_category_counts_hourly, "events", [2]),
 ]
 
 
