@@ -31,6 +31,7 @@ RESULTS = [
     (ingest.quarantine_raw_messages, "seq", [3]),
     (classify.preview_event_stream, "id", [1, 2]),
     (classify.stream_category_counts_hourly, "events", [2]),
+    (text.stream_annotations, "id", [1, 2]),
 ]
 
 
