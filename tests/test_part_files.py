@@ -32,6 +32,7 @@ RESULTS = [
     (classify.preview_event_stream, "id", [1, 2]),
     (classify.stream_category_counts_hourly, "events", [2]),
     (text.stream_annotations, "id", [1, 2]),
+    (ingest.stream_dedup_posts, "id", [1, 2]),
 ]
 
 
