@@ -33,6 +33,7 @@ RESULTS = [
     (classify.stream_category_counts_hourly, "events", [2]),
     (text.stream_annotations, "id", [1, 2]),
     (ingest.stream_dedup_posts, "id", [1, 2]),
+    (regions.stream_region_window_counts, "posts", [2]),
 ]
 
 
