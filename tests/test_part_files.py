@@ -34,6 +34,7 @@ RESULTS = [
     (text.stream_annotations, "id", [1, 2]),
     (ingest.stream_dedup_posts, "id", [1, 2]),
     (regions.stream_region_window_counts, "posts", [2]),
+    (text.trending_hashtags_window, "posts", [2] * 6),
 ]
 
 
