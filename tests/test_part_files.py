@@ -35,6 +35,7 @@ RESULTS = [
     (ingest.stream_dedup_posts, "id", [1, 2]),
     (regions.stream_region_window_counts, "posts", [2]),
     (text.trending_hashtags_window, "posts", [2] * 6),
+    (ingest.upsert_posts_table, "id", [1, 2]),
 ]
 
 
