@@ -25,6 +25,20 @@ def cube(km: float) -> list[Column]:
     return [F.floor(axis * EARTH_KM / km).alias(name) for axis, name in zip(axes, ("x", "y", "z"))]
 
 
+def spot_links(spots: DataFrame, length: int, km: float) -> DataFrame:
+    """Pairs (a, b) of spots of one prediction that are ``km`` apart at most and have events within ``length`` microseconds."""
+    steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    near = (spots.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps)).withColumn("dz", F.explode(steps))
+            .withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+            .select("prediction", (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"), (F.col("z") + F.col("dz")).alias("z"),
+                    (F.col("slot") + F.col("later")).alias("slot"), "later", F.col("spot").alias("a"), F.col("last").alias("a_last"),
+                    F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")))
+    # The copies of each spot look as small as the spots to the optimizer, which would send them all through the driver.
+    pairs = near.join(spots.hint("merge"), ["prediction", "x", "y", "z", "slot"]).where(
+        ((F.col("later") == 1) & (F.col("first") - F.col("a_last") <= length)) | ((F.col("later") == 0) & (F.col("a") < F.col("spot"))))
+    return pairs.where(distance_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= km).select("a", F.col("spot").alias("b"))
+
+
 def incident_members(events: DataFrame, seconds: int = 600, km: float = 5.0) -> DataFrame:
     """(id, incident_id) of every event with a time, point and prediction.
 
@@ -40,16 +54,7 @@ def incident_members(events: DataFrame, seconds: int = 600, km: float = 5.0) ->
     # Events at one point within one slot are always linked, so a busy place is one row a slot.
     spots = placed.groupBy(*place).agg(F.min("id").alias("spot"), F.min("time").alias("first"), F.max("time").alias("last"))
     spots = spots.select("*", *cube(km))
-    steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    near = (spots.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps)).withColumn("dz", F.explode(steps))
-            .withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
-            .select("prediction", (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"), (F.col("z") + F.col("dz")).alias("z"),
-                    (F.col("slot") + F.col("later")).alias("slot"), "later", F.col("spot").alias("a"), F.col("last").alias("a_last"),
-                    F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon")))
-    pairs = near.join(spots, ["prediction", "x", "y", "z", "slot"]).where(
-        ((F.col("later") == 1) & (F.col("first") - F.col("a_last") <= length)) | ((F.col("later") == 0) & (F.col("a") < F.col("spot"))))
-    links = pairs.where(distance_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= km).select("a", F.col("spot").alias("b"))
-    roots = smallest_of_component(links).withColumnRenamed("node", "spot")
+    roots = smallest_of_component(spot_links(spots, length, km)).withColumnRenamed("node", "spot")
     named = spots.select(*place, "spot").join(roots, "spot", "left").select(*place, F.coalesce("root", "spot").alias("incident_id"))
     return placed.join(named, place).select("id", "incident_id")
 

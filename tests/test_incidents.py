@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoevents.operators.components import smallest_of_component
+from geoevents.operators.incidents import spot_links
 from geoevents.plans import feed
 
 
@@ -74,3 +75,11 @@ def test_incident_at_the_date_line_with_its_hashtag(spark):
     members = incidents.incident_members(events)
     assert {r.id: r.incident_id for r in members.collect()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 4}
     assert {r.incident_id: (r.events, r.hashtag) for r in incidents.incidents(events, members).collect()} == {0: (1, None), 1: (3, "#flood"), 4: (1, None)}
+
+
+def test_neighbouring_places_are_not_sent_through_the_driver(spark):
+    spots = spark.createDataFrame([(7.0, 0, 40.7, -73.9, n, 0, 0, 1, 2, 3) for n in (1, 2)],
+                                  "prediction double, slot long, lat double, lon double, spot long, first long, last long, x long, y long, z long")
+    links = spot_links(spots, 600_000_000, 5.0)
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
