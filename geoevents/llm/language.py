@@ -73,9 +73,30 @@ def subwords(piece: Texts) -> np.ndarray:
     return out.reshape(len(piece), FEATURES)
 
 
-def shares(texts: list[str]) -> np.ndarray:
-    counted = np.concatenate([subwords(piece) for piece in pieces(pa.array(texts, pa.string()), 1 << 18, 256)])
-    return (counted / np.maximum(counted.sum(1, keepdims=True), 1)).astype(np.float32)
+@dataclass(frozen=True)
+class Shares:
+    """Each text's shares of its subwords, without those that it lacks, so that many texts take little memory."""
+
+    subword: list[np.ndarray]
+    share: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Shares:
+        out = cls([], [])
+        for piece in pieces(pa.array(texts, pa.string()), 1 << 18, 64):
+            counted = subwords(piece)
+            for row, total in zip(counted, np.maximum(counted.sum(1), 1)):
+                found = np.flatnonzero(row)
+                out.subword.append(found.astype(np.uint16))
+                out.share.append((row[found] / total).astype(np.float32).astype(np.float16))
+        return out
+
+    def rows(self, some: np.ndarray, kind: type = np.float32) -> np.ndarray:
+        """The chosen texts' shares with a column for every subword."""
+        out = np.zeros((len(some), FEATURES), kind)
+        for row, n in zip(out, some):
+            row[self.subword[n]] = self.share[n]
+        return out
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -107,11 +128,11 @@ def fit(texts: list[str], labels: list[str], training: Training) -> Model:
     embedding = rng.normal(0, 0.1, (FEATURES, training.dimensions)).astype(np.float32)
     output, bias = np.zeros((training.dimensions, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     learned = np.flatnonzero(~test) if (~test).any() else np.arange(len(examples))
-    seen = np.concatenate([shares(examples[k:k + 2000]).astype(np.float16) for k in range(0, len(examples), 2000)])
+    seen = Shares.of(examples)
     for epoch in range(training.epochs):
         rate = training.rate * (1 - epoch / training.epochs)
         for some in np.array_split(rng.permutation(learned), -(-len(learned) // training.batch)):
-            x = seen[some].astype(np.float32)
+            x = seen.rows(some)
             hidden = x @ embedding
             error = softmax(hidden @ output + bias)
             error[np.arange(len(some)), wanted[some]] -= 1
@@ -122,7 +143,8 @@ def fit(texts: list[str], labels: list[str], training: Training) -> Model:
             embedding -= rate * step
     scores = (embedding @ output).astype(np.float64)
     checked = np.flatnonzero(test) if test.any() else learned
-    logits, right = seen[checked].astype(np.float64) @ scores + bias, wanted[checked]
+    logits = np.concatenate([seen.rows(checked[k:k + 256], np.float64) @ scores for k in range(0, len(checked), 256)]) + bias
+    right = wanted[checked]
     loss = {t: -np.log(softmax(logits / t)[np.arange(len(right)), right] + 1e-12).mean() for t in 2.0 ** np.arange(-4, 5, 0.5)}
     temperature = min(loss, key=loss.get)
     best = softmax(logits / temperature)
