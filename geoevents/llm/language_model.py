@@ -1,51 +1,55 @@
 """Scores texts by prediction by partial matching, learned from a whole corpus.
 
-The model is a trie of byte contexts, up to ORDER bytes deep, with counts of the
-byte that follows.  A byte seen after a context has its share of the count; the
-rest, estimated from the number of different bytes seen there, goes to the next
-shorter context, which leaves out the bytes that the longer one has already seen.
-Contexts are kept if they make up at least one in CONTEXTS of the corpus, so there
-are at most CONTEXTS per order at any corpus size, and the model can be sent to
-every task.
-
-A unigram model of whole words is scored beside it for comparison.  Its common
-words, at most COMMON_WORDS, are sent to every task too; the others are looked up
-by a join, in which no word is frequent.
+The model holds all byte contexts of the corpus, up to ORDER bytes long, with
+counts of the byte that follows.  A byte seen after a context has its share of the
+count; the rest, estimated from the number of different bytes seen there, goes to
+the next shorter context, which leaves out the bytes that the longer one has
+already seen.
+
+A byte's chance thus depends on the run of bytes that it ends, ORDER + 1 long.  The
+chances of common runs, at most COMMON_RUNS, are sent to every task; the others are
+looked up by a join, in which no run of the corpus is frequent.
+
+A unigram model of whole words is scored beside it for comparison, with at most
+COMMON_WORDS sent to every task and the others joined in the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from geoevents.llm.storage import identified, written
 from geoevents.llm.text_batches import Texts, pieces
 from geoevents.sources.tables import read_lines_table
 
 ORDER = 5
-CONTEXTS = 1 << 16
+COMMON_RUNS = 1 << 21
 COMMON_WORDS = 1 << 21
 # Stands before and after every text; no byte of UTF-8.
 EDGE = 255
 END_WORD = np.uint64(0x9D8AE5C1F04B7263)
 
 
-def edged(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes with ORDER edges before each and one after the last, and the positions to predict."""
-    out = np.full(len(piece.data) + ORDER * len(piece) + 1, EDGE, np.uint8)
+def byte_runs(piece: Texts) -> np.ndarray:
+    """Each byte and each text's end, in order, as a key of it and the ORDER bytes before it."""
+    data = np.full(len(piece.data) + ORDER * len(piece) + 1, EDGE, np.uint8)
     row = np.repeat(np.arange(1, len(piece) + 1), np.diff(piece.offsets))
-    out[np.arange(len(piece.data)) + ORDER * row] = piece.data
-    ends = piece.offsets[1:] + ORDER * np.arange(1, len(piece) + 1)
-    wanted = np.ones(len(out), bool)
-    for k in range(ORDER):
-        wanted[ends - np.diff(piece.offsets) - 1 - k] = False
-    wanted[ends] = True
-    return out, wanted
+    data[np.arange(len(piece.data)) + ORDER * row] = piece.data
+    keys = np.zeros(len(data) - ORDER, np.int64)
+    for k in range(ORDER + 1):
+        keys = keys << 8 | data[k:len(data) - ORDER + k]
+    # Of the edges between two texts, only the first is predicted, as the end of the text before.
+    wanted = np.ones(len(keys), bool)
+    between = piece.offsets[1:-1] + ORDER * np.arange(1, len(piece))
+    for k in range(1, ORDER):
+        wanted[between + k - ORDER] = False
+    return keys[wanted]
 
 
 def words_with_ends(piece: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +82,7 @@ def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch["text"]):
             words.add(words_with_ends(piece)[1])
-            data, wanted = edged(piece)
-            key = np.zeros(len(data) - ORDER, np.uint64)
-            for k in range(ORDER + 1):
-                key = key << np.uint64(8) | data[k:len(data) - ORDER + k]
-            runs.add(key[wanted[ORDER:]])
+            runs.add(byte_runs(piece).view(np.uint64))
     for is_word, tally in ((True, words), (False, runs)):
         tally.merge()
         for k in range(0, len(tally.keys), 100_000):
@@ -91,98 +91,93 @@ def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["is_word", "key", "n"])
 
 
-@dataclass(frozen=True)
-class ByteModel:
-    """The trie, with a column per byte that the corpus has and a last one for each of the others.
+def followers(runs: DataFrame) -> DataFrame:
+    """Counts of the bytes after every context of 0 to ORDER bytes, from counts of runs.
 
-    child is the context that a byte extends each context to (the last row:
-    none); chance the log10 probability of the byte after it.
+    key is the context with the byte, kinds the number of different bytes after
+    the context, and whole the context's count with kinds added.
     """
+    endings = F.array(*(F.struct(F.lit(k).alias("length"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")) for k in range(ORDER + 1)))
+    context = Window.partitionBy("length", "context")
+    return (runs.select(F.explode(endings).alias("run"), "n").groupBy("run.length", "run.key").agg(F.sum("n").alias("n"))
+            .withColumn("context", F.expr("shiftright(key, 8)"))
+            .withColumn("kinds", F.count("*").over(context)).withColumn("whole", F.sum("n").over(context) + F.col("kinds")))
+
+
+def context_shares(seen: DataFrame) -> DataFrame:
+    """Per context, the log10 factor from the next shorter context's chance of a byte that it hasn't seen to its own."""
+    below = seen.select((F.col("length") + 1).alias("length"), F.col("key").alias("ending"), F.col("n").alias("n_below"), F.col("whole").alias("whole_below"))
+    sums = (seen.withColumn("ending", F.expr("key & (shiftleft(1L, 8 * length) - 1)")).join(below, ["length", "ending"], "left")
+            .groupBy("length", "context").agg(*(F.max(name).alias(name) for name in ("kinds", "whole", "whole_below")), F.sum("n_below").alias("n_below")))
+    # Without any context, all 256 bytes are equally likely.
+    left = F.coalesce(F.col("whole_below") / (F.col("whole_below") - F.col("n_below")), 1 / F.greatest(256 - F.col("kinds"), F.lit(1)))
+    return sums.select("length", "context", F.log10(F.col("kinds") / F.col("whole") * left).alias("share"))
+
+
+def unseen_chances(keys: DataFrame, seen: DataFrame) -> DataFrame:
+    """The log10 chances of runs that the corpus doesn't have, from the shorter runs and contexts that it has."""
+    run, context = range(ORDER + 1), range(ORDER + 1, 2 * ORDER + 2)
+    parts = [F.struct(F.lit(run[k]).alias("part"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("value")) for k in range(ORDER + 1)]
+    parts += [F.struct(F.lit(context[k]).alias("part"), F.expr("shiftright(key, 8)").bitwiseAND((1 << 8 * k) - 1).alias("value")) for k in range(ORDER + 1)]
+    asked = keys.select("key", F.inline(F.array(*parts)))
+    shares = seen.select(F.col("length").alias("part"), F.col("key").alias("value"), F.log10(F.col("n") / F.col("whole")).alias("share")).union(
+        context_shares(seen).select(F.col("length") + ORDER + 1, "context", "share"))
+    # Many runs share their last bytes, of which there are few: at most 2 * (256 + 65,536) rows.
+    short = F.col("part").isin(run[0], run[1], context[0], context[1])
+    found = (asked.where(short).join(F.broadcast(shares.where(short)), ["part", "value"], "left")
+             .union(asked.where(~short).join(shares.where(~short), ["part", "value"])))
+    found = found.groupBy("key").agg(*(F.max(F.when(F.col("part") == k, F.col("share"))).alias(f"share_{k}") for k in (*run, *context)))
+    chance = F.lit(0.0)
+    for k in range(ORDER + 1):
+        none = -math.log10(256) if k == 0 else 0.0
+        chance = F.coalesce(f"share_{run[k]}", F.coalesce(f"share_{context[k]}", F.lit(none)) + chance)
+    return found.select("key", chance.alias("chance"))
 
-    column: np.ndarray
-    child: np.ndarray
-    chance: np.ndarray
 
+def score(words: tuple[np.ndarray, np.ndarray], runs: tuple[np.ndarray, np.ndarray]) -> Callable:
+    """Documents to their scores by common words' counts and common runs' chances, both with sorted keys.
+
+    row numbers the documents; other_words and other_runs hold what isn't common.
+    """
+    def looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, and whether it has one."""
+        if not len(known):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        distinct, back = np.unique(keys, return_inverse=True)
+        place = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+        has = known[place] == distinct
+        return np.where(has, values[place], 0)[back], has[back]
+
+    def others(row: np.ndarray, keys: np.ndarray, size: int) -> pa.ListArray:
+        order = np.argsort(row, kind="stable")
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[order], np.arange(size + 1)).astype(np.int32)), pa.array(keys[order].view(np.int64)))
 
-def byte_model(order: np.ndarray, key: np.ndarray, number: np.ndarray) -> ByteModel:
-    """Builds the trie from counts of (context, byte) keys of each order; the last 8 bits of a key are the byte."""
-    nodes, shares, firsts, total = [], [], [], 0
-    known = np.unique(key & 255)
-    column = np.full(256, len(known), np.int32)
-    column[known] = np.arange(len(known))
-    kinds_in = np.append(np.ones(len(known)), 256 - len(known))
-    for k in range(ORDER + 1):
-        here = order == k
-        context, place = np.unique(key[here] >> 8, return_inverse=True)
-        if not len(context) and k == 0:
-            context = np.zeros(1, np.int64)
-        counts = np.zeros((len(context), len(known) + 1))
-        counts[place, column[key[here] & 255]] = number[here]
-        if k:
-            shorter = context & ((1 << 8 * (k - 1)) - 1)
-            lower = shares[-1][np.searchsorted(nodes[-1], shorter)]
-        else:
-            lower = np.full(counts.shape, 1 / 256)
-        seen = counts > 0
-        kinds = seen.sum(1, keepdims=True)
-        rest = np.where(seen, 0, lower)
-        left = (rest * kinds_in).sum(1, keepdims=True)
-        whole = counts.sum(1, keepdims=True) + np.where(left > 0, kinds, 0)
-        escape = np.where(kinds == 0, 1, kinds / np.maximum(whole, 1))
-        shares.append(np.where(seen, counts / np.maximum(whole, 1), escape * rest / np.where(left > 0, left, 1)))
-        nodes.append(context)
-        firsts.append(total)
-        total += len(context)
-    child = np.full((total + 1, len(known) + 1), total, np.int32)
-    for k in range(1, ORDER + 1):
-        above = np.searchsorted(nodes[k - 1], nodes[k] >> 8)
-        child[firsts[k - 1] + above, column[nodes[k] & 255]] = firsts[k] + np.arange(len(nodes[k]))
-    return ByteModel(column, child, np.log10(np.maximum(np.concatenate(shares), 1e-30)).astype(np.float32))
-
-
-def log_chances(piece: Texts, model: ByteModel) -> np.ndarray:
-    """The log10 probability of each text with its end."""
-    data, wanted = edged(piece)
-    data = model.column[data]
-    none = len(model.child) - 1
-    context = np.zeros(len(data), np.int32)
-    longest = context.copy()
-    for _ in range(ORDER):
-        longer = np.full(len(data), none, np.int32)
-        longer[1:] = model.child[context[:-1], data[:-1]]
-        longest = np.where(longer == none, longest, longer)
-        context = longer
-    found = np.where(wanted, model.chance[longest, data], 0).astype(np.float64)
-    ends = piece.offsets[1:] + ORDER * np.arange(1, len(piece) + 1)
-    return np.diff(np.concatenate([[0.0], np.cumsum(found)[ends]]))
-
-
-def score(model: ByteModel, common: np.ndarray, numbers: np.ndarray) -> Callable:
-    """Documents to their scores; row numbers them, and other_words holds the words that aren't common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        maybe = np.zeros(1 << 24, bool)
-        maybe[common >> np.uint64(40)] = True
         for batch in batches:
             for piece in pieces(batch["text"]):
-                row, words = words_with_ends(piece)
-                number = np.zeros(len(words), np.int64)
-                likely = np.flatnonzero(maybe[words >> np.uint64(40)])
-                if len(likely):
-                    place = np.minimum(np.searchsorted(common, words[likely]), len(common) - 1)
-                    number[likely] = np.where(common[place] == words[likely], numbers[place], 0)
-                other = np.flatnonzero(number == 0)
-                other = other[np.argsort(row[other], kind="stable")]
-                offsets = np.searchsorted(row[other], np.arange(len(piece) + 1)).astype(np.int32)
-                numbers_of_rows, first = np.arange(first, first + len(piece)), first + len(piece)
+                size = len(piece)
+                row, keys = words_with_ends(piece)
+                number, known = looked_up(keys, *words)
+                run_row, run_keys = np.repeat(np.arange(size), np.diff(piece.offsets) + 1), byte_runs(piece)
+                chance, seen = looked_up(run_keys, *runs)
+                numbers_of_rows, first = np.arange(first, first + size), first + size
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(numbers_of_rows), batch["doc_id"].slice(piece.first_row, len(piece)), pa.array(np.bincount(row, minlength=len(piece))),
-                    pa.array(np.bincount(row[number > 0], minlength=len(piece))), pa.array(np.bincount(row, np.log10(number + 1), len(piece))),
-                    pa.array(log_chances(piece, model)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[other].view(np.int64)))],
-                    ["row", "doc_id", "n_tokens", "n_known", "common_score", "score", "other_words"])
+                    pa.array(numbers_of_rows), batch["doc_id"].slice(piece.first_row, size), pa.array(np.bincount(row, minlength=size)),
+                    pa.array(np.bincount(row[known], minlength=size)), pa.array(np.bincount(row, np.log10(number + 1), size)),
+                    pa.array(np.bincount(run_row, chance, size)), others(row[~known], keys[~known], size), others(run_row[~seen], run_keys[~seen], size)],
+                    ["row", "doc_id", "n_tokens", "n_known", "common_score", "run_score", "other_words", "other_runs"])
     return run
 
 
+def sorted_columns(rows: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of a bounded table, in order of the first as the given kind of integer."""
+    table = rows.toArrow()
+    keys, values = table[0].to_numpy().view(kind), table[1].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Scores every document by models of the training texts.
 
@@ -196,27 +191,26 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                      .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
     words, runs = counts.where("is_word").select("key", "n"), counts.where("NOT is_word").select("key", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= tokens / COMMON_WORDS).toArrow()
-    keys = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
     total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shorter = runs.select(F.explode(F.array(*(F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key"))
-                                              for k in range(ORDER + 1)))).alias("run"), "n")
-    shorter = written(shorter.groupBy("run.order", "run.key").agg(F.sum("n").alias("n")), "contexts").withColumn("context", F.expr("shiftright(key, 8)"))
-    kept = shorter.groupBy("order", "context").agg(F.sum("n").alias("whole")).where(F.col("whole") >= total / CONTEXTS)
-    kept = shorter.join(kept, ["order", "context"]).select("order", "key", "n").toArrow()
-    model = byte_model(*(kept[name].to_numpy().astype(np.int64) for name in ("order", "key", "n")))
+    seen = written(followers(runs), "followers")
+    chances = seen.where(F.col("length") == ORDER).select("key", F.log10(F.col("n") / F.col("whole")).alias("chance"), "n")
 
     scored = written(identified(documents, "doc_id", "text").mapInArrow(
-        score(model, keys[order], common["n"].to_numpy()[order]),
-        "row long, doc_id long, n_tokens long, n_known long, common_score double, score double, other_words array<long>"), "scores")
+        score(sorted_columns(words.where(F.col("n") >= tokens / COMMON_WORDS), np.uint64),
+              sorted_columns(chances.where(F.col("n") >= total / COMMON_RUNS).drop("n"), np.int64)),
+        "row long, doc_id long, n_tokens long, n_known long, common_score double, run_score double, other_words array<long>, other_runs array<long>"), "scores")
     rare = words.where(F.col("n") < tokens / COMMON_WORDS)
     found = (scored.select("row", F.explode("other_words").alias("key"))
              .join(rare.hint("shuffle_hash"), "key").groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score")))
-    return scored.join(found, "row", "left").select(
+    other_runs = scored.select("row", F.explode("other_runs").alias("key"))
+    asked = written(other_runs.select("key").distinct().join(chances.drop("n"), "key", "left"), "other-runs")
+    asked = asked.where("chance IS NOT NULL").union(unseen_chances(asked.where("chance IS NULL").select("key"), seen))
+    rare_runs = other_runs.join(asked.hint("shuffle_hash"), "key").groupBy("row").agg(F.sum("chance").alias("rare_run_score"))
+    return scored.join(found, "row", "left").join(rare_runs, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"), "score")
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
+        (F.col("run_score") + F.coalesce("rare_run_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

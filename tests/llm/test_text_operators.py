@@ -1,10 +1,12 @@
 """Operators on whole texts against plain Python, with nulls, empty texts, repeats, ties and clashing columns."""
 
+import functools
 import hashlib
 import math
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -314,3 +316,35 @@ def test_language_model_counts_rare_words_once_a_row(spark, monkeypatch):
         score = sum(math.log10((counts.get(w, 0) + 1) / (len(training) + len(counts) + 1)) for w in words)
         expected.append((min(i, 4), len(words), sum(w in counts for w in words), round(score, 9)))
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9)) for r in found) == sorted(expected)
+
+
+@pytest.mark.parametrize("common_runs", [1 << 21, 64])
+def test_language_model_keeps_rare_contexts(spark, monkeypatch, common_runs):
+    """Against chances by their definition, of a corpus in which most contexts are rare."""
+    monkeypatch.setattr(language_model, "COMMON_RUNS", common_runs)
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(400)) for _ in range(60)] + ["", None, "abc é", "zebra", "aaa bbb"]
+    size, edge = language_model.ORDER, language_model.EDGE
+    seen = defaultdict(Counter)
+
+    def steps(text):
+        data = [edge] * size + list((text or "").encode()) + [edge]
+        return [(tuple(data[k - size:k]), data[k]) for k in range(size, len(data))]
+
+    for context, byte in (step for text in texts[:62] for step in steps(text)):
+        for k in range(size + 1):
+            seen[context[k:]][byte] += 1
+
+    @functools.cache
+    def chances(context):
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        counts = seen.get(context)
+        if not counts:
+            return shorter
+        whole, left = counts.total() + len(counts), sum(p for byte, p in enumerate(shorter) if byte not in counts)
+        return [counts[byte] / whole if byte in counts else len(counts) / whole * p / left for byte, p in enumerate(shorter)]
+
+    documents = frame(spark, texts)
+    found = {r.doc_id: r.score for r in language_model.score_texts(documents, documents.where("doc_id < 62")).collect()}
+    for n, text in enumerate(texts):
+        assert found[n] == pytest.approx(sum(math.log10(chances(context)[byte]) for context, byte in steps(text)))
