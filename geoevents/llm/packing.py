@@ -96,6 +96,7 @@ def cut(path: str, end_id: int, room: int, keep_encoder: bool) -> Callable:
                 yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in zip(*out)), pa.array(ids_of, pa.binary())],
                                                  [*PIECE, "part", "rank", "ids"])
         if not keep_encoder:
+            del encode
             forget_encoders()
     return run
 

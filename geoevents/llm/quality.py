@@ -33,7 +33,7 @@ N_CLASSES = 8
 
 COMMON_WORDS = 40
 # A task passes its word counts on when it holds so many.
-HELD_COUNTS = 1 << 20
+HELD_COUNTS = 1 << 18
 
 
 @dataclass(frozen=True)
