@@ -1,9 +1,14 @@
 """The stages that turn documents into packed sequences."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from geoevents.llm.near_duplicates import verified
+from geoevents.llm.storage import use_small_batches
+from geoevents.session import checkpoint_root
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -40,3 +45,31 @@ def test_no_documents(spark, data_root):
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, base)
         assert docs.isEmpty()
+
+
+def test_a_stage_leaves_only_what_it_still_reads(spark):
+    text = " ".join(f"word{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "another text of its own")], "doc_id long, text string").select(
+        "doc_id", "text", *[F.lit(None).cast("string").alias(c) for c in ("lang", "source", "n_chars")])
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("*/run-*"))
+    kept = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert [folder.parent.name for folder in set(root.glob("*/run-*")) - before] == ["rejected"]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_links_are_found_before_they_are_solved(spark):
+    text = " ".join(f"word{n}" for n in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more")], "doc_id long, text string")
+    links = verified(spark.createDataFrame([(2, 1, 2, 1)], "a long, b long, a_class long, b_class long"), docs)
+    assert "MapInArrow" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in links.collect()] == [(2, 1)]
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    ours, theirs = spark.newSession(), spark.newSession()
+    theirs.conf.set(name, "1m")
+    for session in (ours, theirs):
+        use_small_batches(session)
+    assert ours.conf.get(name) == "4m" and theirs.conf.get(name) == "1m"
