@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from geoevents.llm.encoding import ID, encoder, tokenizer_file
-from geoevents.llm.storage import as_uri, identified, input_file, output_file, written
+from geoevents.llm.storage import as_uri, identified, input_file, output_file, use_small_batches, written
+from geoevents.llm.text_batches import pieces
 from geoevents.session import run_folder
 from geoevents.sources.tables import read_table
 
@@ -29,7 +30,7 @@ SCALE_BITS = 18
 LOWEST = 1 << 31
 LANES = 4096
 BLOCK_IDS = 1 << 20
-KEPT_WORDS = 1_000_000
+TEXT_BYTES = 1 << 22
 WORD_MASK = np.uint64(0xFFFFFFFF)
 SCALE, WORD = np.uint64(SCALE_BITS), np.uint64(32)
 
@@ -85,11 +86,14 @@ def expand(block: bytes, count: int, frequency: np.ndarray, id_at: np.ndarray) -
 def tokenize(path: str, end_id: int) -> Callable:
     """Documents to their ids with the end id, as bytes; part is the task's place in the order of doc_ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, part = encoder(path, KEPT_WORDS).encode, end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encode, part = encoder(path).encode_column, TaskContext.get().partitionId()
         for batch in batches:
-            for rows in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                ids = [np.frombuffer(encode(text) + end, ID).astype("<u2").tobytes() for text in rows["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array([part] * len(rows), pa.int32()), rows["doc_id"], pa.array(ids, pa.binary())],
+            for texts in pieces(batch["text"], TEXT_BYTES, len(batch)):
+                ids, bounds = encode(texts)
+                ids = np.insert(ids.astype("<u2"), bounds[1:], end_id)
+                offsets = 2 * (bounds + np.arange(len(bounds)))
+                values = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), part, np.int32)), batch["doc_id"].slice(texts.first_row, len(texts)), values],
                                                  ["part", "doc_id", "ids"])
     return run
 
@@ -205,6 +209,7 @@ def read_token_files(listing: DataFrame, table: str) -> DataFrame:
 
 def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all documents' ids to token files, reads them back and returns each document's place and checksum."""
+    use_small_batches(spark)
     listing, table = write_token_files(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 1)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

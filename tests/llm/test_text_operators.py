@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from geoevents.llm import chat, decontamination, encoding, extraction, language, language_model, near_duplicates, packing, quality, token_files
-from geoevents.llm.text_batches import mix
+from geoevents.llm.text_batches import mix, pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, class_id string, kept string, score string"
@@ -165,6 +165,22 @@ def test_encoder_equals_the_library(name):
     assert encoder.encode(None) == b""
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_columns_of_texts_encode_as_the_library_does(name):
+    encoder = encoding.encoder(encoding.tokenizer_file(name))
+    texts = [None, "", "  ", "Hi, it's.'S (a)b-c_d\n\nÉa \x0b\x0c\r1a.2", "H\u0331 h\u0331 <\u0338 a<\u0338 I\u0307 \u0301x", "H", "\u0331", "", "don't\x1cSTOP\x85 now"]
+    texts += ["".join(RNG.choice(list(" \n\t.,'<saHIé1² \u0301\u0331\u0338ΣA漢"), 30)) for _ in range(1000)] + [""]
+    column = pa.array(["left out", *texts]).slice(1)
+    found = []
+    for part in pieces(column, 5000):
+        ids, bounds = encoder.encode_column(part)
+        found += [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+    assert found == [encoder.whole(text or "") for text in texts]
+    for blank in ("", None, " "):
+        ids, bounds = encoder.encode_column(next(pieces(pa.array([blank], pa.string()))))
+        assert ids.tobytes() == encoder.whole(blank or "") and bounds.tolist() == [0, len(ids)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 4095, 4096, 4097, 30_000])
 def test_coded_ids_round_trip(size):
     ids = (RNG.zipf(1.3, size) % 5000).astype("<u4")
