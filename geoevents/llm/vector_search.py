Vector search: share sums of components between queries (op13_nearest_embeddings)

Symptom: Comparing queries with blocks of vectors took most of the CPU time of the search: 980 Python CPU seconds per GB of input.
Evidence: A profile of one block showed nearly all time in adding bitmaps. Every query gathered and added its own bitmap for each binary digit of each weight and component, in arrays too large for the processor's cache.
Fix: The sums of all subsets of eight components are made once per block and shared by all its queries, so a query adds one number per eight components and weight digit, in arrays that fit the cache. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 217 -> 158 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6834 -> 1441 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.64 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 204 -> 144 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,9 +4,10 @@ Each component of a vector is an attribute, turned into a whole number and kept
 as bit slices: one bitmap over the rows of a block for each binary digit.  A
 query's weights are whole numbers too, so the inner products of a whole block
 are a sum of shifted slices, added with bitmap operations, 64 rows a machine
-word.  The sum is again a set of slices.  The best rows are selected from its
-most significant slice downward; rows that are still equal after the last slice
-have equal scores, and the smaller ids win.
+word.  What many queries add up alike is added once for all of them.  The sum
+is again a set of slices.  The best rows are selected from its most significant
+slice downward; rows that are still equal after the last slice have equal
+scores, and the smaller ids win.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ BLOCK_ROWS = 6500
 QUERY_ROWS = 500
 CELL_PARTITIONS = 4
 MOST_PARTITIONS = 10_000
-CHUNK_WORDS = 2048
+CHUNK_WORDS = 12_000  # of one bitmap operation, so that it stays in a processor's cache
+SUM_WORDS = 1_500_000  # of the sums that a task keeps at a time
 MOST = 2.0 ** 62
 
 INDEX = "ids binary, low binary, slices int, words int, bitmaps binary"
@@ -95,54 +97,65 @@ def query_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"query_ids": ids.tobytes(), "weights": values.tobytes()}])
 
 
-def add(bitmaps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Bitmaps of one weight, (query, bitmap, word), to their sum's digit of that weight and the carries to the next."""
-    carries = []
-    while bitmaps.shape[1] > 1:
-        third = max(bitmaps.shape[1] // 3, 1)
-        a, b = bitmaps[:, :third], bitmaps[:, third:2 * third]
-        half = a ^ b
-        if bitmaps.shape[1] == 2:
-            carries.append(a & b)
-            return half[:, 0], carries
-        c = bitmaps[:, 2 * third:3 * third]
-        carries.append((a & b) | (half & c))
-        bitmaps = np.concatenate([half ^ c, bitmaps[:, 3 * third:]], axis=1)
-    return bitmaps[:, 0], carries
+def add(totals: np.ndarray, numbers: np.ndarray) -> None:
+    """Add numbers to the totals in place; both are slices, from the lowest digit up."""
+    carry = np.zeros(1, np.uint64)
+    for digit, other in zip(totals, numbers):
+        half, both = digit ^ other, digit & other
+        np.bitwise_xor(half, carry, out=digit)
+        half &= carry
+        half |= both
+        carry = half
+    for digit in totals[len(numbers):]:
+        both = digit & carry
+        digit ^= carry
+        carry = both
 
 
-def score_slices(bitmaps: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Slices, (digit, query, word), of the sums of components times the weights' sizes.
+def subset_sums(bitmaps: np.ndarray) -> np.ndarray:
+    """Slices, (digit, subset, word), of the sums of all subsets of at most eight components.
 
-    A component with a negative weight counts by its distance from the largest
-    value that its slices can hold, which is the complement of its bitmaps, so
+    Bit i of a subset's number says whether component i belongs to it.
+    """
+    parts, digits, words = bitmaps.shape
+    sums = np.zeros((digits + 3, 256, words), np.uint64)
+    for part in range(parts):
+        size = 1 << part
+        sums[:, size:2 * size] = sums[:, :size]
+        add(sums[:, size:2 * size], bitmaps[part][:, None])
+    return sums
+
+
+def weight_digits(weights: np.ndarray) -> int:
+    """How many binary digits the weights take, with one for the sign."""
+    return int(np.abs(weights).max(initial=0)).bit_length() + 1
+
+
+def score_slices(bitmaps: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """Slices, (digit, query, word), of the sums of components times weights, and the number to add to every sum.
+
+    A digit of a query's weights picks a subset of the components.  The sums of
+    all subsets of eight components are made once for all queries, so that a
+    query adds one number for each digit and eight components.  The sign digit
+    of two's complement counts as negative; its numbers are complemented, so
     that only sums of positive numbers are needed.
     """
     parts, digits, words = bitmaps.shape
-    flat = bitmaps.reshape(-1, words)
-    table = np.concatenate([flat, ~flat, np.zeros((1, words), np.uint64)])
-    number = np.arange(parts * digits).reshape(parts, digits)
-    sizes = np.abs(weights)
-    places = int(sizes.max(initial=0)).bit_length()
-    carried: list[np.ndarray] = []
-    sums = []
-    place = 0
-    while place < places + digits - 1 or carried:
-        query, name = [], []
-        for digit in range(max(0, place - places + 1), min(digits, place + 1)):
-            row, part = np.nonzero(sizes >> (place - digit) & 1)
-            query.append(row)
-            name.append(number[part, digit] + np.where(weights[row, part] < 0, len(flat), 0))
-        row, name = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (query, name))
-        order = np.argsort(row, kind="stable")
-        row, name = row[order], name[order]
-        counts = np.bincount(row, minlength=len(weights))
-        chosen = np.full((len(weights), max(counts.max(initial=0), 0 if carried else 1)), len(table) - 1)
-        chosen[row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)] = name
-        digit, carried = add(np.concatenate([table[chosen], *carried], axis=1))
-        sums.append(digit)
-        place += 1
-    return np.array(sums).reshape(-1, len(weights), words)
+    groups, places = -(-parts // 8), weight_digits(weights)
+    subsets = [np.packbits(weights >> place & 1 == 1, axis=1, bitorder="little").astype(np.intp) for place in range(places)]
+    most = groups * ((1 << digits + 3) - 1)
+    sums = np.zeros(((most * ((1 << places) - 1)).bit_length(), len(weights), words), np.uint64)
+    step = max(1, CHUNK_WORDS // len(weights))
+    for start in range(0, words, step):
+        chunk = slice(start, start + step)
+        totals = np.zeros_like(sums[..., chunk], order="C")
+        for group in range(groups):
+            table = subset_sums(bitmaps[8 * group:8 * group + 8, :, chunk])
+            for place in range(places - 1):
+                add(totals[place:], table.take(subsets[place][:, group], axis=1))
+            add(totals[places - 1:], ~table.take(subsets[-1][:, group], axis=1))
+        sums[..., chunk] = totals
+    return sums, -(most << places - 1)
 
 
 def select(sums: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
@@ -168,12 +181,12 @@ def best_in_block(ids: np.ndarray, low: np.ndarray, bitmaps: np.ndarray, query_i
     span = (1 << digits) - 1
     if float(np.abs(weights).max(initial=0)) * (float(np.abs(low).max(initial=0)) + span) * width >= MOST:
         raise ValueError("the vectors' components are too large for 64-bit scores")
-    base = weights @ low + np.where(weights < 0, weights, 0).sum(axis=1) * span
+    base = weights @ low
     rows = np.packbits(np.pad(np.ones(len(ids), np.uint8), (0, words * 64 - len(ids))), bitorder="little").view("<u8")
-    lot = max(1, CHUNK_WORDS // words)
+    lot = max(1, SUM_WORDS // (words * (digits + weight_digits(weights) + width.bit_length())))
     for start in range(0, len(weights), lot):
         chosen = slice(start, start + lot)
-        sums = score_slices(bitmaps, weights[chosen])
+        sums, offset = score_slices(bitmaps, weights[chosen])
         candidates = np.repeat(rows[None], len(weights[chosen]), axis=0)
         # Rows are in order of id, so a query's own rows lie side by side.
         own, end = (np.searchsorted(ids, query_ids[chosen], side) for side in ("left", "right"))
@@ -182,10 +195,11 @@ def best_in_block(ids: np.ndarray, low: np.ndarray, bitmaps: np.ndarray, query_i
                 candidates[query, row // 64] &= ~(np.uint64(1) << np.uint64(row % 64))
         found = select(sums, candidates, k)
         query, row = np.nonzero(np.unpackbits(found.view(np.uint8), axis=1, bitorder="little"))
-        score = np.zeros(len(row), np.int64)
-        for place, digit in enumerate(sums):
-            score += ((digit[query, row // 64] >> (row % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << place
-        score += base[chosen][query]
+        # The scores fit 64 bits, so digits beyond these cancel out.
+        score = np.full(len(row), offset % (1 << 64), np.uint64)
+        for place, digit in enumerate(sums[:64]):
+            score += (digit[query, row // 64] >> (row % 64).astype(np.uint64) & np.uint64(1)) << np.uint64(place)
+        score = score.view(np.int64) + base[chosen][query]
         order = np.lexsort((row, -score, query))
         query, row, score = query[order], row[order], score[order]
         counts = np.bincount(query, minlength=len(weights[chosen]))

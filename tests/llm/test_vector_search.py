@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from geoevents.llm import vector_search
@@ -24,7 +25,6 @@ def plain(rows, k, is_query):
 
 
 def as_float(x):
-    import numpy as np
     return float(np.float32(x))
 
 
@@ -55,3 +55,33 @@ def test_components_beyond_64_bits_are_an_error(spark):
     vectors = spark.createDataFrame([(None, 0, [1e15], 0), (None, 1, [1e15], 0)], SCHEMA)
     with pytest.raises(Exception, match="too large"):
         highest_inner_products(vectors, vectors).collect()
+
+
+def test_large_components_and_no_weights_are_exact(spark):
+    large = 2.0 ** 21
+    vectors = [(0, [large, -large]), (1, [-large, large]), (2, [large, large - 1]), (3, [1.0, -large]), (4, [0.0, 0.0]), (5, [0.0]), (5, [-1.0])]
+    rows = [(None, i, v, None) for i, v in vectors]
+    found = highest_inner_products(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[:5], SCHEMA), 7)
+    whole = [(i, [int(256 * x) for x in v]) for i, v in vectors]
+    expected = []
+    for query, weights in whole[:5]:
+        scores = sorted((-sum(a * b for a, b in zip(weights, v)), i) for i, v in whole if i != query)
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_queries_share_sums_of_components(monkeypatch):
+    """A query adds far fewer bitmaps than one for each digit of a component and each binary one of its weight."""
+    values = np.random.default_rng(5).integers(-150, 150, (640, 64))
+    low, digits, bitmaps = vector_search.sliced(values)
+    weights = values[:400]
+    added = []
+    add = vector_search.add
+    monkeypatch.setattr(vector_search, "add", lambda *numbers: added.append(numbers[-1].size) or add(*numbers))
+    ids = np.arange(640)
+    answers = list(vector_search.best_in_block(ids, low, bitmaps, ids[:400], weights, 1))
+    scores = weights @ values.T
+    scores[ids[:400], ids[:400]] = scores.min()
+    assert np.concatenate([score for _, _, score in answers]).tolist() == scores.max(axis=1).tolist()
+    ones = np.bitwise_count(np.abs(weights)).sum()
+    assert sum(added) < 0.7 * ones * digits * bitmaps.shape[-1]
