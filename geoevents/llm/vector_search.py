Vector search: one task per pair of blocks, none for empty partitions (op13_nearest_embeddings)

Symptom: Comparing 24 pairs of blocks ran as 96 tasks, or as many as spark.sql.shuffle.partitions if that was more, and most of them had no rows.
Evidence: Pairs were dealt by a hash of their number into four times as many partitions, to keep two pairs from meeting in one task. Each empty partition still starts a Python function, and pairs could meet all the same.
Fix: The pair's number itself names its partition (repartitionById), so that every task gets one pair, or an even share of them beyond 10,000. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 217 -> 158 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6834 -> 1441 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.64 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 204 -> 144 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -24,7 +24,6 @@ from geoevents.sources.tables import read_table
 SCALE = 256
 BLOCK_ROWS = 6500
 QUERY_ROWS = 500
-CELL_PARTITIONS = 4
 MOST_PARTITIONS = 10_000
 CHUNK_WORDS = 12_000  # of one bitmap operation, so that it stays in a processor's cache
 SUM_WORDS = 1_500_000  # of the sums that a task keeps at a time
@@ -244,14 +243,14 @@ def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -
     """
     vectors, vector_blocks = blocks(vectors, BLOCK_ROWS)
     queries, query_blocks = blocks(queries, QUERY_ROWS)
-    # Every pair of blocks is a cell of a grid; both sides are sent to their cells.
-    part, cell = F.spark_partition_id().cast("long"), F.col("block") * query_blocks + F.col("query_block")
+    # Every pair of blocks is a cell of a grid; both sides are sent to their cells, which are dealt evenly over the tasks.
+    part, cell = F.spark_partition_id().cast("long"), (F.col("block") * query_blocks + F.col("query_block")).cast("int")
     index = (vectors.mapInArrow(index_block, INDEX).withColumn("block", part)
              .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).withColumn("cell", cell).drop("block", "query_block"))
     asked = (queries.mapInArrow(query_block, QUERIES).withColumn("query_block", part)
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)))).withColumn("cell", cell).drop("block"))
-    partitions = min(CELL_PARTITIONS * vector_blocks * query_blocks, MOST_PARTITIONS)
-    pairs = index.repartition(partitions, "cell").join(asked.repartition(partitions, "cell"), "cell")
+    partitions = min(vector_blocks * query_blocks, MOST_PARTITIONS)
+    pairs = index.repartitionById(partitions, "cell").join(asked.repartitionById(partitions, "cell").hint("merge"), "cell")
     found = written(pairs.mapInArrow(search_blocks(k), ANSWERS), "vector-answers")
     best = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -85,3 +85,19 @@ def test_queries_share_sums_of_components(monkeypatch):
     assert np.concatenate([score for _, _, score in answers]).tolist() == scores.max(axis=1).tolist()
     ones = np.bitwise_count(np.abs(weights)).sum()
     assert sum(added) < 0.7 * ones * digits * bitmaps.shape[-1]
+
+
+@pytest.mark.parametrize("most, tasks", [(10_000, 12), (5, 5)])
+def test_blocks_are_dealt_evenly_over_the_tasks(spark, monkeypatch, most, tasks):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 5)
+    monkeypatch.setattr(vector_search, "MOST_PARTITIONS", most)
+    compared = []
+    write = vector_search.written
+    monkeypatch.setattr(vector_search, "written", lambda rows, purpose: compared.append(rows) or write(rows, purpose))
+    rows = [(None, i, [float(i), 1.0], None) for i in range(40)]
+    found = highest_inner_products(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[:15], SCHEMA), 2)
+    assert sorted(map(tuple, found.collect())) == plain(rows, 2, lambda i: i < 15)
+    # Four blocks of vectors and three of queries: twelve pairs, each with answers.
+    answers = compared[0].rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(answers) == tasks and min(answers) > 0
