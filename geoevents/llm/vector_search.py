Vector search: read only ids to count vectors (op13_nearest_embeddings)

Symptom: Every vector was read and checked for nulls twice, once only to find the number of blocks.
Evidence: In Spark's event log, the two counts over 51,282 vectors took 520 ms of JVM CPU, about as much as dealing the vectors into blocks.
Fix: The number of blocks now follows from all rows with an id, so the count reads just that column. Vectors with nulls are left out afterwards, as before; results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 217 -> 158 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6834 -> 1441 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.64 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 204 -> 144 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -224,10 +224,11 @@ def search_blocks(k: int):
 
 
 def blocks(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
-    """The vectors dealt evenly into partitions of about so many rows, and the number of these."""
-    vectors = identified(vectors, "vec_id", "embedding").where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull()))
+    """The vectors dealt evenly into partitions of at most about so many rows, and the number of these."""
+    vectors = identified(vectors, "vec_id", "embedding")
+    # Vectors that take no part are counted too, so that only the ids are read for it.
     count = max(1, -(-vectors.count() // rows))
-    return vectors.repartition(count), count
+    return vectors.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())).repartition(count), count
 
 
 def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geoevents.llm import vector_search
 from geoevents.llm.vector_search import highest_inner_products
@@ -101,3 +102,18 @@ def test_blocks_are_dealt_evenly_over_the_tasks(spark, monkeypatch, most, tasks)
     # Four blocks of vectors and three of queries: twelve pairs, each with answers.
     answers = compared[0].rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(answers) == tasks and min(answers) > 0
+
+
+def test_vectors_are_read_once(spark):
+    rows = [(None, i, [float(i), 1.0], None) for i in range(20)] + [(None, 20, None, None), (None, 21, [None, 9.0], None), (None, None, [9.0], None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(vector):
+        read.add(1)
+        return vector
+
+    embedding = F.udf(counted, "array<float>").asNondeterministic()("embedding")
+    vectors = spark.createDataFrame(rows, SCHEMA).withColumn("embedding", embedding)
+    found = highest_inner_products(vectors, spark.createDataFrame(rows[:3], SCHEMA), 2)
+    assert sorted(map(tuple, found.collect())) == plain(rows, 2, lambda i: i in (0, 1, 2))
+    assert read.value == len(rows)
